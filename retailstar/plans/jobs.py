@@ -299,3 +299,16 @@ def olap_reports(spark, source_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def landing_extract(spark, source_dir, rows_per_poll: int = 5000, landing_dir: str | None = None):
+    """Poll the feed table above the saved mark and land each poll as one file.
+
+    The feed table stands in for the source database here; with a database,
+    pass a function returning ``spark.read.jdbc(...)`` to
+    :func:`retailstar.sources.landing.landing_extract` instead.
+    """
+    from retailstar.sources.landing import landing_extract as extract
+
+    landing = landing_dir or new_work_dir(spark, "landing")
+    return extract(spark, lambda: _t(spark, source_dir, "txn_feed"), landing, rows_per_poll)

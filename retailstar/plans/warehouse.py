@@ -223,57 +223,38 @@ class Warehouse:
         :func:`retailstar.operators.enrich.enrich_all`). ``(load_id, batch_id)``
         names this load; running the same load again changes nothing.
         """
+        batch = self.begin(feed, enrich, load_id, batch_id, rules, order)
+        batch.write_rejects()
+        batch.write_dimensions()
+        batch.write_facts()
+        return batch.write_metrics()
+
+    def begin(
+        self,
+        feed: DataFrame,
+        enrich: Enricher,
+        load_id: str,
+        batch_id: int = 0,
+        rules: tuple[Rule, ...] = DEFAULT_RULES,
+        order: Callable[[str | None], Column] = arrival_key,
+    ) -> LoadBatch:
+        """Classify the rows of one load; the returned batch writes it step by step."""
         bounds = feed.agg(F.min("transaction_id"), F.max("transaction_id")).first()
         lo, hi = bounds[0], bounds[1]
         stored_fact = self.stored("transaction_fact")
         if lo is not None:
+            # Ids mostly rise with arrival and fact files are sorted by id, so
+            # this range filter skips most row groups of an old fact table.
             stored_fact = stored_fact.where(F.col("transaction_id").between(lo, hi))
         own = (F.col("load_id") == F.lit(load_id)) & (F.col("batch_id") == F.lit(batch_id))
         earlier_ids = stored_fact.where(~F.coalesce(own, F.lit(False))).select("transaction_id")
-
         # The classified rows feed seven writes. They are checkpointed to the
         # shared checkpoint folder rather than cached: a cached plan that reads
         # the fact table is refreshed by Spark when the fact table is written,
         # which would re-classify against the new facts. The checkpoint also
         # survives the loss of an executor without recomputing the joins.
         classified = L.classify(enrich(feed), earlier_ids, rules, order).checkpoint(eager=True)
-        return self._write(classified, stored_fact.where(own), load_id, batch_id)
-
-    def _write(self, classified: DataFrame, own_facts: DataFrame, load_id: str, batch_id: int) -> LoadReport:
-        label = f"{load_id}_{batch_id}"
-        rejects = classified.where(F.col("status") == "rejected").select(*ENRICHED_COLUMNS, "rule_column", "rule")
-        self._replace_batch("rejects", rejects, load_id, batch_id)
-
-        rows = L.loadable(classified)
-        added: dict[str, int] = {}
-        for table, key, name in NAMED_DIMS:
-            added[table] = self._append(table, L.new_members(rows, self.stored(table), key, name), label)
-        added["dim_date"] = self._append("dim_date", L.new_dates(rows, self.stored("dim_date")), label)
-
-        changes = L.customer_changes(rows, self.dim("dim_customer"))
-        seq = self._next_customer_seq()
-        obs = Observation(f"{label}_new_customers")
-        changes = changes.observe(obs, F.count_if(F.col("is_new")).alias("rows"))
-        changes.select("customer_id", "customer_name", F.lit(seq).cast("long").alias("load_seq")).write.mode(
-            "append"
-        ).parquet(self.path("dim_customer"))
-        added["dim_customer"] = int(obs.get["rows"] or 0)
-
-        facts = (
-            L.new_facts(classified)
-            .join(own_facts.select("transaction_id"), "transaction_id", "left_anti")
-            .withColumn("load_id", F.lit(load_id))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .withColumn("sale_year", F.year("date_id").cast("int"))
-            .repartition("sale_year")
-            .sortWithinPartitions("transaction_id")
-        )
-        added["transaction_fact"] = self._append("transaction_fact", facts, label)
-
-        metrics = L.accounting(classified)
-        self._replace_batch("load_metrics", metrics.coalesce(1), load_id, batch_id)
-        row = self.metrics(load_id, batch_id).first()
-        return LoadReport(load_id, batch_id, added, row.asDict() if row else {})
+        return LoadBatch(self, classified, stored_fact.where(own), load_id, batch_id)
 
     # -- reads of the load's own tables -----------------------------------------
 
@@ -291,3 +272,61 @@ class Warehouse:
     def facts_of(self, load_id: str) -> DataFrame:
         """The facts one load appended."""
         return self.stored("transaction_fact").where(F.col("load_id") == load_id).select(*FACT_COLUMNS)
+
+
+class LoadBatch:
+    """One classified load, written in the order rejects, dimensions, fact, metrics.
+
+    Each step may be run again after a failure: dimensions and facts are
+    anti-joined against their targets (a fact written by an earlier attempt
+    of the same batch is recognised by its load and batch id), and rejects and
+    metrics replace the batch's own folder.
+    """
+
+    def __init__(self, wh: Warehouse, classified: DataFrame, own_facts: DataFrame, load_id: str, batch_id: int):
+        self.wh = wh
+        self.classified = classified
+        self.own_facts = own_facts
+        self.load_id = load_id
+        self.batch_id = batch_id
+        self.label = f"{load_id}_{batch_id}"
+        self.added: dict[str, int] = {}
+
+    def write_rejects(self) -> None:
+        rejects = self.classified.where(F.col("status") == "rejected").select(
+            *ENRICHED_COLUMNS, "rule_column", "rule"
+        )
+        self.wh._replace_batch("rejects", rejects, self.load_id, self.batch_id)
+
+    def write_dimensions(self) -> None:
+        wh, rows = self.wh, L.loadable(self.classified)
+        for table, key, name in NAMED_DIMS:
+            self.added[table] = wh._append(table, L.new_members(rows, wh.stored(table), key, name), self.label)
+        self.added["dim_date"] = wh._append("dim_date", L.new_dates(rows, wh.stored("dim_date")), self.label)
+
+        changes = L.customer_changes(rows, wh.dim("dim_customer"))
+        seq = wh._next_customer_seq()
+        obs = Observation(f"{self.label}_new_customers")
+        changes = changes.observe(obs, F.count_if(F.col("is_new")).alias("rows"))
+        changes.select(
+            "customer_id", "customer_name", F.lit(seq).cast("long").alias("load_seq")
+        ).write.mode("append").parquet(wh.path("dim_customer"))
+        self.added["dim_customer"] = int(obs.get["rows"] or 0)
+
+    def write_facts(self) -> None:
+        facts = (
+            L.new_facts(self.classified)
+            .join(self.own_facts.select("transaction_id"), "transaction_id", "left_anti")
+            .withColumn("load_id", F.lit(self.load_id))
+            .withColumn("batch_id", F.lit(self.batch_id).cast("long"))
+            .withColumn("sale_year", F.year("date_id").cast("int"))
+            .repartition("sale_year")
+            .sortWithinPartitions("transaction_id")
+        )
+        self.added["transaction_fact"] = self.wh._append("transaction_fact", facts, self.label)
+
+    def write_metrics(self) -> LoadReport:
+        metrics = L.accounting(self.classified)
+        self.wh._replace_batch("load_metrics", metrics.coalesce(1), self.load_id, self.batch_id)
+        row = self.wh.metrics(self.load_id, self.batch_id).first()
+        return LoadReport(self.load_id, self.batch_id, self.added, row.asDict() if row else {})
