@@ -89,25 +89,47 @@ def new_dates(rows: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
-def customer_changes(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Type-1 changes to the customer dimension: (customer_id, customer_name, is_new).
+def customer_changes(rows: DataFrame, existing_log: DataFrame) -> DataFrame:
+    """Type-1 changes to the customer dimension: (customer_id, customer_name, set_order, is_new).
 
     An absent customer is inserted even with the name ''; a non-empty name then
     overwrites, and the latest non-empty name in arrival order wins; '' never
-    overwrites. A customer whose stored name is already right yields no row.
+    overwrites. Every stored name keeps ``set_order``, the arrival key of the
+    sale that set it (NULL for names loaded before any sale), and a change is
+    written only if it is newer than the stored one: replaying an older batch
+    after a newer one changes nothing.
     """
     nonempty = F.col("customer_name") != F.lit("")
     incoming = rows.groupBy("customer_id").agg(
-        F.max(F.when(nonempty, F.struct(F.col("_order"), F.col("customer_name").alias("_v")))).alias("_m")
+        F.max(F.when(nonempty, F.struct(F.col("_order").alias("o"), F.col("customer_name").alias("v")))).alias("_m"),
+        F.min("_order").alias("_first"),
     )
-    stored = existing.select("customer_id", F.col("customer_name").alias("_old"), F.lit(True).alias("_known"))
-    latest = F.col("_m._v")
-    joined = incoming.join(stored, "customer_id", "left")
+    stored = current_customers(existing_log).select(
+        "customer_id", F.col("customer_name").alias("_old"), F.col("set_order").alias("_old_order"),
+        F.lit(True).alias("_known"),
+    )
+    latest, latest_order = F.col("_m.v"), F.col("_m.o")
     is_new = F.col("_known").isNull()
-    return joined.where(is_new | (latest.isNotNull() & (latest != F.col("_old")))).select(
-        "customer_id",
-        F.coalesce(latest, F.lit("")).alias("customer_name"),
-        is_new.alias("is_new"),
+    newer = latest.isNotNull() & (F.col("_old_order").isNull() | (latest_order > F.col("_old_order")))
+    changed = newer & (latest != F.col("_old"))
+    return (
+        incoming.join(stored, "customer_id", "left")
+        .where(is_new | changed)
+        .select(
+            "customer_id",
+            F.coalesce(latest, F.lit("")).alias("customer_name"),
+            F.coalesce(latest_order, F.col("_first")).alias("set_order"),
+            is_new.alias("is_new"),
+        )
+    )
+
+
+def current_customers(log: DataFrame) -> DataFrame:
+    """The customer dimension from its change log: the latest set name per id."""
+    return (
+        log.groupBy("customer_id")
+        .agg(F.max(F.struct(F.col("set_order").alias("o"), F.col("customer_name").alias("v"))).alias("_m"))
+        .select("customer_id", F.col("_m.v").alias("customer_name"), F.col("_m.o").alias("set_order"))
     )
 
 

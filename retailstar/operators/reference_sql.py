@@ -44,6 +44,43 @@ e AS (
   LEFT JOIN c ON f.customer_id = c.cid)
 """
 
+# As ENRICHED_CTE, with the master versions in force at each sale's arrival:
+# the latest revision with revised_at <= ingest_ts (least row on ties), else
+# the deduplicated master row.
+ASOF_ENRICHED_CTE = f"""
+fr AS (SELECT *, row_number() OVER () AS rid FROM txn_feed),
+pv AS (
+  SELECT product_id, CAST(NULL AS TIMESTAMPTZ) AS valid_from, product_name, supplier_id, supplier_name, price
+  FROM ({DEDUP_PRODUCT_MASTER_SQL})
+  UNION ALL
+  SELECT product_id, revised_at, product_name, supplier_id, supplier_name, price FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY product_id, revised_at
+      ORDER BY product_name NULLS FIRST, supplier_id NULLS FIRST, supplier_name NULLS FIRST, price NULLS FIRST) AS rn
+    FROM product_revisions) WHERE rn = 1),
+cv AS (
+  SELECT customer_id, CAST(NULL AS TIMESTAMPTZ) AS valid_from, customer_name FROM ({DEDUP_CUSTOMER_MASTER_SQL})
+  UNION ALL
+  SELECT customer_id, revised_at, coalesce(customer_name, '') FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, revised_at ORDER BY customer_name NULLS FIRST) AS rn
+    FROM customer_revisions) WHERE rn = 1),
+pm AS (SELECT rid, product_name, supplier_id, supplier_name, {PRICE_EXPR} AS price FROM (
+  SELECT fr.rid, pv.*, row_number() OVER (PARTITION BY fr.rid ORDER BY pv.valid_from DESC NULLS LAST) AS rn
+  FROM fr JOIN pv ON pv.product_id = fr.product_id AND (pv.valid_from IS NULL OR pv.valid_from <= fr.ingest_ts))
+  WHERE rn = 1),
+cm AS (SELECT rid, customer_name FROM (
+  SELECT fr.rid, cv.customer_name, row_number() OVER (PARTITION BY fr.rid ORDER BY cv.valid_from DESC NULLS LAST) AS rn
+  FROM fr JOIN cv ON cv.customer_id = fr.customer_id AND (cv.valid_from IS NULL OR cv.valid_from <= fr.ingest_ts))
+  WHERE rn = 1),
+e AS (
+  SELECT f.transaction_id, f.ingest_ts, f.product_id, f.customer_id, f.store_id, f.store_name,
+         f.t_date, coalesce(f.quantity, 0) AS quantity, pm.product_name, pm.supplier_id,
+         pm.supplier_name, pm.price, coalesce(cm.customer_name, '') AS customer_name,
+         TRY_CAST(CAST(coalesce(f.quantity, 0) AS DECIMAL(10,0)) * pm.price AS DECIMAL(18,2)) AS total_sale,
+         f.time_id, f.quantity AS quantity_raw, pm.rid IS NOT NULL AS matched
+  FROM fr f LEFT JOIN pm ON pm.rid = f.rid LEFT JOIN cm ON cm.rid = f.rid)
+"""
+
 DEFAULT_RULE_CASE = """CASE
   WHEN product_id IS NULL THEN 'product_id'
   WHEN customer_id IS NULL THEN 'customer_id'
@@ -127,6 +164,11 @@ SELECT DISTINCT t_date AS date, dayname(t_date) AS day, CAST(month(t_date) AS IN
 FROM txn_feed WHERE t_date IS NOT NULL
 """
 
+ENRICH_TRANSACTIONS_AS_OF_SQL = f"""
+WITH {ASOF_ENRICHED_CTE}
+SELECT {ENRICHED_COLUMNS} FROM e WHERE matched
+"""
+
 CHECK_COLUMN_RULES_SQL = f"""
 WITH {ENRICHED_CTE}, r AS (SELECT transaction_id, ingest_ts, {DEFAULT_RULE_CASE} AS rule_column FROM e WHERE matched)
 SELECT transaction_id, ingest_ts, rule_column, CASE WHEN rule_column IS NOT NULL THEN 'not_null' END AS rule FROM r

@@ -187,10 +187,11 @@ def load_dim_date(spark, source_dir):
 
 
 def upsert_dim_customer(spark, source_dir):
-    existing = _t(spark, source_dir, "dim_customer")
+    from retailstar.plans.warehouse import SET_ORDER
+
+    existing = _t(spark, source_dir, "dim_customer").withColumn("set_order", F.lit(None).cast(SET_ORDER))
     changes = L.customer_changes(_loadable(spark, source_dir), existing)
-    kept = existing.join(changes.select("customer_id"), "customer_id", "left_anti")
-    return kept.unionByName(changes.select("customer_id", "customer_name"))
+    return L.current_customers(existing.unionByName(changes.drop("is_new"))).select("customer_id", "customer_name")
 
 
 # -- whole loads -----------------------------------------------------------------

@@ -4,16 +4,27 @@ Each constant is a complete query over the source tables registered as views
 under their table names. The tests run it next to the Spark job and compare.
 """
 
-from retailstar.operators.reference_sql import ARRIVAL_ORDER, DEFAULT_RULE_CASE, ENRICHED_CTE
+from retailstar.operators.reference_sql import (
+    ARRIVAL_ORDER,
+    ASOF_ENRICHED_CTE,
+    DEFAULT_RULE_CASE,
+    ENRICHED_CTE,
+)
+
 
-# Loadable rows (enriched, no rule broken) and the earliest loadable row per id.
-LOADABLE_CTE = f"""{ENRICHED_CTE},
+def _loadable(enriched: str) -> str:
+    """Loadable rows (enriched, no rule broken) and the earliest loadable row per id."""
+    return f"""{enriched},
 ok AS (SELECT * FROM e WHERE matched AND ({DEFAULT_RULE_CASE}) IS NULL),
 firsts AS (SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {ARRIVAL_ORDER}) AS rn_id FROM ok)
   WHERE rn_id = 1)
 """
 
+
+LOADABLE_CTE = _loadable(ENRICHED_CTE)
+ASOF_LOADABLE_CTE = _loadable(ASOF_ENRICHED_CTE)
+
 FACT_PROJECTION = (
     "transaction_id, product_id, customer_id, store_id, t_date AS date_id, supplier_id, quantity, total_sale"
 )
@@ -72,8 +83,7 @@ SELECT DISTINCT t_date, dayname(t_date), CAST(month(t_date) AS INTEGER),
 FROM ok WHERE t_date NOT IN (SELECT date FROM dim_date)
 """
 
-UPSERT_DIM_CUSTOMER_SQL = f"""
-WITH {LOADABLE_CTE},
+_UPSERT_CUSTOMER_TAIL = """
 latest AS (SELECT customer_id, customer_name FROM (
   SELECT customer_id, customer_name, row_number() OVER (
     PARTITION BY customer_id ORDER BY ingest_ts DESC, transaction_id DESC, product_id DESC NULLS LAST,
@@ -86,6 +96,15 @@ FROM ids LEFT JOIN latest l ON l.customer_id = ids.customer_id
 LEFT JOIN dim_customer d ON d.customer_id = ids.customer_id
 """
 
+UPSERT_DIM_CUSTOMER_SQL = f"WITH {LOADABLE_CTE}, {_UPSERT_CUSTOMER_TAIL}"
+
+STREAM_CUSTOMER_UPSERT_SQL = f"WITH {ASOF_LOADABLE_CTE}, {_UPSERT_CUSTOMER_TAIL}"
+
+STREAM_LOAD_WITH_MASTER_REFRESH_SQL = f"""
+WITH {ASOF_LOADABLE_CTE}
+SELECT {FACT_PROJECTION} FROM firsts
+"""
+
 LOAD_ACCOUNTING_SQL = f"""
 WITH {LOADABLE_CTE},
 nf AS (SELECT * FROM firsts WHERE transaction_id NOT IN (SELECT transaction_id FROM loaded_facts))

@@ -6,8 +6,10 @@ Layout (all under ``root``):
   a key is written once and never changes.
 * ``dim_customer``: the customer dimension changes in place (type 1), but
   Parquet has no UPDATE. It is stored as an append-only log of
-  ``(customer_id, customer_name, load_seq)`` and read as the row of the highest
-  ``load_seq`` per id, so an update never rewrites what readers are reading.
+  ``(customer_id, customer_name, set_order)`` and read as the latest name per
+  id, ``set_order`` being the arrival key of the sale that set it; an update
+  never rewrites what readers are reading, and a replayed older batch cannot
+  bring an old name back.
 * ``transaction_fact``: append-only, partitioned by ``sale_year`` so that a
   report on one year reads one folder; each row also records the load and
   batch that wrote it, which makes a replayed batch recognise its own rows.
@@ -45,11 +47,17 @@ from retailstar.schema import (
     ENRICHED_COLUMNS,
     FACT,
     FACT_COLUMNS,
+    FEED,
 )
 
 LINEAGE = [T.StructField("load_id", T.StringType()), T.StructField("batch_id", T.LongType())]
 STORED_FACT = T.StructType(FACT.fields + LINEAGE + [T.StructField("sale_year", T.IntegerType())])
-CUSTOMER_LOG = T.StructType(DIM_CUSTOMER.fields + [T.StructField("load_seq", T.LongType())])
+# The order key of the sale that set a customer name (see functions.ordering).
+SET_ORDER = T.StructType(
+    [T.StructField("_k0", T.TimestampType()), T.StructField("_k1", T.LongType())]
+    + [T.StructField(f"_r_{f.name}", f.dataType) for f in FEED.fields]
+)
+CUSTOMER_LOG = T.StructType(DIM_CUSTOMER.fields + [T.StructField("set_order", SET_ORDER)])
 REJECT = T.StructType(
     [
         T.StructField("transaction_id", T.LongType()),
@@ -146,12 +154,7 @@ class Warehouse:
     def dim(self, table: str) -> DataFrame:
         """A dimension as readers see it: one row per key."""
         if table == "dim_customer":
-            return (
-                self.stored("dim_customer")
-                .groupBy("customer_id")
-                .agg(F.max(F.struct("load_seq", "customer_name")).alias("_m"))
-                .select("customer_id", F.col("_m.customer_name").alias("customer_name"))
-            )
+            return L.current_customers(self.stored("dim_customer")).select("customer_id", "customer_name")
         return self.stored(table)
 
     def fact(self) -> DataFrame:
@@ -181,10 +184,6 @@ class Warehouse:
             f"{self.path(table)}/load_id={load_id}/batch_id={batch_id}"
         )
 
-    def _next_customer_seq(self) -> int:
-        top = self.stored("dim_customer").agg(F.max("load_seq")).first()[0]
-        return 0 if top is None else int(top) + 1
-
     # -- loads -----------------------------------------------------------------
 
     def adopt(self, tables: dict[str, DataFrame]) -> None:
@@ -197,7 +196,7 @@ class Warehouse:
             tables[name].write.mode("append").parquet(self.path(name))
         tables["dim_date"].write.mode("append").parquet(self.path("dim_date"))
         tables["dim_customer"].select(
-            "customer_id", "customer_name", F.lit(0).cast("long").alias("load_seq")
+            "customer_id", "customer_name", F.lit(None).cast(SET_ORDER).alias("set_order")
         ).write.mode("append").parquet(self.path("dim_customer"))
         facts = tables["loaded_facts"].select(
             *FACT_COLUMNS,
@@ -304,13 +303,12 @@ class LoadBatch:
             self.added[table] = wh._append(table, L.new_members(rows, wh.stored(table), key, name), self.label)
         self.added["dim_date"] = wh._append("dim_date", L.new_dates(rows, wh.stored("dim_date")), self.label)
 
-        changes = L.customer_changes(rows, wh.dim("dim_customer"))
-        seq = wh._next_customer_seq()
+        changes = L.customer_changes(rows, wh.stored("dim_customer"))
         obs = Observation(f"{self.label}_new_customers")
         changes = changes.observe(obs, F.count_if(F.col("is_new")).alias("rows"))
-        changes.select(
-            "customer_id", "customer_name", F.lit(seq).cast("long").alias("load_seq")
-        ).write.mode("append").parquet(wh.path("dim_customer"))
+        changes.select("customer_id", "customer_name", "set_order").write.mode("append").parquet(
+            wh.path("dim_customer")
+        )
         self.added["dim_customer"] = int(obs.get["rows"] or 0)
 
     def write_facts(self) -> None:
