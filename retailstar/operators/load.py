@@ -104,7 +104,9 @@ def customer_changes(rows: DataFrame, existing_log: DataFrame) -> DataFrame:
         F.max(F.when(nonempty, F.struct(F.col("_order").alias("o"), F.col("customer_name").alias("v")))).alias("_m"),
         F.min("_order").alias("_first"),
     )
-    stored = current_customers(existing_log).select(
+    # Only the log rows of customers in this load are aggregated.
+    touched = existing_log.join(incoming.select("customer_id"), "customer_id", "left_semi")
+    stored = current_customers(touched).select(
         "customer_id", F.col("customer_name").alias("_old"), F.col("set_order").alias("_old_order"),
         F.lit(True).alias("_known"),
     )

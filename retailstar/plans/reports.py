@@ -47,6 +47,22 @@ def _in_year(star: Star, year: int) -> DataFrame:
     return _dim_date(star).where(F.col("year") == F.lit(year))
 
 
+def _per(star: Star, *keys: str, year: int | None = None) -> DataFrame:
+    """Facts pre-aggregated by dimension keys: ``_t`` the sum of total_sale,
+    ``_q`` the sum of quantity and ``_tid`` the least transaction_id.
+
+    Every later join then meets one row per key combination and task instead
+    of every fact, and the least-id picks of the reports stay exact: a pick
+    compares (least id of the combination, value), and all facts of one
+    combination carry the same dimension values.
+    """
+    return _facts(star, year).groupBy(*keys).agg(
+        F.sum("total_sale").alias("_t"),
+        F.sum("quantity").cast("long").alias("_q"),
+        F.min("transaction_id").alias("_tid"),
+    )
+
+
 def star_join(star: Star) -> DataFrame:
     """Facts with product, store, supplier names and date attributes; dim_customer is not joined."""
     return (
@@ -66,18 +82,22 @@ def year_total_sales(star: Star, year: int = 2017) -> DataFrame:
     year and store_name come from the qualifying fact with the least
     transaction_id, ties by the least store_name; no facts give three NULLs.
     """
-    f = _facts(star, year).join(star["dim_store"], "store_id").join(_in_year(star, year), "date_id")
-    m = F.min(F.struct("transaction_id", "store_name", "year")).alias("_m")
-    return f.agg(m, _total()).select(
+    f = _per(star, "store_id", "date_id", year=year).join(star["dim_store"], "store_id").join(
+        _in_year(star, year), "date_id"
+    )
+    m = F.min(F.struct("_tid", "store_name", "year")).alias("_m")
+    return f.agg(m, _total("_t")).select(
         F.col("_m.year").alias("year"), F.col("_m.store_name").alias("store_name"), "total"
     )
 
 
 def lowest_stores_in_year(star: Star, year: int = 2017, k: int = 10) -> DataFrame:
     """The k store names with the lowest total in the year, ascending; ties by name."""
-    f = _facts(star, year).join(star["dim_store"], "store_id").join(_in_year(star, year), "date_id")
+    f = _per(star, "store_id", "date_id", year=year).join(star["dim_store"], "store_id").join(
+        _in_year(star, year), "date_id"
+    )
     return (
-        f.groupBy("year", "store_name").agg(_total())
+        f.groupBy("year", "store_name").agg(_total("_t"))
         .orderBy(F.col("total").asc(), F.col("store_name").asc())
         .limit(k)
     )
@@ -88,9 +108,7 @@ def top_stores(star: Star, k: int = 3) -> DataFrame:
 
     store_id is that of the group's fact with the least transaction_id.
     """
-    per_store = _facts(star).groupBy("store_id").agg(
-        F.min(F.struct("transaction_id", "store_id")).alias("_m"), F.sum("total_sale").alias("_t")
-    )
+    per_store = _per(star, "store_id").withColumn("_m", F.struct(F.col("_tid"), F.col("store_id")))
     return (
         per_store.join(star["dim_store"], "store_id")
         .groupBy("store_name")
@@ -103,9 +121,8 @@ def top_stores(star: Star, k: int = 3) -> DataFrame:
 
 def top_suppliers(star: Star, k: int = 10) -> DataFrame:
     """The k suppliers with the highest all-time total; ties by supplier_id."""
-    per = _facts(star).groupBy("supplier_id").agg(F.sum("total_sale").alias("_t"))
     return (
-        per.join(star["dim_supplier"], "supplier_id")
+        _per(star, "supplier_id").join(star["dim_supplier"], "supplier_id")
         .groupBy("supplier_id", "supplier_name").agg(_total("_t"))
         .orderBy(F.col("total").desc(), F.col("supplier_id").asc())
         .limit(k)
@@ -114,7 +131,7 @@ def top_suppliers(star: Star, k: int = 10) -> DataFrame:
 
 def _product_supplier_date(star: Star) -> DataFrame:
     return (
-        _facts(star)
+        _per(star, "product_id", "supplier_id", "date_id")
         .join(star["dim_product"], "product_id")
         .join(star["dim_supplier"], "supplier_id")
         .join(_dim_date(star), "date_id")
@@ -124,9 +141,9 @@ def _product_supplier_date(star: Star) -> DataFrame:
 def product_sales(star: Star) -> DataFrame:
     """All-time total per product, labelled with one supplier name and one quarter."""
     return _product_supplier_date(star).groupBy("product_id", "product_name").agg(
-        least("supplier_name", "transaction_id"),
-        least("quarter", "transaction_id"),
-        _total(),
+        least("supplier_name", "_tid"),
+        least("quarter", "_tid"),
+        _total("_t"),
     )
 
 
@@ -134,7 +151,7 @@ def product_supplier_quarter_sales(star: Star) -> DataFrame:
     """Total per product, supplier and calendar quarter; a quarter pools all years."""
     return _product_supplier_date(star).groupBy(
         "product_id", "product_name", "supplier_id", "supplier_name", "quarter"
-    ).agg(_total())
+    ).agg(_total("_t"))
 
 
 def store_sales_by_sample_product(star: Star) -> DataFrame:
@@ -144,11 +161,11 @@ def store_sales_by_sample_product(star: Star) -> DataFrame:
     transaction_id. Per sample name: the store with the least store_id.
     """
     per_store = (
-        _facts(star)
+        _per(star, "store_id", "product_id")
         .join(star["dim_product"], "product_id")
         .join(star["dim_store"], "store_id")
         .groupBy("store_id", "store_name")
-        .agg(least("product_name", "transaction_id"), _total())
+        .agg(least("product_name", "_tid"), _total("_t"))
     )
     return (
         per_store.groupBy("product_name")
@@ -158,7 +175,7 @@ def store_sales_by_sample_product(star: Star) -> DataFrame:
 
 
 def _store_product_totals(star: Star) -> DataFrame:
-    return _facts(star).groupBy("store_id", "product_id").agg(F.sum("total_sale").alias("_t"))
+    return _per(star, "store_id", "product_id")
 
 
 def store_product_sales(star: Star) -> DataFrame:
@@ -174,12 +191,9 @@ def store_product_sales(star: Star) -> DataFrame:
 
 def _weekend_units(star: Star) -> DataFrame:
     weekend = _dim_date(star).where(F.col("day").isin("Saturday", "Sunday")).select("date_id")
-    per = (
-        _facts(star).join(weekend, "date_id")
-        .groupBy("product_id").agg(F.sum("quantity").cast("long").alias("_u"))
-    )
+    per = _per(star, "product_id", "date_id").join(weekend, "date_id")
     return per.join(star["dim_product"], "product_id").groupBy("product_id", "product_name").agg(
-        F.sum("_u").cast("long").alias("units")
+        F.sum("_q").cast("long").alias("units")
     )
 
 
@@ -204,7 +218,7 @@ def approx_top_weekend_products(star: Star, k: int = 5) -> DataFrame:
 
 def _product_store_supplier(star: Star) -> DataFrame:
     return (
-        _facts(star)
+        _per(star, "product_id", "store_id", "supplier_id")
         .join(star["dim_product"], "product_id")
         .join(star["dim_store"], "store_id")
         .join(star["dim_supplier"], "supplier_id")
@@ -217,10 +231,10 @@ def product_rollup(star: Star) -> DataFrame:
         _product_store_supplier(star)
         .rollup("product_id")
         .agg(
-            least("product_name", "transaction_id"),
-            least("store_name", "transaction_id"),
-            least("supplier_name", "transaction_id"),
-            _total(),
+            least("product_name", "_tid"),
+            least("store_name", "_tid"),
+            least("supplier_name", "_tid"),
+            _total("_t"),
             F.grouping_id().cast("long").alias("level"),
         )
     )
@@ -228,11 +242,8 @@ def product_rollup(star: Star) -> DataFrame:
 
 def product_store_supplier_rollup(star: Star) -> DataFrame:
     """Rollup of product, store, supplier: levels 0, 1, 3 and 7 (grand total)."""
-    per = _facts(star).groupBy("product_id", "store_id", "supplier_id").agg(
-        F.sum("total_sale").alias("_t")
-    )
     keyed = (
-        per.join(star["dim_product"].select("product_id"), "product_id")
+        _per(star, "product_id", "store_id", "supplier_id").join(star["dim_product"].select("product_id"), "product_id")
         .join(star["dim_store"].select("store_id"), "store_id")
         .join(star["dim_supplier"].select("supplier_id"), "supplier_id")
     )
@@ -243,7 +254,7 @@ def product_store_supplier_rollup(star: Star) -> DataFrame:
 
 def _year_products(star: Star, year: int) -> DataFrame:
     return (
-        _facts(star, year)
+        _per(star, "product_id", "date_id", year=year)
         .join(star["dim_product"], "product_id")
         .join(_in_year(star, year), "date_id")
     )
@@ -254,7 +265,7 @@ def first_half_products(star: Star, year: int = 2017) -> DataFrame:
     return (
         _year_products(star, year)
         .groupBy("product_id", "product_name")
-        .agg(least("month", "transaction_id", alias="year_half"), _total())
+        .agg(least("month", "_tid", alias="year_half"), _total("_t"))
         .where(F.col("year_half") < 7)
     )
 
@@ -262,7 +273,7 @@ def first_half_products(star: Star, year: int = 2017) -> DataFrame:
 def product_half_year_sales(star: Star, year: int = 2017) -> DataFrame:
     """Total per product and half-year (1: January to June, 2: July to December)."""
     half = F.when(F.col("month") < 7, 1).otherwise(2).cast("int").alias("year_half")
-    return _year_products(star, year).groupBy("product_id", "product_name", half).agg(_total())
+    return _year_products(star, year).groupBy("product_id", "product_name", half).agg(_total("_t"))
 
 
 def store_product_summary(star: Star) -> DataFrame:

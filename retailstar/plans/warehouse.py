@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from retailstar.functions import arrival_key
 from retailstar.operators import load as L
 from retailstar.operators.rules import DEFAULT_RULES, Rule
+from retailstar.sources.storage import exists, remove_own_folder
 from retailstar.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -104,6 +105,9 @@ STORED: dict[str, T.StructType] = {
 PARTITIONED = {"transaction_fact": ["sale_year"], "rejects": ["load_id", "batch_id"],
                "load_metrics": ["load_id", "batch_id"]}
 
+# Classified rows of a load in progress, one folder per (load, batch).
+STAGING = "_staging"
+
 # Name-carrying dimensions: table, key, name column.
 NAMED_DIMS = (
     ("dim_supplier", "supplier_id", "supplier_name"),
@@ -114,6 +118,16 @@ NAMED_DIMS = (
 Enricher = Callable[[DataFrame], DataFrame]
 
 
+def clustered_by_id(facts: DataFrame) -> DataFrame:
+    """Range-partition facts by (sale_year, transaction_id) and sort each task by id.
+
+    Every task writes files of one id range within one year, so the id-range
+    filter of the duplicate check skips whole files and row groups, and a
+    large load spreads over many tasks instead of one task per year.
+    """
+    return facts.repartitionByRange("sale_year", "transaction_id").sortWithinPartitions("transaction_id")
+
+
 @dataclass
 class LoadReport:
     """What one load (or one micro-batch) did."""
@@ -138,17 +152,17 @@ class Warehouse:
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> Warehouse:
-        """Create the empty tables that do not exist yet; existing ones are kept."""
-        wh = cls(spark, root)
-        for name, schema in STORED.items():
-            writer = spark.createDataFrame([], schema).write.mode("ignore")
-            if name in PARTITIONED:
-                writer = writer.partitionBy(*PARTITIONED[name])
-            writer.parquet(wh.path(name))
-        return wh
+        """Open the warehouse at ``root``; a table comes into being with its first rows.
+
+        Existing tables are kept. A table that has no rows yet reads as empty
+        with its fixed schema, so nothing has to be written up front.
+        """
+        return cls(spark, root)
 
     def stored(self, table: str) -> DataFrame:
-        """A table exactly as stored, with the fixed schema."""
+        """A table exactly as stored, with the fixed schema; empty if nothing was written yet."""
+        if not exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], STORED[table])
         return self.spark.read.schema(STORED[table]).parquet(self.path(table))
 
     def dim(self, table: str) -> DataFrame:
@@ -204,8 +218,9 @@ class Warehouse:
             F.lit(None).cast("long").alias("batch_id"),
             F.year("date_id").cast("int").alias("sale_year"),
         )
-        (facts.repartition("sale_year").sortWithinPartitions("transaction_id")
-         .write.mode("append").partitionBy("sale_year").parquet(self.path("transaction_fact")))
+        clustered_by_id(facts).write.mode("append").partitionBy("sale_year").parquet(
+            self.path("transaction_fact")
+        )
 
     def load(
         self,
@@ -247,13 +262,17 @@ class Warehouse:
             stored_fact = stored_fact.where(F.col("transaction_id").between(lo, hi))
         own = (F.col("load_id") == F.lit(load_id)) & (F.col("batch_id") == F.lit(batch_id))
         earlier_ids = stored_fact.where(~F.coalesce(own, F.lit(False))).select("transaction_id")
-        # The classified rows feed seven writes. They are checkpointed to the
-        # shared checkpoint folder rather than cached: a cached plan that reads
-        # the fact table is refreshed by Spark when the fact table is written,
-        # which would re-classify against the new facts. The checkpoint also
-        # survives the loss of an executor without recomputing the joins.
-        classified = L.classify(enrich(feed), earlier_ids, rules, order).checkpoint(eager=True)
-        return LoadBatch(self, classified, stored_fact.where(own), load_id, batch_id)
+        # The classified rows feed seven writes, so they are written once as a
+        # Parquet table in the warehouse's staging folder (shared storage) and
+        # read back: each write then scans only its own columns with the status
+        # filter pushed down, and the loss of an executor never recomputes the
+        # joins. They are not cached: Spark refreshes a cached plan that reads
+        # the fact table when the fact table is written, which would
+        # re-classify against the new facts.
+        staging = f"{self.path(STAGING)}/load_id={load_id}/batch_id={batch_id}"
+        L.classify(enrich(feed), earlier_ids, rules, order).drop("_raw").write.mode("overwrite").parquet(staging)
+        classified = self.spark.read.parquet(staging)
+        return LoadBatch(self, classified, stored_fact.where(own), load_id, batch_id, staging)
 
     # -- reads of the load's own tables -----------------------------------------
 
@@ -282,8 +301,10 @@ class LoadBatch:
     metrics replace the batch's own folder.
     """
 
-    def __init__(self, wh: Warehouse, classified: DataFrame, own_facts: DataFrame, load_id: str, batch_id: int):
+    def __init__(self, wh: Warehouse, classified: DataFrame, own_facts: DataFrame, load_id: str, batch_id: int,
+                 staging: str | None = None):
         self.wh = wh
+        self.staging = staging
         self.classified = classified
         self.own_facts = own_facts
         self.load_id = load_id
@@ -318,13 +339,16 @@ class LoadBatch:
             .withColumn("load_id", F.lit(self.load_id))
             .withColumn("batch_id", F.lit(self.batch_id).cast("long"))
             .withColumn("sale_year", F.year("date_id").cast("int"))
-            .repartition("sale_year")
-            .sortWithinPartitions("transaction_id")
         )
+        facts = clustered_by_id(facts)
         self.added["transaction_fact"] = self.wh._append("transaction_fact", facts, self.label)
 
     def write_metrics(self) -> LoadReport:
-        metrics = L.accounting(self.classified)
+        """Write the batch's metrics row, the mark of a completed batch, and drop the staging rows."""
+        row = L.accounting(self.classified).first()
+        metrics = self.wh.spark.createDataFrame([row], L.accounting(self.classified).schema)
         self.wh._replace_batch("load_metrics", metrics.coalesce(1), self.load_id, self.batch_id)
-        row = self.wh.metrics(self.load_id, self.batch_id).first()
-        return LoadReport(self.load_id, self.batch_id, self.added, row.asDict() if row else {})
+        if self.staging is not None:
+            remove_own_folder(self.wh.spark, self.staging)
+        return LoadReport(self.load_id, self.batch_id, self.added, row.asDict())
+
