@@ -29,7 +29,11 @@ warehouse is assumed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+
+from pyspark.util import inheritable_thread_target
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -319,18 +323,32 @@ class LoadBatch:
         self.wh._replace_batch("rejects", rejects, self.load_id, self.batch_id)
 
     def write_dimensions(self) -> None:
+        """Insert new keys into the five dimensions; the five writes run as concurrent jobs.
+
+        The dimensions do not depend on each other, so their jobs share the
+        cluster instead of queueing; all of them finish before the fact is written.
+        """
         wh, rows = self.wh, L.loadable(self.classified)
-        for table, key, name in NAMED_DIMS:
-            self.added[table] = wh._append(table, L.new_members(rows, wh.stored(table), key, name), self.label)
-        self.added["dim_date"] = wh._append("dim_date", L.new_dates(rows, wh.stored("dim_date")), self.label)
-
-        changes = L.customer_changes(rows, wh.stored("dim_customer"))
-        obs = Observation(f"{self.label}_new_customers")
-        changes = changes.observe(obs, F.count_if(F.col("is_new")).alias("rows"))
-        changes.select("customer_id", "customer_name", "set_order").write.mode("append").parquet(
-            wh.path("dim_customer")
-        )
-        self.added["dim_customer"] = int(obs.get["rows"] or 0)
+
+        def named(table: str, key: str, name: str) -> tuple[str, int]:
+            return table, wh._append(table, L.new_members(rows, wh.stored(table), key, name), self.label)
+
+        def dates() -> tuple[str, int]:
+            return "dim_date", wh._append("dim_date", L.new_dates(rows, wh.stored("dim_date")), self.label)
+
+        def customers() -> tuple[str, int]:
+            changes = L.customer_changes(rows, wh.stored("dim_customer"))
+            obs = Observation(f"{self.label}_new_customers")
+            changes = changes.observe(obs, F.count_if(F.col("is_new")).alias("rows"))
+            changes.select("customer_id", "customer_name", "set_order").write.mode("append").parquet(
+                wh.path("dim_customer")
+            )
+            return "dim_customer", int(obs.get["rows"] or 0)
+
+        tasks = [partial(named, *spec) for spec in NAMED_DIMS] + [dates, customers]
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            futures = [pool.submit(inheritable_thread_target(wh.spark)(task)) for task in tasks]
+            self.added.update(f.result() for f in futures)
 
     def write_facts(self) -> None:
         facts = (
