@@ -1,26 +1,30 @@
 """The star-schema load as pure functions of (existing tables, incoming rows).
 
-Every feed row of a load is classified once, in one pass:
+Every feed row of a load is classified once, row by row (no shuffle):
 
 * ``unmatched``: no product master row matches its product_id;
 * ``rejected``: enriched, but breaks a column rule;
-* ``repeated``: loadable, but its transaction_id is already a fact, or an
-  earlier loadable row of the same id arrived first;
-* ``loaded``: the earliest loadable row of a new transaction_id.
-
-The dimension and fact deltas are then derived from the classified rows. Every
-delta is an anti-join against the target, so applying a load twice adds
-nothing the second time. "First" and "latest" always mean arrival order
-(ingest_ts, then transaction_id, then the least row) and are computed with
-struct ``min``/``max`` aggregates, which combine partially before the shuffle,
-so a store or product holding a third of the feed is pre-aggregated per task.
+* ``loadable``: enriched and valid.
+
+A loadable row is then either *loaded*, the earliest loadable row of a
+transaction id the fact table lacks, or *repeated*. The fact of an id is found
+by a per-id ``min`` over (arrival order, fact columns) rather than by ranking
+rows: the aggregate combines partially in every task before the shuffle, so
+even one id redelivered a million times costs one row per task, and ``repeated``
+is simply loadable minus loaded.
+
+The dimension and fact deltas are anti-joins against their targets, so
+applying a load twice adds nothing the second time. "First" and "latest"
+always mean arrival order (ingest_ts, then transaction_id, then the least row)
+and are computed with struct ``min``/``max`` aggregates, so a store or product
+holding a third of the feed is likewise pre-aggregated per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions import arrival_key, date_attributes
@@ -32,39 +36,30 @@ STATUSES = ("unmatched", "rejected", "repeated", "loaded")
 
 def classify(
     enriched_all: DataFrame,
-    fact_ids: DataFrame,
     rules: tuple[Rule, ...] = DEFAULT_RULES,
     order: Callable[[str | None], Column] = arrival_key,
 ) -> DataFrame:
-    """Add ``rule_column``, ``rule``, ``status`` and the order key ``_order``.
+    """Add ``rule_column``, ``rule``, ``status`` and the order key ``_order`` to every row.
 
     ``enriched_all`` is every feed row with ``_matched`` and ``_raw`` (the raw
-    feed values); ``fact_ids`` the transaction ids already in the fact table.
-    The lookup of existing ids and the rank among the rows of one id both
-    partition by transaction_id, so Spark plans one shuffle for the two; a
-    transaction id has only a handful of rows, so no partition is hot.
+    feed values, from which the arrival order is taken). ``status`` is
+    'unmatched', 'rejected' or 'loadable'; ``_raw`` is dropped.
     """
     column, name = broken_rule(rules)
-    ids = fact_ids.select("transaction_id").distinct().withColumn("_in_fact", F.lit(True))
-    df = (
+    status = (
+        F.when(~F.col("_matched"), "unmatched").when(F.col("rule_column").isNotNull(), "rejected").otherwise("loadable")
+    )
+    return (
         enriched_all.withColumn("rule_column", F.when(F.col("_matched"), column))
         .withColumn("rule", F.when(F.col("_matched"), name))
         .withColumn("_order", order("_raw"))
-        .withColumn("_loadable", F.col("_matched") & F.col("rule_column").isNull())
-        .join(ids, "transaction_id", "left")
+        .withColumn("status", status)
+        .drop("_raw")
     )
-    w = Window.partitionBy("transaction_id").orderBy(F.col("_loadable").desc(), F.col("_order"))
-    status = (
-        F.when(~F.col("_matched"), "unmatched")
-        .when(F.col("rule_column").isNotNull(), "rejected")
-        .when(F.col("_in_fact").isNotNull() | (F.row_number().over(w) > 1), "repeated")
-        .otherwise("loaded")
-    )
-    return df.withColumn("status", status).drop("_in_fact")
 
 
 def loadable(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("_loadable"))
+    return classified.where(F.col("status") == "loadable")
 
 
 def first_names(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -135,34 +130,54 @@ def current_customers(log: DataFrame) -> DataFrame:
     )
 
 
-def new_facts(classified: DataFrame) -> DataFrame:
-    """Facts of the rows classified ``loaded``: one per new transaction id."""
-    return classified.where(F.col("status") == "loaded").select(
+_FACT_VALUES = ["product_id", "customer_id", "store_id", "t_date", "supplier_id", "quantity", "total_sale"]
+
+
+def first_loadable(classified: DataFrame) -> DataFrame:
+    """One fact per transaction id of loadable rows: its earliest loadable row."""
+    first = F.min(F.struct(F.col("_order"), *[F.col(c) for c in _FACT_VALUES])).alias("_m")
+    return loadable(classified).groupBy("transaction_id").agg(first).select(
         "transaction_id",
-        "product_id",
-        "customer_id",
-        "store_id",
-        F.col("t_date").alias("date_id"),
-        "supplier_id",
-        "quantity",
-        "total_sale",
+        "_m.product_id",
+        "_m.customer_id",
+        "_m.store_id",
+        F.col("_m.t_date").alias("date_id"),
+        "_m.supplier_id",
+        "_m.quantity",
+        "_m.total_sale",
     )
 
 
-def accounting(classified: DataFrame) -> DataFrame:
-    """One row: rows_read, the four status counts, max_loaded_id, max_transaction_id.
+def new_facts(classified: DataFrame, fact_ids: DataFrame) -> DataFrame:
+    """Facts to append: the first loadable row of each id that ``fact_ids`` lacks."""
+    return first_loadable(classified).join(fact_ids.select("transaction_id"), "transaction_id", "left_anti")
 
-    rows_read = unmatched + rejected + repeated + loaded holds by construction.
-    """
+
+def row_counts(classified: DataFrame) -> DataFrame:
+    """One row: rows_read, unmatched, rejected, loadable and the highest id read."""
     st = F.col("status")
     return classified.agg(
         F.count(F.lit(1)).alias("rows_read"),
-        *[F.count_if(st == s).alias(s) for s in STATUSES],
-        F.max(F.when(st == "loaded", F.col("transaction_id"))).alias("max_loaded_id"),
+        F.count_if(st == "unmatched").alias("unmatched"),
+        F.count_if(st == "rejected").alias("rejected"),
+        F.count_if(st == "loadable").alias("loadable"),
         F.max("transaction_id").alias("max_transaction_id"),
     )
 
 
+def accounting(counts: dict, loaded: int, max_loaded_id: int | None) -> dict:
+    """The load's accounting; rows_read = unmatched + rejected + repeated + loaded."""
+    return {
+        "rows_read": counts["rows_read"],
+        "unmatched": counts["unmatched"],
+        "rejected": counts["rejected"],
+        "repeated": counts["loadable"] - loaded,
+        "loaded": loaded,
+        "max_loaded_id": max_loaded_id,
+        "max_transaction_id": counts["max_transaction_id"],
+    }
+
+
 def fact_rows_of(existing_fact: DataFrame, appended: DataFrame) -> DataFrame:
     """The fact table after a load: the existing rows plus the appended ones."""
     return existing_fact.select(*FACT_COLUMNS).unionByName(appended.select(*FACT_COLUMNS))

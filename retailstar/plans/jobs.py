@@ -152,8 +152,7 @@ def warehouse_integrity_audit(spark, source_dir):
 
 def _loadable(spark, source_dir) -> DataFrame:
     feed = _t(spark, source_dir, "txn_feed")
-    empty_ids = spark.createDataFrame([], "transaction_id long")
-    return L.loadable(L.classify(masters_enricher(spark, source_dir)(feed), empty_ids))
+    return L.loadable(L.classify(masters_enricher(spark, source_dir)(feed)))
 
 
 def _empty(spark, name):

@@ -271,12 +271,11 @@ class Warehouse:
         # read back: each write then scans only its own columns with the status
         # filter pushed down, and the loss of an executor never recomputes the
         # joins. They are not cached: Spark refreshes a cached plan that reads
-        # the fact table when the fact table is written, which would
-        # re-classify against the new facts.
+        # a table when that table is written.
         staging = f"{self.path(STAGING)}/load_id={load_id}/batch_id={batch_id}"
-        L.classify(enrich(feed), earlier_ids, rules, order).drop("_raw").write.mode("overwrite").parquet(staging)
+        L.classify(enrich(feed), rules, order).write.mode("overwrite").parquet(staging)
         classified = self.spark.read.parquet(staging)
-        return LoadBatch(self, classified, stored_fact.where(own), load_id, batch_id, staging)
+        return LoadBatch(self, classified, earlier_ids, stored_fact.where(own), load_id, batch_id, staging)
 
     # -- reads of the load's own tables -----------------------------------------
 
@@ -305,10 +304,12 @@ class LoadBatch:
     metrics replace the batch's own folder.
     """
 
-    def __init__(self, wh: Warehouse, classified: DataFrame, own_facts: DataFrame, load_id: str, batch_id: int,
-                 staging: str | None = None):
+    def __init__(self, wh: Warehouse, classified: DataFrame, earlier_ids: DataFrame, own_facts: DataFrame,
+                 load_id: str, batch_id: int, staging: str | None = None):
         self.wh = wh
         self.staging = staging
+        self.earlier_ids = earlier_ids
+        self.loaded: tuple[int, int | None] | None = None
         self.classified = classified
         self.own_facts = own_facts
         self.load_id = load_id
@@ -351,22 +352,37 @@ class LoadBatch:
             self.added.update(f.result() for f in futures)
 
     def write_facts(self) -> None:
+        """Append the first loadable row of every new id; facts of an earlier attempt are kept.
+
+        ``loaded`` counts every new id of the batch, including ids an earlier
+        attempt of the same batch already wrote, so a replay reports the same
+        counts; only the ids not yet written are appended. The counts are
+        observed above the range exchange, where each row passes once.
+        """
+        own = self.own_facts.select("transaction_id").withColumn("_own", F.lit(True))
         facts = (
-            L.new_facts(self.classified)
-            .join(self.own_facts.select("transaction_id"), "transaction_id", "left_anti")
+            L.new_facts(self.classified, self.earlier_ids)
+            .join(own, "transaction_id", "left")
             .withColumn("load_id", F.lit(self.load_id))
             .withColumn("batch_id", F.lit(self.batch_id).cast("long"))
             .withColumn("sale_year", F.year("date_id").cast("int"))
         )
-        facts = clustered_by_id(facts)
-        self.added["transaction_fact"] = self.wh._append("transaction_fact", facts, self.label)
+        new = Observation(f"{self.label}_new_facts")
+        facts = clustered_by_id(facts).observe(
+            new, F.count(F.lit(1)).alias("rows"), F.max("transaction_id").alias("max_id")
+        )
+        appended = facts.where(F.col("_own").isNull()).drop("_own")
+        self.added["transaction_fact"] = self.wh._append("transaction_fact", appended, self.label)
+        self.loaded = (int(new.get["rows"]), new.get["max_id"])
 
     def write_metrics(self) -> LoadReport:
         """Write the batch's metrics row, the mark of a completed batch, and drop the staging rows."""
-        row = L.accounting(self.classified).first()
-        metrics = self.wh.spark.createDataFrame([row], L.accounting(self.classified).schema)
+        if self.loaded is None:
+            raise RuntimeError("write_facts must run before write_metrics")
+        counts = L.row_counts(self.classified).first().asDict()
+        row = L.accounting(counts, *self.loaded)
+        metrics = self.wh.spark.createDataFrame([row], METRICS)
         self.wh._replace_batch("load_metrics", metrics.coalesce(1), self.load_id, self.batch_id)
         if self.staging is not None:
             remove_own_folder(self.wh.spark, self.staging)
-        return LoadReport(self.load_id, self.batch_id, self.added, row.asDict())
-
+        return LoadReport(self.load_id, self.batch_id, self.added, row)
