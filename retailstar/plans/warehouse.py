@@ -42,6 +42,7 @@ from pyspark.sql import types as T
 from retailstar.functions import arrival_key
 from retailstar.operators import load as L
 from retailstar.operators.rules import DEFAULT_RULES, Rule
+from retailstar.session import spread
 from retailstar.sources.storage import exists, remove_own_folder
 from retailstar.schema import (
     DIM_CUSTOMER,
@@ -273,7 +274,7 @@ class Warehouse:
         # joins. They are not cached: Spark refreshes a cached plan that reads
         # a table when that table is written.
         staging = f"{self.path(STAGING)}/load_id={load_id}/batch_id={batch_id}"
-        L.classify(enrich(feed), rules, order).write.mode("overwrite").parquet(staging)
+        L.classify(enrich(spread(feed)), rules, order).write.mode("overwrite").parquet(staging)
         classified = self.spark.read.parquet(staging)
         return LoadBatch(self, classified, earlier_ids, stored_fact.where(own), load_id, batch_id, staging)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: AQE re-plans joins and partition counts at
 # run time, splits skewed join partitions (one product holds a tenth of the
@@ -50,3 +50,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/retailstar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores; a large one is returned untouched.
+
+    A feed with many file splits already runs in parallel and gains nothing
+    from a shuffle. One with fewer partitions than the default parallelism
+    (a single small file, one micro-batch) is redistributed round-robin, so
+    the enrichment and the staging write do not run in a single task and no
+    hot key decides where rows go.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
