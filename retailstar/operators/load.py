@@ -154,13 +154,14 @@ def new_facts(classified: DataFrame, fact_ids: DataFrame) -> DataFrame:
 
 
 def row_counts(classified: DataFrame) -> DataFrame:
-    """One row: rows_read, unmatched, rejected, loadable and the highest id read."""
+    """One row: rows_read, unmatched, rejected, loadable and the id range read."""
     st = F.col("status")
     return classified.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(st == "unmatched").alias("unmatched"),
         F.count_if(st == "rejected").alias("rejected"),
         F.count_if(st == "loadable").alias("loadable"),
+        F.min("transaction_id").alias("min_transaction_id"),
         F.max("transaction_id").alias("max_transaction_id"),
     )
 

@@ -242,11 +242,7 @@ class Warehouse:
         :func:`retailstar.operators.enrich.enrich_all`). ``(load_id, batch_id)``
         names this load; running the same load again changes nothing.
         """
-        batch = self.begin(feed, enrich, load_id, batch_id, rules, order)
-        batch.write_rejects()
-        batch.write_dimensions()
-        batch.write_facts()
-        return batch.write_metrics()
+        return self.begin(feed, enrich, load_id, batch_id, rules, order).write_all()
 
     def begin(
         self,
@@ -257,26 +253,19 @@ class Warehouse:
         rules: tuple[Rule, ...] = DEFAULT_RULES,
         order: Callable[[str | None], Column] = arrival_key,
     ) -> LoadBatch:
-        """Classify the rows of one load; the returned batch writes it step by step."""
-        bounds = feed.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-        lo, hi = bounds[0], bounds[1]
-        stored_fact = self.stored("transaction_fact")
-        if lo is not None:
-            # Ids mostly rise with arrival and fact files are sorted by id, so
-            # this range filter skips most row groups of an old fact table.
-            stored_fact = stored_fact.where(F.col("transaction_id").between(lo, hi))
-        own = (F.col("load_id") == F.lit(load_id)) & (F.col("batch_id") == F.lit(batch_id))
-        earlier_ids = stored_fact.where(~F.coalesce(own, F.lit(False))).select("transaction_id")
-        # The classified rows feed seven writes, so they are written once as a
-        # Parquet table in the warehouse's staging folder (shared storage) and
-        # read back: each write then scans only its own columns with the status
-        # filter pushed down, and the loss of an executor never recomputes the
-        # joins. They are not cached: Spark refreshes a cached plan that reads
-        # a table when that table is written.
+        """Classify the rows of one load; the returned batch writes it step by step.
+
+        The classified rows feed seven writes, so they are written once as a
+        Parquet table in the warehouse's staging folder (shared storage) and
+        read back: each write then scans only its own columns with the status
+        filter pushed down, and the loss of an executor never recomputes the
+        joins. They are not cached: Spark refreshes a cached plan that reads a
+        table when that table is written.
+        """
         staging = f"{self.path(STAGING)}/load_id={load_id}/batch_id={batch_id}"
         L.classify(enrich(spread(feed)), rules, order).write.mode("overwrite").parquet(staging)
         classified = self.spark.read.parquet(staging)
-        return LoadBatch(self, classified, earlier_ids, stored_fact.where(own), load_id, batch_id, staging)
+        return LoadBatch(self, classified, load_id, batch_id, staging)
 
     # -- reads of the load's own tables -----------------------------------------
 
@@ -305,19 +294,50 @@ class LoadBatch:
     metrics replace the batch's own folder.
     """
 
-    def __init__(self, wh: Warehouse, classified: DataFrame, earlier_ids: DataFrame, own_facts: DataFrame,
-                 load_id: str, batch_id: int, staging: str | None = None):
+    def __init__(self, wh: Warehouse, classified: DataFrame, load_id: str, batch_id: int,
+                 staging: str | None = None):
         self.wh = wh
         self.staging = staging
-        self.earlier_ids = earlier_ids
         self.loaded: tuple[int, int | None] | None = None
+        self._counts: dict | None = None
         self.classified = classified
-        self.own_facts = own_facts
         self.load_id = load_id
         self.batch_id = batch_id
         self.label = f"{load_id}_{batch_id}"
         self.added: dict[str, int] = {}
 
+    def counts(self) -> dict:
+        """Row counts by status and the id range of the batch (one small aggregate, kept)."""
+        if self._counts is None:
+            self._counts = L.row_counts(self.classified).first().asDict()
+        return self._counts
+
+    def _stored_ids(self, own: bool) -> DataFrame:
+        """Fact ids in the batch's id range written by this batch (own) or before it.
+
+        Ids mostly rise with arrival and fact files are clustered by id, so the
+        range filter skips most files and row groups of an old fact table.
+        """
+        c = self.counts()
+        facts = self.wh.stored("transaction_fact")
+        if c["min_transaction_id"] is not None:
+            facts = facts.where(F.col("transaction_id").between(c["min_transaction_id"], c["max_transaction_id"]))
+        mine = (F.col("load_id") == F.lit(self.load_id)) & (F.col("batch_id") == F.lit(self.batch_id))
+        mine = F.coalesce(mine, F.lit(False))
+        return facts.where(mine if own else ~mine).select("transaction_id")
+
+    def write_all(self) -> LoadReport:
+        """Every step: rejects, dimensions and the counts at once, then facts, then metrics."""
+        self._concurrently([self.write_rejects, self.write_dimensions, self.counts])
+        self.write_facts()
+        return self.write_metrics()
+
+    def _concurrently(self, tasks) -> list:
+        # Independent writes run as concurrent Spark jobs sharing the cluster.
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            futures = [pool.submit(inheritable_thread_target(self.wh.spark)(t)) for t in tasks]
+            return [f.result() for f in futures]
+
     def write_rejects(self) -> None:
         rejects = self.classified.where(F.col("status") == "rejected").select(
             *ENRICHED_COLUMNS, "rule_column", "rule"
@@ -348,9 +368,7 @@ class LoadBatch:
             return "dim_customer", int(obs.get["rows"] or 0)
 
         tasks = [partial(named, *spec) for spec in NAMED_DIMS] + [dates, customers]
-        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-            futures = [pool.submit(inheritable_thread_target(wh.spark)(task)) for task in tasks]
-            self.added.update(f.result() for f in futures)
+        self.added.update(self._concurrently(tasks))
 
     def write_facts(self) -> None:
         """Append the first loadable row of every new id; facts of an earlier attempt are kept.
@@ -360,9 +378,9 @@ class LoadBatch:
         counts; only the ids not yet written are appended. The counts are
         observed above the range exchange, where each row passes once.
         """
-        own = self.own_facts.select("transaction_id").withColumn("_own", F.lit(True))
+        own = self._stored_ids(own=True).withColumn("_own", F.lit(True))
         facts = (
-            L.new_facts(self.classified, self.earlier_ids)
+            L.new_facts(self.classified, self._stored_ids(own=False))
             .join(own, "transaction_id", "left")
             .withColumn("load_id", F.lit(self.load_id))
             .withColumn("batch_id", F.lit(self.batch_id).cast("long"))
@@ -380,8 +398,7 @@ class LoadBatch:
         """Write the batch's metrics row, the mark of a completed batch, and drop the staging rows."""
         if self.loaded is None:
             raise RuntimeError("write_facts must run before write_metrics")
-        counts = L.row_counts(self.classified).first().asDict()
-        row = L.accounting(counts, *self.loaded)
+        row = L.accounting(self.counts(), *self.loaded)
         metrics = self.wh.spark.createDataFrame([row], METRICS)
         self.wh._replace_batch("load_metrics", metrics.coalesce(1), self.load_id, self.batch_id)
         if self.staging is not None:
