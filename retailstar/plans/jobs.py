@@ -312,3 +312,10 @@ def landing_extract(spark, source_dir, rows_per_poll: int = 5000, landing_dir: s
 
     landing = landing_dir or new_work_dir(spark, "landing")
     return extract(spark, lambda: _t(spark, source_dir, "txn_feed"), landing, rows_per_poll)
+
+
+def load_rejects(spark, source_dir):
+    """Load the feed into an empty warehouse and return the rows it rejected, with the broken rule."""
+    from retailstar.schema import ENRICHED_COLUMNS
+
+    return batch_load(spark, source_dir).rejects().select(*ENRICHED_COLUMNS, "rule_column", "rule")

@@ -279,3 +279,12 @@ SELECT f.store_id, f.product_id AS prod_id, {TOTAL} AS store_total
 FROM facts f WHERE f.product_id IN (SELECT product_id FROM dp) AND f.store_id IN (SELECT store_id FROM ds)
 GROUP BY f.store_id, f.product_id
 """
+
+LOAD_REJECTS_SQL = f"""
+WITH {ENRICHED_CTE},
+r AS (SELECT *, {DEFAULT_RULE_CASE} AS rule_column FROM e WHERE matched)
+SELECT transaction_id, ingest_ts, product_id, customer_id, store_id, store_name, t_date, quantity,
+       product_name, supplier_id, supplier_name, price, customer_name, total_sale,
+       rule_column, 'not_null' AS rule
+FROM r WHERE rule_column IS NOT NULL
+"""

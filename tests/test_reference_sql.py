@@ -42,6 +42,7 @@ CASES = {
     "feed_top_stores": (J.feed_top_stores, PS.FEED_TOP_STORES_SQL),
     "refresh_summary_after_load": (J.refresh_summary_after_load, PS.REFRESH_SUMMARY_AFTER_LOAD_SQL),
     "landing_extract": (J.landing_extract, "SELECT * FROM txn_feed"),
+    "load_rejects": (J.load_rejects, PS.LOAD_REJECTS_SQL),
     "star_join": (J.star_join, PS.STAR_JOIN_SQL),
     "year_total_sales": (J.year_total_sales, PS.YEAR_TOTAL_SALES_SQL),
     "lowest_stores_in_year": (J.lowest_stores_in_year, PS.LOWEST_STORES_IN_YEAR_SQL),
