@@ -35,7 +35,7 @@ from functools import partial
 
 from pyspark.util import inheritable_thread_target
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -234,7 +234,6 @@ class Warehouse:
         load_id: str,
         batch_id: int = 0,
         rules: tuple[Rule, ...] = DEFAULT_RULES,
-        order: Callable[[str | None], Column] = arrival_key,
     ) -> LoadReport:
         """Load feed rows: classify, write rejects, dimensions, facts, then metrics.
 
@@ -242,7 +241,7 @@ class Warehouse:
         :func:`retailstar.operators.enrich.enrich_all`). ``(load_id, batch_id)``
         names this load; running the same load again changes nothing.
         """
-        return self.begin(feed, enrich, load_id, batch_id, rules, order).write_all()
+        return self.begin(feed, enrich, load_id, batch_id, rules).write_all()
 
     def begin(
         self,
@@ -251,7 +250,6 @@ class Warehouse:
         load_id: str,
         batch_id: int = 0,
         rules: tuple[Rule, ...] = DEFAULT_RULES,
-        order: Callable[[str | None], Column] = arrival_key,
     ) -> LoadBatch:
         """Classify the rows of one load; the returned batch writes it step by step.
 
@@ -263,7 +261,7 @@ class Warehouse:
         table when that table is written.
         """
         staging = f"{self.path(STAGING)}/load_id={load_id}/batch_id={batch_id}"
-        L.classify(enrich(spread(feed)), rules, order).write.mode("overwrite").parquet(staging)
+        L.classify(enrich(spread(feed)), rules, arrival_key).write.mode("overwrite").parquet(staging)
         classified = self.spark.read.parquet(staging)
         return LoadBatch(self, classified, load_id, batch_id, staging)
 
