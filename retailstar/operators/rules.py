@@ -6,8 +6,8 @@ first broken rule. Two rule sets exist:
 
 * ``DEFAULT_RULES``: NOT NULL on every loaded column; our types are wide enough
   for every value.
-* ``STRICT_RULES``: the narrow limits of the original warehouse DDL (varchar
-  widths, a 32-bit id, a 16-bit quantity, money below 100,000).
+* ``STRICT_RULES``: narrow column limits for warehouses declared with small
+  types (varchar widths, a 32-bit id, a 16-bit quantity, money below 100,000).
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ DEFAULT_RULES: tuple[Rule, ...] = tuple(
     )
 )
 
-# The original warehouse's column limits: varchar widths, INT id, SMALLINT
-# quantity and DECIMAL(7,2) money.
+# Narrow column limits: varchar widths, INT id, SMALLINT quantity and
+# DECIMAL(7,2) money.
 STRICT_RULES: tuple[Rule, ...] = (
     Rule("transaction_id", low=-2147483648, high=2147483647),
     Rule("product_id", max_length=6),

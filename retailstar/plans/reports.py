@@ -5,8 +5,8 @@ dimensions they need, facts without a dimension row dropping out, repeated
 fact ids each counted. Where a report groups by a dimension key, the facts are
 aggregated by that key *before* the join: the shuffle then carries one partial
 row per key and task instead of every fact, and a product holding a third of
-the facts costs one row per task. Where the original script printed a column
-it did not group by, the report takes the value from the group's fact with the
+the facts costs one row per task. Where a report prints a column it does
+not group by, it takes the value from the group's fact with the
 least transaction_id (ties by the least value), one of the values the group
 holds, so the result is deterministic.
 

@@ -19,8 +19,7 @@ Layout (all under ``root``):
   whole, so a replayed batch rewrites the same rows instead of adding more.
 * ``store_product_analysis``: the stored summary, replaced in full.
 
-Writes go dimensions first, then the fact, then the metrics row, as the
-original loader did. Each write is an anti-join against its target or the
+Writes go dimensions first, then the fact, then the metrics row. Each write is an anti-join against its target or the
 replacement of the batch's own folder, so any prefix of a load can be run
 again and the end state is the same as one uninterrupted run. One writer per
 warehouse is assumed.
@@ -164,6 +163,15 @@ class Warehouse:
         """
         return cls(spark, root)
 
+    def describe(self) -> DataFrame:
+        """table_name, column_name, data_type of every stored table, in column order."""
+        rows = [
+            (table, field.name, field.dataType.simpleString())
+            for table, schema in STORED.items()
+            for field in schema.fields
+        ]
+        return self.spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
+
     def stored(self, table: str) -> DataFrame:
         """A table exactly as stored, with the fixed schema; empty if nothing was written yet."""
         if not exists(self.spark, self.path(table)):

@@ -1,4 +1,4 @@
-"""One case per deliberate difference from the original loader, on small hand-made rows."""
+"""One case per loader guarantee that is easy to get wrong, on small hand-made rows."""
 
 import datetime as dt
 from decimal import Decimal
@@ -120,3 +120,10 @@ def test_the_counts_are_real(spark, work):
     acc = report.accounting
     assert (acc["rows_read"], acc["unmatched"], acc["rejected"], acc["repeated"], acc["loaded"]) == (4, 1, 1, 1, 1)
     assert report.rows_added["transaction_fact"] == 1 and report.rows_added["dim_store"] == 1
+
+
+def test_schema_is_declared(spark, work):
+    cols = Warehouse.create(spark, work).describe().where("table_name = 'transaction_fact'").collect()
+    assert [c.column_name for c in cols][:8] == [
+        "transaction_id", "product_id", "customer_id", "store_id", "date_id", "supplier_id", "quantity", "total_sale"]
+    assert {c.column_name: c.data_type for c in cols}["total_sale"] == "decimal(18,2)"
