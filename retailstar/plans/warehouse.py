@@ -19,10 +19,10 @@ Layout (all under ``root``):
   whole, so a replayed batch rewrites the same rows instead of adding more.
 * ``store_product_analysis``: the stored summary, replaced in full.
 
-Writes go dimensions first, then the fact, then the metrics row. Each write is an anti-join against its target or the
-replacement of the batch's own folder, so any prefix of a load can be run
-again and the end state is the same as one uninterrupted run. One writer per
-warehouse is assumed.
+Writes go dimensions first, then the fact, then the metrics row. Each write
+is an anti-join against its target or the replacement of the batch's own
+folder, so any prefix of a load can be run again and the end state is the
+same as one uninterrupted run. One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
@@ -32,17 +32,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.util import inheritable_thread_target
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from retailstar.functions import arrival_key
 from retailstar.operators import load as L
 from retailstar.operators.rules import DEFAULT_RULES, Rule
-from retailstar.session import spread
-from retailstar.sources.storage import exists, remove_own_folder
 from retailstar.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -54,6 +51,8 @@ from retailstar.schema import (
     FACT_COLUMNS,
     FEED,
 )
+from retailstar.session import spread
+from retailstar.sources.storage import exists, remove_own_folder
 
 LINEAGE = [T.StructField("load_id", T.StringType()), T.StructField("batch_id", T.LongType())]
 STORED_FACT = T.StructType(FACT.fields + LINEAGE + [T.StructField("sale_year", T.IntegerType())])
