@@ -319,3 +319,13 @@ def load_rejects(spark, source_dir):
     from retailstar.schema import ENRICHED_COLUMNS
 
     return batch_load(spark, source_dir).rejects().select(*ENRICHED_COLUMNS, "rule_column", "rule")
+
+
+def warehouse_batch_load_strict(spark, source_dir):
+    """Load the whole feed into an empty warehouse under the narrow column limits; returns the facts."""
+    return batch_load(spark, source_dir, rules=R.STRICT_RULES).fact().select(*FACT_COLUMNS)
+
+
+def ranked_customer_page(spark, source_dir, offset: int = 10, size: int = 10):
+    """Rows offset + 1 .. offset + size of the customer master numbered by customer id."""
+    return X.ranked_page(_t(spark, source_dir, "customers"), "customer_id", offset, size)

@@ -9,6 +9,7 @@ from retailstar.operators.reference_sql import (
     ASOF_ENRICHED_CTE,
     DEFAULT_RULE_CASE,
     ENRICHED_CTE,
+    STRICT_RULE_PAIRS,
 )
 
 
@@ -288,3 +289,20 @@ SELECT transaction_id, ingest_ts, product_id, customer_id, store_id, store_name,
        rule_column, 'not_null' AS rule
 FROM r WHERE rule_column IS NOT NULL
 """
+
+WAREHOUSE_BATCH_LOAD_STRICT_SQL = f"""
+WITH {ENRICHED_CTE},
+ok AS (SELECT * FROM e WHERE matched AND ({STRICT_RULE_PAIRS}) IS NULL),
+firsts AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {ARRIVAL_ORDER}) AS rn_id FROM ok)
+  WHERE rn_id = 1)
+SELECT {FACT_PROJECTION} FROM firsts
+"""
+
+RANKED_CUSTOMER_PAGE_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY customer_id, customer_name NULLS FIRST) AS INTEGER) AS row_num,
+         customer_id, customer_name
+  FROM customers)
+WHERE row_num > 10 AND row_num <= 20
+"""
