@@ -102,6 +102,9 @@ ENRICHED_COLUMNS = (
 
 TRANSACTION_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM txn_feed"
 
+# Every feed row exactly once, unchanged: what a landing or ingest run must end with.
+FEED_ROWS_SQL = "SELECT * FROM txn_feed"
+
 NORMALIZE_SOURCE_SQL = """
 SELECT transaction_id, product_id, customer_id, store_id, store_name, time_id, t_date,
        coalesce(quantity, 0) AS quantity, ingest_ts

@@ -41,7 +41,7 @@ CASES = {
     "warehouse_incremental_load": (J.warehouse_incremental_load, PS.WAREHOUSE_INCREMENTAL_LOAD_SQL),
     "feed_top_stores": (J.feed_top_stores, PS.FEED_TOP_STORES_SQL),
     "refresh_summary_after_load": (J.refresh_summary_after_load, PS.REFRESH_SUMMARY_AFTER_LOAD_SQL),
-    "landing_extract": (J.landing_extract, "SELECT * FROM txn_feed"),
+    "landing_extract": (J.landing_extract, OS.FEED_ROWS_SQL),
     "load_rejects": (J.load_rejects, PS.LOAD_REJECTS_SQL),
     "warehouse_batch_load_strict": (J.warehouse_batch_load_strict, PS.WAREHOUSE_BATCH_LOAD_STRICT_SQL),
     "ranked_customer_page": (J.ranked_customer_page, PS.RANKED_CUSTOMER_PAGE_SQL),
