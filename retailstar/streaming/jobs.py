@@ -158,6 +158,17 @@ def stream_load_metrics(spark, source_dir, landing_dir, warehouse_dir=None, file
     )
 
 
+def stream_rejects(spark, source_dir, landing_dir, warehouse_dir=None, files_per_batch=1) -> DataFrame:
+    """Stream into an empty warehouse; return the rows it rejected with the query and micro-batch of each.
+
+    A rejected sale can be re-sent once its master data is fixed; the query
+    id and batch id say which run and batch turned it away.
+    """
+    wh = Warehouse.create(spark, warehouse_dir or new_work_dir(spark, "warehouse"))
+    _stream_load(spark, source_dir, landing_dir, wh, files_per_batch=files_per_batch)
+    return wh.rejects().select("load_id", "batch_id", *ENRICHED_COLUMNS, "rule_column", "rule")
+
+
 def live_top_stores(spark, source_dir, landing_dir, warehouse_dir=None, files_per_batch=1) -> DataFrame:
     """Refresh the top three stores after every micro-batch of a streaming load."""
     wh = Warehouse.create(spark, warehouse_dir or new_work_dir(spark, "warehouse"))
@@ -181,5 +192,6 @@ __all__ = [
     "stream_load_warehouse",
     "stream_load_with_master_refresh",
     "stream_master_refresh",
+    "stream_rejects",
     "stream_replay_dedup",
 ]
