@@ -63,7 +63,7 @@ STRICT_RULES: tuple[Rule, ...] = (
 RULE_SETS = {"default": DEFAULT_RULES, "strict": STRICT_RULES}
 
 
-def _checks(rule: Rule) -> list[tuple[Column, str]]:
+def _conditions(rule: Rule) -> list[tuple[Column, str]]:
     c = F.col(rule.column)
     out = [(c.isNull(), "not_null")]
     if rule.max_length is not None:
@@ -83,7 +83,7 @@ def broken_rule(rules: tuple[Rule, ...] = DEFAULT_RULES) -> tuple[Column, Column
     name: Column = F.lit(None).cast("string")
     # Build the CASE chain from the last rule to the first so the first wins.
     for rule in reversed(rules):
-        for cond, kind in reversed(_checks(rule)):
+        for cond, kind in reversed(_conditions(rule)):
             column = F.when(cond, F.lit(rule.column)).otherwise(column)
             name = F.when(cond, F.lit(kind)).otherwise(name)
     return column, name
