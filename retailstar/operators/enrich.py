@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions import price_in_cents, sale_total
+from retailstar.functions.keys import SPREAD, no_spread, null_spread
 from retailstar.operators.masters import (
     customer_versions,
     dedup_customer_master,
@@ -46,8 +47,9 @@ def enrich_product(feed: DataFrame, products: DataFrame) -> DataFrame:
 
 def enrich_customer(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Every feed row with its customer's name, or '' when unknown or NULL."""
-    names = dedup_customer_master(customers)
-    return feed.join(names, "customer_id", "left").select(
+    names = dedup_customer_master(customers).withColumn(SPREAD, no_spread())
+    spread = feed.withColumn(SPREAD, null_spread("customer_id"))
+    return spread.join(names, ["customer_id", SPREAD], "left").select(
         "transaction_id",
         "ingest_ts",
         "customer_id",
@@ -58,7 +60,9 @@ def enrich_customer(feed: DataFrame, customers: DataFrame) -> DataFrame:
 def unmatched_sales(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Feed rows whose product_id is NULL or matches no master row exactly."""
     keys = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    return feed.join(keys, "product_id", "left_anti").select(
+    keys = keys.withColumn(SPREAD, no_spread())
+    spread = feed.withColumn(SPREAD, null_spread("product_id"))
+    return spread.join(keys, ["product_id", SPREAD], "left_anti").select(
         "transaction_id", "product_id", "ingest_ts"
     )
 
@@ -79,10 +83,15 @@ def enrich_all(feed: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     the input of the loader, which must account for unmatched rows too.
     """
     raw = feed.withColumn("_raw", F.struct(*[F.col(c) for c in FEED_COLUMNS]))
-    df = raw.join(_product_side(products), "product_id", "left").join(
-        dedup_customer_master(customers), "customer_id", "left"
+    keys = ["product_id", SPREAD]
+    df = raw.withColumn(SPREAD, null_spread("product_id")).join(
+        _product_side(products).withColumn(SPREAD, no_spread()), keys, "left"
     )
-    df = df.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
+    keys = ["customer_id", SPREAD]
+    df = df.withColumn(SPREAD, null_spread("customer_id")).join(
+        dedup_customer_master(customers).withColumn(SPREAD, no_spread()), keys, "left"
+    )
+    df = df.drop(SPREAD).withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
     return _finish(df).select(*ENRICHED_COLUMNS, "_matched", "_raw")
 
 
@@ -109,18 +118,26 @@ def enrich_all_as_of(
         F.col("valid_to"),
     ).alias("p")
     cond = in_force()
+    raw = raw.withColumn(SPREAD, null_spread("product_id"))
+    pside = pside.withColumn("_ps", no_spread())
     df = raw.join(
-        pside, (F.col("s.product_id") == F.col("_pid")) & cond(raw, pside), "left"
+        pside,
+        (F.col("s.product_id") == F.col("_pid")) & (raw[SPREAD] == pside["_ps"]) & cond(raw, pside),
+        "left",
     ).select("s.*", *_PRODUCT_OUT, F.col("_pid").isNotNull().alias("_matched"))
+    df = df.withColumn(SPREAD, null_spread("customer_id"))
     cside = cv.select(
         F.col("customer_id").alias("_cid"),
         "customer_name",
         F.col("valid_from"),
         F.col("valid_to"),
+        no_spread().alias("_cs"),
     )
     df = df.join(
-        cside, (df["customer_id"] == cside["_cid"]) & cond(df, cside), "left"
-    ).drop("_cid", "valid_from", "valid_to")
+        cside,
+        (df["customer_id"] == cside["_cid"]) & (df[SPREAD] == cside["_cs"]) & cond(df, cside),
+        "left",
+    ).drop("_cid", "_cs", "valid_from", "valid_to", SPREAD)
     return _finish(df).select(*ENRICHED_COLUMNS, "_matched", "_raw")
 
 

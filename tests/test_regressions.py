@@ -127,3 +127,20 @@ def test_schema_is_declared(spark, work):
     assert [c.column_name for c in cols][:8] == [
         "transaction_id", "product_id", "customer_id", "store_id", "date_id", "supplier_id", "quantity", "total_sale"]
     assert {c.column_name: c.data_type for c in cols}["total_sale"] == "decimal(18,2)"
+
+
+def test_sales_without_a_customer_spread_over_partitions(spark):
+    """With broadcast off, a sort-merge join must not gather every NULL-key sale in one task."""
+    from pyspark.sql import functions as F
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = E.enrich_all(feed(spark, [sale(i, cid=None) for i in range(400)]), products(spark), customers(spark))
+        assert out.count() == 400
+        assert out.select(F.spark_partition_id()).distinct().count() > 1
+        assert {r.customer_name for r in out.collect()} == {""}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
