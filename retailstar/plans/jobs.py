@@ -35,6 +35,7 @@ def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def given_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The existing warehouse of ``source_dir``: loaded_facts and the five dimensions."""
     return {name: _t(spark, source_dir, name) for name in STAR_TABLES}
 
 
@@ -63,30 +64,37 @@ def as_of_enricher(spark: SparkSession, source_dir: str):
 
 
 def transaction_count(spark, source_dir):
+    """Rows in the sales feed, counted before a load sizes its run."""
     return X.transaction_count(_t(spark, source_dir, "txn_feed"))
 
 
 def normalize_source(spark, source_dir):
+    """The feed as the loader reads it: a NULL quantity becomes 0, all else unchanged."""
     return X.normalize_source(_t(spark, source_dir, "txn_feed"))
 
 
 def normalize_products(spark, source_dir):
+    """The product master with prices in exact cents, a missing price as 0.00."""
     return X.normalize_products(_t(spark, source_dir, "products"))
 
 
 def incremental_extract(spark, source_dir, mark: int | None = 1000250000, n: int = 50):
+    """The next ``n`` feed rows above ``mark`` in id order, each carrying the new mark."""
     return X.incremental_extract(_t(spark, source_dir, "txn_feed"), mark, n)
 
 
 def ranked_page(spark, source_dir, offset: int = 10, size: int = 10):
+    """Rows offset + 1 .. offset + size of the product master numbered by product id."""
     return X.ranked_page(_t(spark, source_dir, "products"), "product_id", offset, size)
 
 
 def dedup_product_master(spark, source_dir):
+    """One product master row per exact product id, the least row winning."""
     return M.dedup_product_master(_t(spark, source_dir, "products"))
 
 
 def dedup_customer_master(spark, source_dir):
+    """One customer master row per exact customer id, the least name winning."""
     return M.dedup_customer_master(_t(spark, source_dir, "customers"))
 
 
@@ -94,27 +102,33 @@ def dedup_customer_master(spark, source_dir):
 
 
 def enrich_product(spark, source_dir):
+    """Sales with product name, supplier and price; sales of unknown products drop out."""
     return E.enrich_product(_t(spark, source_dir, "txn_feed"), _t(spark, source_dir, "products"))
 
 
 def enrich_customer(spark, source_dir):
+    """Every sale with its customer's name, or '' when the customer is unknown."""
     return E.enrich_customer(_t(spark, source_dir, "txn_feed"), _t(spark, source_dir, "customers"))
 
 
 def enrich_transactions(spark, source_dir):
+    """Sales enriched with both masters and priced; the input of every load."""
     t = partial(_t, spark, source_dir)
     return E.enrich_transactions(t("txn_feed"), t("products"), t("customers"))
 
 
 def total_sale(spark, source_dir):
+    """Each matched sale priced exactly as quantity times the master price."""
     return E.total_sale(_t(spark, source_dir, "txn_feed"), _t(spark, source_dir, "products"))
 
 
 def unmatched_sales(spark, source_dir):
+    """Sales that no product master row matches, which no load can take."""
     return E.unmatched_sales(_t(spark, source_dir, "txn_feed"), _t(spark, source_dir, "products"))
 
 
 def date_attributes(spark, source_dir):
+    """Each distinct sale date with its weekday name, month, quarter and year."""
     from retailstar.functions import date_attributes as attrs
 
     d = _t(spark, source_dir, "txn_feed").select(F.col("t_date").alias("date")).where(F.col("date").isNotNull())
@@ -122,28 +136,34 @@ def date_attributes(spark, source_dir):
 
 
 def check_column_rules(spark, source_dir):
+    """The first broken default rule (NOT NULL) of every enriched sale."""
     return R.check_column_rules(enrich_transactions(spark, source_dir), R.DEFAULT_RULES)
 
 
 def check_column_rules_strict(spark, source_dir):
+    """The first broken narrow rule (NOT NULL, width, range) of every enriched sale."""
     return R.check_column_rules(enrich_transactions(spark, source_dir), R.STRICT_RULES)
 
 
 def reject_reasons_summary(spark, source_dir):
+    """Feed rows a full load loses or rejects, counted per reason."""
     feed = _t(spark, source_dir, "txn_feed")
     return R.reject_reasons_summary(masters_enricher(spark, source_dir)(feed), R.DEFAULT_RULES)
 
 
 def check_primary_key(spark, source_dir):
+    """Fact ids held by more than one fact row; Parquet does not enforce keys."""
     return I.repeated_keys(_t(spark, source_dir, "loaded_facts"), "transaction_id")
 
 
 def check_foreign_keys(spark, source_dir):
+    """Fact values with no row in their dimension, for each of the five foreign keys."""
     star = given_star(spark, source_dir)
     return I.check_foreign_keys(star["loaded_facts"], star)
 
 
 def warehouse_integrity_audit(spark, source_dir):
+    """Every repeated primary key and dangling foreign key of the warehouse."""
     return I.warehouse_integrity_audit(given_star(spark, source_dir))
 
 
@@ -173,19 +193,23 @@ def _named_dim_after_load(spark, source_dir, table, key, name):
 
 
 def load_dim_store(spark, source_dir):
+    """The store dimension after inserting stores first seen on loadable sales."""
     return _named_dim_after_load(spark, source_dir, "dim_store", "store_id", "store_name")
 
 
 def load_dim_product(spark, source_dir):
+    """The product dimension after inserting products first seen on loadable sales."""
     return _named_dim_after_load(spark, source_dir, "dim_product", "product_id", "product_name")
 
 
 def load_dim_date(spark, source_dir):
+    """The date dimension after inserting each new sale date with its calendar attributes."""
     existing = _t(spark, source_dir, "dim_date")
     return existing.unionByName(L.new_dates(_loadable(spark, source_dir), existing))
 
 
 def upsert_dim_customer(spark, source_dir):
+    """The customer dimension after inserting new customers and applying non-empty names."""
     from retailstar.plans.warehouse import SET_ORDER
 
     existing = _t(spark, source_dir, "dim_customer").withColumn("set_order", F.lit(None).cast(SET_ORDER))
@@ -213,26 +237,31 @@ def seeded_warehouse(spark, source_dir, warehouse_dir: str | None = None) -> War
 
 def incremental_load(spark, source_dir, warehouse_dir: str | None = None,
                      load_id: str = BATCH_LOAD_ID) -> tuple[Warehouse, object]:
+    """Load the feed into a new warehouse that holds the existing star schema."""
     wh = seeded_warehouse(spark, source_dir, warehouse_dir)
     report = wh.load(_t(spark, source_dir, "txn_feed"), masters_enricher(spark, source_dir), load_id, 0)
     return wh, report
 
 
 def warehouse_batch_load(spark, source_dir):
+    """The fact table after loading the whole feed into an empty warehouse."""
     return batch_load(spark, source_dir).fact().select(*FACT_COLUMNS)
 
 
 def warehouse_incremental_load(spark, source_dir):
+    """The fact table after loading the feed into the existing warehouse."""
     wh, _ = incremental_load(spark, source_dir)
     return wh.fact().select(*FACT_COLUMNS)
 
 
 def load_fact(spark, source_dir):
+    """The facts an incremental load appends: one per new transaction id."""
     wh, report = incremental_load(spark, source_dir)
     return wh.facts_of(report.load_id)
 
 
 def load_accounting(spark, source_dir):
+    """Every feed row of an incremental load as unmatched, rejected, repeated or loaded."""
     wh, report = incremental_load(spark, source_dir)
     return wh.metrics(report.load_id, report.batch_id).select(
         "rows_read", "unmatched", "rejected", "repeated", "loaded", "max_loaded_id"
@@ -240,16 +269,19 @@ def load_accounting(spark, source_dir):
 
 
 def load_warehouse(spark, source_dir):
+    """Rows an incremental load adds to each dimension and to the fact table."""
     _, report = incremental_load(spark, source_dir)
     rows = sorted(report.rows_added.items())
     return spark.createDataFrame(rows, "table_name string, rows_added long")
 
 
 def feed_top_stores(spark, source_dir):
+    """Load the feed into an empty warehouse and report its top three stores."""
     return RP.top_stores(batch_load(spark, source_dir).star())
 
 
 def refresh_summary_after_load(spark, source_dir):
+    """Load the feed into the existing warehouse, then rebuild the stored summary."""
     wh, _ = incremental_load(spark, source_dir)
     return RP.store_product_analysis(wh.star(), wh.path("store_product_analysis"))
 
@@ -285,6 +317,7 @@ approx_customers_with_sale = _report(RP.approx_customers_with_sale)
 
 
 def store_product_analysis(spark, source_dir, path: str | None = None):
+    """Rebuild the stored store-by-product summary of the existing warehouse and read it back."""
     return RP.store_product_analysis(given_star(spark, source_dir), path or new_work_dir(spark, "store_product_analysis"))
 
 
