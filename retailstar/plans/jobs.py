@@ -362,3 +362,15 @@ def warehouse_batch_load_strict(spark, source_dir):
 def ranked_customer_page(spark, source_dir, offset: int = 10, size: int = 10):
     """Rows offset + 1 .. offset + size of the customer master numbered by customer id."""
     return X.ranked_page(_t(spark, source_dir, "customers"), "customer_id", offset, size)
+
+
+def customer_name_history(spark, source_dir):
+    """Load the feed into the existing warehouse; return every stored customer name
+    with the sale that set it (NULL for names held before the load)."""
+    wh, _ = incremental_load(spark, source_dir)
+    return wh.stored("dim_customer").select(
+        "customer_id",
+        "customer_name",
+        F.col("set_order._k0").alias("set_at"),
+        F.col("set_order._k1").alias("set_by"),
+    )

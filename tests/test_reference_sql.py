@@ -45,6 +45,7 @@ CASES = {
     "load_rejects": (J.load_rejects, PS.LOAD_REJECTS_SQL),
     "warehouse_batch_load_strict": (J.warehouse_batch_load_strict, PS.WAREHOUSE_BATCH_LOAD_STRICT_SQL),
     "ranked_customer_page": (J.ranked_customer_page, PS.RANKED_CUSTOMER_PAGE_SQL),
+    "customer_name_history": (J.customer_name_history, PS.CUSTOMER_NAME_HISTORY_SQL),
     "star_join": (J.star_join, PS.STAR_JOIN_SQL),
     "year_total_sales": (J.year_total_sales, PS.YEAR_TOTAL_SALES_SQL),
     "lowest_stores_in_year": (J.lowest_stores_in_year, PS.LOWEST_STORES_IN_YEAR_SQL),
