@@ -144,3 +144,11 @@ def test_sales_without_a_customer_spread_over_partitions(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_sink_writes_the_least_row_of_each_key(spark):
+    from retailstar.sources.jdbc import least_row_per_key
+
+    rows = [("S1", "North"), ("S1", "Aardvark"), ("S2", None), ("S2", "Zed"), ("S3", "East"), ("S3", "East")]
+    got = least_row_per_key(spark.createDataFrame(rows, "store_id string, store_name string"), "store_id")
+    assert sorted(map(tuple, got.collect()), key=str) == [("S1", "Aardvark"), ("S2", None), ("S3", "East")]
