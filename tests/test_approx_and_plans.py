@@ -70,3 +70,30 @@ def test_weekend_filter_reaches_the_date_scan(spark, data_root):
     text = plan(J.top_weekend_products(spark, src))
     assert "In(day, [Saturday,Sunday])" in text
     assert "TakeOrderedAndProject" in text
+
+
+def test_load_ranks_no_rows_with_a_window(spark, data_root):
+    from retailstar.operators import load as L
+
+    src = os.path.join(data_root, "sf0.001")
+    classified = L.classify(J.masters_enricher(spark, src)(J._t(spark, src, "txn_feed")))
+    for df in (classified, L.first_loadable(classified)):
+        text = plan(df)
+        assert "Window" not in text
+    assert "partial_min" in plan(L.first_loadable(classified))
+
+
+def test_reports_aggregate_before_joining_dimensions(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        J.store_product_sales(spark, src).explain(mode="simple")
+    lines = buf.getvalue().splitlines()
+    joins = [i for i, line in enumerate(lines) if "Join" in line]
+    facts_agg = [i for i, line in enumerate(lines) if "partial_sum(total_sale" in line]
+    scan = [i for i, line in enumerate(lines) if "FileScan" in line and "loaded_facts" in line]
+    # The tree is printed root first: the partial sum over the fact scan sits
+    # below every dimension join, i.e. facts are aggregated before they are joined.
+    assert joins and facts_agg and scan
+    assert min(facts_agg) > max(joins)
+    assert scan[0] > min(facts_agg)
