@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailstar.llm import decontaminate as DC
 from retailstar.llm import exact_dedup as ED
 
 
@@ -14,3 +15,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents of equal text and say which row of each group stays."""
     return ED.exact_groups(_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how much of each document repeats the evaluation benchmark."""
+    return DC.benchmark_overlap(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    )

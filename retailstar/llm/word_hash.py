@@ -48,9 +48,7 @@ def byte_class(separators: bytes) -> np.ndarray:
 #: Words between white space: every byte but space and 0x09-0x0D.
 NOT_SPACE = byte_class(b" \t\n\x0b\x0c\r")
 #: Words of letters and digits: 0-9, A-Z, a-z and every non-ASCII character.
-ALPHANUMERIC = byte_class(
-    bytes(b for b in range(128) if not chr(b).isalnum())
-)
+ALPHANUMERIC = byte_class(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -76,11 +74,19 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def text_bytes(text: str | None) -> np.ndarray:
+    """The UTF-8 bytes of a text; none for a null."""
+    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+
+
+def count_words(text: str | None, words: np.ndarray) -> int:
+    """The number of words of a text."""
+    return len(word_spans(text_bytes(text), words)[0])
+
+
 def word_hashes(text: str | None, words: np.ndarray) -> np.ndarray:
-    """Hashes of the words of a text in order; none for a null."""
-    if not text:
-        return np.zeros(0, np.uint64)
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    """Hashes of the words of a text in order."""
+    data = text_bytes(text)
     return hash_spans(data, *word_spans(data, words))
 
 
