@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.llm import decontaminate as DC
 from retailstar.llm import exact_dedup as ED
+from retailstar.llm import quality as QU
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +23,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return DC.benchmark_overlap(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model fitted on the labelled ones."""
+    return QU.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
