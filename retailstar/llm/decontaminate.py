@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailstar.llm.staging import Staging
 from retailstar.llm.word_hash import ALPHANUMERIC, count_words, run_hashes, word_hashes
@@ -27,7 +28,7 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-_Batches = Iterator[pa.RecordBatch]
+_HITS = T.StructType().add("n_hit", T.LongType()).add("item_ids", T.ArrayType(T.LongType()))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -48,28 +49,20 @@ def fingerprints(text: str | None, short_lengths: Iterable[int] = ()) -> np.ndar
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
-def _fingerprint_batches(short_lengths: list[int]) -> Callable[[_Batches], _Batches]:
-    def batches(parts: _Batches) -> _Batches:
-        for part in parts:
-            rows = [fingerprints(text, short_lengths) for text in part["text"].to_pylist()]
-            offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            values = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
-            arrays = pa.ListArray.from_arrays(offsets, values.view(np.int64))
-            kept = part.drop_columns(["text"])
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, arrays], [*kept.schema.names, "fingerprints"]
-            )
+def _fingerprint(short_lengths: list[int]) -> Callable[[str], Column]:
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def marked(texts: pa.Array) -> pa.Array:
+        rows = [fingerprints(text, short_lengths) for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        values = np.concatenate([np.zeros(0, np.uint64), *rows])
+        return pa.ListArray.from_arrays(offsets, values.view(np.int64))
 
-    return batches
+    return marked
 
 
-def _count_words(parts: _Batches) -> _Batches:
-    for part in parts:
-        counts = [count_words(text, ALPHANUMERIC) for text in part["text"].to_pylist()]
-        kept = part.drop_columns(["text"])
-        yield pa.RecordBatch.from_arrays(
-            [*kept.columns, pa.array(counts, pa.int64())], [*kept.schema.names, "n_words"]
-        )
+@F.arrow_udf(T.LongType())
+def _word_count(texts: pa.Array) -> pa.Array:
+    return pa.array([count_words(text, ALPHANUMERIC) for text in texts.to_pylist()], pa.int64())
 
 
 def window_hits(words: list[bytes], items: list[tuple[int, list[bytes]]]) -> tuple[int, list[int]]:
@@ -88,21 +81,19 @@ def window_hits(words: list[bytes], items: list[tuple[int, list[bytes]]]) -> tup
     return int(hit.sum()), sorted(found)
 
 
-def _hit_batches(parts: _Batches) -> _Batches:
-    for part in parts:
-        hits = [
-            window_hits(words_of(text), [(x["item_id"], words_of(x["text"])) for x in items])
-            for text, items in zip(part["text"].to_pylist(), part["items"].to_pylist(), strict=True)
-        ]
-        yield pa.RecordBatch.from_arrays(
-            [
-                part["doc_id"],
-                part["text_hash"],
-                pa.array([n for n, _ in hits], pa.int64()),
-                pa.array([ids for _, ids in hits], pa.list_(pa.int64())),
-            ],
-            ["doc_id", "text_hash", "n_hit", "item_ids"],
-        )
+@F.arrow_udf(_HITS)
+def _hits(texts: pa.Array, items: pa.Array) -> pa.Array:
+    hits = [
+        window_hits(words_of(text), [(x["item_id"], words_of(x["text"])) for x in found])
+        for text, found in zip(texts.to_pylist(), items.to_pylist(), strict=True)
+    ]
+    return pa.StructArray.from_arrays(
+        [
+            pa.array([n for n, _ in hits], pa.int64()),
+            pa.array([ids for _, ids in hits], pa.list_(pa.int64())),
+        ],
+        ["n_hit", "item_ids"],
+    )
 
 
 def _same_document(left: str, right: str) -> Column:
@@ -121,19 +112,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     staging = Staging(docs.sparkSession, "decontaminate")
     items = benchmark.select("item_id", "text").dropna().distinct()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    n_words = items.mapInArrow(_count_words, "item_id long, n_words long").select("n_words")
-    short = n_words.filter((F.col("n_words") > 0) & (F.col("n_words") < WINDOW_WORDS)).distinct()
-    mark = _fingerprint_batches(sorted(row.n_words for row in short.collect()))
+    lengths = items.select(_word_count("text").alias("n")).distinct()
+    short = lengths.filter(F.col("n").between(1, WINDOW_WORDS - 1)).collect()  # nine rows at most
+    marks = F.explode(_fingerprint(sorted(row.n for row in short))("text")).alias("fingerprint")
     # Written first, so that Spark knows its size when it plans the join.
-    item_marks = staging.write(
-        items.mapInArrow(mark, "item_id long, fingerprints array<long>").select(
-            "item_id", F.explode("fingerprints").alias("fingerprint")
-        ),
-        "item-fingerprints",
-    )
+    item_marks = staging.write(items.select("item_id", marks), "item-fingerprints")
     pairs = (
-        texts.mapInArrow(mark, "doc_id long, text_hash long, fingerprints array<long>")
-        .select("doc_id", "text_hash", F.explode("fingerprints").alias("fingerprint"))
+        texts.select("doc_id", "text_hash", marks)
         .join(item_marks, "fingerprint")
         .select("doc_id", "text_hash", "item_id")
         .distinct()
@@ -153,12 +138,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = (
         suspect_texts.alias("d")
         .join(with_items.alias("s"), _same_document("d", "s"))
-        .select("d.doc_id", "d.text_hash", "d.text", "s.items")
-        .mapInArrow(_hit_batches, "doc_id long, text_hash long, n_hit long, item_ids array<long>")
-        .filter("n_hit > 0")
+        .select("d.doc_id", "d.text_hash", _hits("d.text", "s.items").alias("hits"))
+        .select("doc_id", "text_hash", "hits.*")
         .dropDuplicates(["doc_id", "text_hash"])
     )
-    return staging.write(compared, "contaminated")
+    return staging.write(compared, "compared").filter("n_hit > 0")
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -168,8 +152,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     n_hit, n_items, items_sha256 (of the comma-joined item_ids, sorted as
     strings), contaminated and item_ids. A null text has no words.
     """
-    counts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        _count_words, "doc_id long, text_hash long, n_words long"
+    counts = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), _word_count("text").alias("n_words")
     )
     hits = contaminated_documents(docs, benchmark)
     ids = F.coalesce("item_ids", F.array().cast("array<long>"))

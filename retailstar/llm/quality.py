@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailstar.llm.labelled import held_out, training_sample
 from retailstar.llm.word_hash import ALPHANUMERIC, NOT_SPACE, hash_spans, mix, text_bytes
@@ -109,7 +110,7 @@ def quality_score(spark: SparkSession, weights: np.ndarray) -> Callable[[str], C
     """A column function that scores whole texts; null counts as empty."""
     model = spark.sparkContext.broadcast(weights)
 
-    @F.arrow_udf("double")
+    @F.arrow_udf(T.DoubleType())
     def scored(texts: pa.Array) -> pa.Array:
         known = model.value
         return pa.array([score(x, known, known[BUCKETS]) for x in texts.to_pylist()], pa.float64())
