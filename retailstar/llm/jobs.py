@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.llm import decontaminate as DC
 from retailstar.llm import exact_dedup as ED
+from retailstar.llm import licence_scan as LS
 from retailstar.llm import quality as QU
+from retailstar.llm import secret_scan as SS
+from retailstar.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +31,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality with a model fitted on the labelled ones."""
     return QU.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document, starting from an empty ledger."""
+    ledger = SS.BlobLedger(spark, new_work_dir(spark, "secret-ledger"))
+    return SS.secret_report(_table(spark, folder, "documents"), ledger)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """List the known licences that each document carries."""
+    return LS.licences_of(_table(spark, folder, "documents"), LS.known_licences(spark))
