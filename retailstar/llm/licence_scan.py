@@ -123,7 +123,7 @@ def canonical_digests(text: Column) -> Column:
     """Digests of the canonical text as a whole and of each of its lines."""
     lines = F.split(canonical_lines(text), "\n")
     whole = F.regexp_replace(F.array_join(lines, " "), " +", " ")
-    texts = F.array_distinct(F.transform(F.concat(F.array(whole), lines), F.trim))
+    texts = F.array_distinct(F.transform(F.concat(F.array(whole), lines), lambda x: F.trim(x)))
     return F.transform(F.filter(texts, lambda x: x != ""), lambda x: F.sha2(x, 256))
 
 
