@@ -9,6 +9,7 @@ from retailstar.llm import exact_dedup as ED
 from retailstar.llm import licence_scan as LS
 from retailstar.llm import quality as QU
 from retailstar.llm import secret_scan as SS
+from retailstar.llm import subwords as SW
 from retailstar.session import new_work_dir
 
 
@@ -42,3 +43,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """List the known licences that each document carries."""
     return LS.licences_of(_table(spark, folder, "documents"), LS.known_licences(spark))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into subword pieces and check that they decode to it."""
+    return SW.encode_documents(_table(spark, folder, "documents"), SW.load_vocabulary())
