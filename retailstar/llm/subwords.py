@@ -33,6 +33,7 @@ VARIANTS = 2
 #: Segmentations that a worker remembers per variant, in each of two generations.
 REMEMBERED = 150_000
 
+_PIECES = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("restored", T.BooleanType())
 _SPACE = "▁"  # stands for a space inside pieces
 #: Parts that no piece crosses: a word with the spaces before it, or a line end.
 _PART = re.compile(" *[^ \n]+|\n| +")
@@ -147,20 +148,32 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.contents.__getitem__, ids))[1:].decode("utf-8")
 
 
+def _arrow_rows(rows: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
+
+
 def piece_ids(
     spark: SparkSession, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = SEED
 ) -> Callable[[str], Column]:
-    """A column function from texts to arrays of piece ids."""
+    """A column function from texts to ``ids``, their pieces, and ``restored``.
+
+    The latter says whether decoding the pieces gave the text back.
+    """
     shared = spark.sparkContext.broadcast(vocabulary)
     encoders: list[Encoder] = []  # one per worker, made there
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(_PIECES)
     def encoded(texts: pa.Array) -> pa.Array:
         if not encoders:
             encoders.append(Encoder(shared.value, dropout, seed))
-        rows = [encoders[0].encode(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
+        known = texts.to_pylist()
+        rows = [encoders[0].encode(text) for text in known]
+        restored = [
+            decode(np.frombuffer(row, np.int32).tolist(), shared.value) == (text or "")
+            for row, text in zip(rows, known, strict=True)
+        ]
+        return pa.StructArray.from_arrays([_arrow_rows(rows), pa.array(restored)], ["ids", "restored"])
 
     return encoded
 
@@ -182,11 +195,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Returns doc_id, piece_ids, n_pieces and restored: whether decoding gives
     the text back. A null text counts as empty and has no pieces.
     """
-    spark = docs.sparkSession
-    encoded, decoded = piece_ids(spark, vocabulary), piece_text(spark, vocabulary)
-    return docs.select("doc_id", "text", encoded("text").alias("piece_ids")).select(
+    pieces = piece_ids(docs.sparkSession, vocabulary)("text")
+    return docs.select("doc_id", pieces.alias("pieces")).select(
         "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (decoded("piece_ids") == F.coalesce("text", F.lit(""))).alias("restored"),
+        F.col("pieces.ids").alias("piece_ids"),
+        F.size("pieces.ids").cast("long").alias("n_pieces"),
+        F.col("pieces.restored").alias("restored"),
     )
