@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from retailstar.llm import decontaminate as DC
 from retailstar.llm import exact_dedup as ED
 from retailstar.llm import licence_scan as LS
+from retailstar.llm import page_text as PT
 from retailstar.llm import quality as QU
 from retailstar.llm import secret_scan as SS
 from retailstar.llm import subwords as SW
+from retailstar.llm import toxicity as TX
 from retailstar.session import new_work_dir
 
 
@@ -48,3 +50,13 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document into subword pieces and check that they decode to it."""
     return SW.encode_documents(_table(spark, folder, "documents"), SW.load_vocabulary())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return PT.main_text(_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a model fitted on the labelled ones."""
+    return TX.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
