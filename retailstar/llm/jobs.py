@@ -8,6 +8,7 @@ from retailstar.llm import decontaminate as DC
 from retailstar.llm import exact_dedup as ED
 from retailstar.llm import licence_scan as LS
 from retailstar.llm import page_text as PT
+from retailstar.llm import passage_dedup as PD
 from retailstar.llm import quality as QU
 from retailstar.llm import secret_scan as SS
 from retailstar.llm import subwords as SW
@@ -60,3 +61,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity with a model fitted on the labelled ones."""
     return TX.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages that an earlier document already has."""
+    return PD.remove_repeated_passages(_table(spark, folder, "documents"))

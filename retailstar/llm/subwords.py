@@ -31,9 +31,12 @@ SEED = 17
 #: How many segmentations one word can get. The words of a text take turns.
 VARIANTS = 2
 #: Segmentations that a worker remembers per variant, in each of two generations.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
+#: Up to this many characters, scanning a list is faster than keeping a heap.
+SHORT_PART = 48
 
 _PIECES = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("restored", T.BooleanType())
+_NEVER = float("inf")
 _SPACE = "▁"  # stands for a space inside pieces
 #: Parts that no piece crosses: a word with the spaces before it, or a line end.
 _PART = re.compile(" *[^ \n]+|\n| +")
@@ -69,9 +72,27 @@ def load_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(ids, scores, byte_ids, contents)
 
 
-def merge(part: str, vocabulary: Vocabulary, dropout: float, key: int) -> list[int]:
-    """Piece ids of one part of a text; characters without a piece become bytes."""
-    scores, limit = vocabulary.scores, int(dropout * 2**32)
+def _merge_short(part: str, scores: dict[str, float], limit: int, key: int) -> list[str]:
+    """Merge a short part: its agenda is a plain list, one place per pair of neighbours."""
+    symbols, score = list(part), scores.get
+    agenda = [score(pair, _NEVER) for pair in map(str.__add__, symbols, symbols[1:])]
+    while agenda and (best := min(agenda)) < _NEVER:
+        i = agenda.index(best)
+        merged = symbols[i] + symbols[i + 1]
+        if limit and xxhash.xxh32_intdigest(merged, key + i) < limit:
+            agenda[i] = _NEVER
+            continue
+        symbols[i] = merged
+        del symbols[i + 1], agenda[i]
+        if i < len(agenda):
+            agenda[i] = score(merged + symbols[i + 1], _NEVER)
+        if i:
+            agenda[i - 1] = score(symbols[i - 1] + merged, _NEVER)
+    return symbols
+
+
+def _merge_long(part: str, scores: dict[str, float], limit: int, key: int) -> list[str]:
+    """Merge a part of any length, with a heap as its agenda."""
     symbols = list(part)
     end = len(symbols)
     after, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -83,7 +104,7 @@ def merge(part: str, vocabulary: Vocabulary, dropout: float, key: int) -> list[i
         j = after[i]
         if not symbols[i] or j == end or symbols[i] + symbols[j] != merged:
             continue  # one side has been merged with another neighbour
-        if limit and xxhash.xxh32_intdigest(f"{i} {merged}", key) < limit:
+        if limit and xxhash.xxh32_intdigest(merged, key + i & 0xFFFFFFFF) < limit:
             continue
         symbols[i], symbols[j] = merged, ""
         after[i] = j = after[j]
@@ -93,10 +114,16 @@ def merge(part: str, vocabulary: Vocabulary, dropout: float, key: int) -> list[i
                 heappush(agenda, (scores[pair], i, pair))
         if (h := before[i]) >= 0 and (pair := symbols[h] + merged) in scores:
             heappush(agenda, (scores[pair], h, pair))
-    found: list[int] = []
-    for symbol in filter(None, symbols):
-        if (known := vocabulary.ids.get(symbol)) is not None:
-            found.append(known)
+    return list(filter(None, symbols))
+
+
+def merge(part: str, vocabulary: Vocabulary, dropout: float, key: int) -> list[int]:
+    """Piece ids of one part of a text; characters without a piece become bytes."""
+    merged = _merge_short if len(part) <= SHORT_PART else _merge_long
+    ids, found = vocabulary.ids, []
+    for symbol in merged(part, vocabulary.scores, int(dropout * 2**32), key):
+        if symbol in ids:
+            found.append(ids[symbol])
         else:
             found += [vocabulary.byte_ids[byte] for byte in symbol.encode()]
     return found
@@ -116,7 +143,7 @@ class _Segmentations(dict):
 
     def __missing__(self, part: str) -> bytes:
         made = self.older.get(part) or self.make(part)
-        if len(part) <= 64:  # longer ones hardly come again
+        if len(part) <= SHORT_PART:  # longer ones hardly come again
             if len(self) >= REMEMBERED:
                 self.older = dict(self)
                 self.clear()
@@ -128,7 +155,7 @@ class Encoder:
     """Encodes texts with one vocabulary, dropout rate and seed."""
 
     def __init__(self, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = SEED):
-        keys = [xxhash.xxh32_intdigest(f"{seed} {k}") for k in range(VARIANTS if dropout else 1)]
+        keys = [xxhash.xxh32_intdigest(f"{seed} {k}") >> 1 for k in range(VARIANTS if dropout else 1)]
         self.variants = [_Segmentations(vocabulary, dropout, key) for key in keys]
 
     def encode(self, text: str | None) -> bytes:
