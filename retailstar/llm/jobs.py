@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retailstar.llm import decontaminate as DC
 from retailstar.llm import exact_dedup as ED
 from retailstar.llm import licence_scan as LS
+from retailstar.llm import near_dedup as ND
 from retailstar.llm import page_text as PT
 from retailstar.llm import passage_dedup as PD
 from retailstar.llm import quality as QU
@@ -66,3 +67,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages that an earlier document already has."""
     return PD.remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share most of their wording and keep one of each group."""
+    return ND.near_duplicates(_table(spark, folder, "documents"))
