@@ -79,8 +79,10 @@ def _text_without(pages: pa.Array, deleted: pa.Array) -> pa.Array:
 
 def _numbered(staging: Staging, outlines: DataFrame) -> DataFrame:
     """Outlines sorted by host and path and numbered without gaps, in many partitions."""
+    # Written before sorting, which reads its input twice.
     rows = staging.write(
-        outlines.repartitionByRange("host", "path", "page_id", "html_hash")
+        staging.write(outlines, "unsorted")
+        .repartitionByRange("host", "path", "page_id", "html_hash")
         .sortWithinPartitions("host", "path", "page_id", "html_hash")
         .withColumn("row", F.monotonically_increasing_id()),
         "outlines",
