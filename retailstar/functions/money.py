@@ -14,8 +14,12 @@ from retailstar.schema import MONEY, PRICE
 
 
 def price_in_cents(price: Column) -> Column:
-    """Master price as DECIMAL(12,2); a missing price reads as 0.00."""
-    return F.coalesce(price.cast(PRICE), F.lit(0).cast(PRICE))
+    """Master price as DECIMAL(12,2); a missing price reads as 0.00.
+
+    A price too large for the type becomes NULL, and so does the total of its
+    sales, which the column rules then reject.
+    """
+    return F.coalesce(price, F.lit(0.0)).try_cast(PRICE)
 
 
 def sale_total(quantity: Column, price: Column) -> Column:

@@ -1,8 +1,8 @@
 """Audits of keys that Parquet tables do not enforce.
 
-A repeated primary key or a dangling foreign key is found with one aggregation
-or one anti-join per constraint; results are small (one row per offending
-value), and nothing is collected to the driver.
+The key values of a table are counted in one scan, and the distinct values are
+compared with the dimensions. Results are small (one row per offending value),
+and nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -41,32 +41,56 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
     )
 
 
-def dangling_keys(fact: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """(value, rows) for each fact value with no row in the dimension; exact match."""
-    keys = dim.select(F.col(dim_key).alias(column)).where(F.col(column).isNotNull()).distinct()
+def _key_counts(table: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """name, value, rows for every value of several key columns, in one scan of the table."""
+    pairs = [F.struct(F.lit(name).alias("name"), F.col(c).cast("string").alias("value")) for name, c in keys.items()]
     return (
-        fact.select(column)
-        .join(keys, column, "left_anti")
-        .groupBy(column)
+        table.select(F.explode(F.array(*pairs)).alias("key"))
+        .groupBy("key.name", "key.value")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.col(column).cast("string").alias("value"), "rows")
     )
 
 
+def _dangling(counts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The counted foreign key values with no row in their dimension; exact match.
+
+    Values are counted first, so the join sees each distinct value once.
+    """
+    members = [
+        dims[dim].select(F.lit(name).alias("name"), F.col(key).cast("string").alias("value"))
+        for name, _, dim, key in FOREIGN_KEYS
+    ]
+    return counts.join(reduce(DataFrame.union, members), ["name", "value"], "left_anti")
+
+
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """constraint, value, rows for every dangling value of the five foreign keys."""
-    parts = [
-        dangling_keys(fact, column, dims[dim], key).select(
-            F.lit(name).alias("constraint"), "value", "rows"
-        )
-        for name, column, dim, key in FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    counts = _key_counts(fact, {name: column for name, column, _, _ in FOREIGN_KEYS})
+    return _dangling(counts, dims).select(F.col("name").alias("constraint"), "value", "rows")
 
 
 def warehouse_integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """check, table_name, column_name, value, rows for every broken key; empty when sound."""
-    pk = [
+    """check, table_name, column_name, value, rows for every broken key; empty when sound.
+
+    The fact table is scanned once: its id and its foreign keys are counted
+    together, ids under the name ``id``. What is left to report of an id is
+    that it repeats, and of a foreign key that no dimension row has it.
+    """
+    facts = _key_counts(
+        tables["loaded_facts"],
+        {"id": "transaction_id"} | {name: column for name, column, _, _ in FOREIGN_KEYS},
+    )
+    columns = F.create_map(*(F.lit(x) for name, column, _, _ in FOREIGN_KEYS for x in (name, column)))
+    is_id = F.col("name") == "id"
+    broken = _dangling(facts, tables).where(~is_id | (F.col("rows") > 1))
+    found = broken.select(
+        F.when(is_id, "primary_key").otherwise("foreign_key").alias("check"),
+        F.lit("loaded_facts").alias("table_name"),
+        F.when(is_id, "transaction_id").otherwise(columns[F.col("name")]).alias("column_name"),
+        "value",
+        "rows",
+    )
+    dims = [
         repeated_keys(tables[t], k).select(
             F.lit("primary_key").alias("check"),
             F.lit(t).alias("table_name"),
@@ -75,15 +99,6 @@ def warehouse_integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
             "rows",
         )
         for t, k in PRIMARY_KEYS
+        if t != "loaded_facts"
     ]
-    fk = [
-        dangling_keys(tables["loaded_facts"], column, tables[dim], key).select(
-            F.lit("foreign_key").alias("check"),
-            F.lit("loaded_facts").alias("table_name"),
-            F.lit(column).alias("column_name"),
-            "value",
-            "rows",
-        )
-        for _, column, dim, key in FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, pk + fk)
+    return reduce(DataFrame.unionByName, dims, found)

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions import arrival_key, date_attributes
@@ -90,9 +90,10 @@ def customer_changes(rows: DataFrame, existing_log: DataFrame) -> DataFrame:
     An absent customer is inserted even with the name ''; a non-empty name then
     overwrites, and the latest non-empty name in arrival order wins; '' never
     overwrites. Every stored name keeps ``set_order``, the arrival key of the
-    sale that set it (NULL for names loaded before any sale), and a change is
+    latest sale that had it (NULL for names loaded before any sale), and a row is
     written only if it is newer than the stored one: replaying an older batch
-    after a newer one changes nothing.
+    after a newer one changes nothing. A newer sale that confirms the stored
+    name is written too, or a sale between the two, loaded late, would win.
     """
     nonempty = F.col("customer_name") != F.lit("")
     incoming = rows.groupBy("customer_id").agg(
@@ -108,10 +109,9 @@ def customer_changes(rows: DataFrame, existing_log: DataFrame) -> DataFrame:
     latest, latest_order = F.col("_m.v"), F.col("_m.o")
     is_new = F.col("_known").isNull()
     newer = latest.isNotNull() & (F.col("_old_order").isNull() | (latest_order > F.col("_old_order")))
-    changed = newer & (latest != F.col("_old"))
     return (
         incoming.join(stored, "customer_id", "left")
-        .where(is_new | changed)
+        .where(is_new | newer)
         .select(
             "customer_id",
             F.coalesce(latest, F.lit("")).alias("customer_name"),
@@ -130,6 +130,14 @@ def current_customers(log: DataFrame) -> DataFrame:
     )
 
 
+def name_changes(log: DataFrame) -> DataFrame:
+    """The rows of the customer log that gave a customer another name than before."""
+    history = Window.partitionBy("customer_id").orderBy("set_order")
+    before = F.lag(F.struct("customer_name")).over(history)
+    changed = before.isNull() | ~before["customer_name"].eqNullSafe(F.col("customer_name"))
+    return log.withColumn("_changed", changed).where("_changed").drop("_changed")
+
+
 _FACT_VALUES = ["product_id", "customer_id", "store_id", "t_date", "supplier_id", "quantity", "total_sale"]
 
 
@@ -148,11 +156,6 @@ def first_loadable(classified: DataFrame) -> DataFrame:
     )
 
 
-def new_facts(classified: DataFrame, fact_ids: DataFrame) -> DataFrame:
-    """Facts to append: the first loadable row of each id that ``fact_ids`` lacks."""
-    return first_loadable(classified).join(fact_ids.select("transaction_id"), "transaction_id", "left_anti")
-
-
 def row_counts(classified: DataFrame) -> DataFrame:
     """One row: rows_read, unmatched, rejected, loadable and the id range read."""
     st = F.col("status")

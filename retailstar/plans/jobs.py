@@ -9,6 +9,7 @@ they are given one.
 
 from __future__ import annotations
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,12 @@ from retailstar.operators import rules as R
 from retailstar.plans import reports as RP
 from retailstar.plans.warehouse import Warehouse
 from retailstar.schema import FACT_COLUMNS
-from retailstar.session import new_work_dir
+from retailstar.session import new_work_dir, shared_dir
 from retailstar.sources import extract as X
 from retailstar.sources.tables import read_table
 
 STAR_TABLES = ("loaded_facts", "dim_product", "dim_customer", "dim_store", "dim_supplier", "dim_date")
-BATCH_LOAD_ID = "batch"
+FEED_LOAD_ID = "feed"
 
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -220,24 +221,28 @@ def upsert_dim_customer(spark, source_dir):
 # -- whole loads -----------------------------------------------------------------
 
 
-def batch_load(spark, source_dir, warehouse_dir: str | None = None, load_id: str = BATCH_LOAD_ID,
+def batch_load(spark, source_dir, load_id: str, warehouse_dir: str | None = None,
                rules=R.DEFAULT_RULES) -> Warehouse:
-    """Load the whole feed into the warehouse at ``warehouse_dir`` (created if needed)."""
+    """Load the whole feed into the warehouse at ``warehouse_dir`` (created if needed).
+
+    ``load_id`` names this feed: loading it again changes nothing, and every
+    other feed needs a name of its own to keep its rejects and metrics.
+    """
     wh = Warehouse.create(spark, warehouse_dir or new_work_dir(spark, "warehouse"))
     wh.load(_t(spark, source_dir, "txn_feed"), masters_enricher(spark, source_dir), load_id, 0, rules)
     return wh
 
 
 def seeded_warehouse(spark, source_dir, warehouse_dir: str | None = None) -> Warehouse:
-    """A new warehouse holding the existing star schema of ``source_dir``."""
-    wh = Warehouse.create(spark, warehouse_dir or new_work_dir(spark, "warehouse"))
-    wh.adopt(given_star(spark, source_dir))
-    return wh
+    """A warehouse on top of the existing star schema of ``source_dir``, which is only read."""
+    return Warehouse.create(
+        spark, warehouse_dir or new_work_dir(spark, "warehouse"), given_star(spark, source_dir)
+    )
 
 
-def incremental_load(spark, source_dir, warehouse_dir: str | None = None,
-                     load_id: str = BATCH_LOAD_ID) -> tuple[Warehouse, object]:
-    """Load the feed into a new warehouse that holds the existing star schema."""
+def incremental_load(spark, source_dir, load_id: str,
+                     warehouse_dir: str | None = None) -> tuple[Warehouse, object]:
+    """Load the feed on top of the existing star schema; see :func:`batch_load` for ``load_id``."""
     wh = seeded_warehouse(spark, source_dir, warehouse_dir)
     report = wh.load(_t(spark, source_dir, "txn_feed"), masters_enricher(spark, source_dir), load_id, 0)
     return wh, report
@@ -245,24 +250,24 @@ def incremental_load(spark, source_dir, warehouse_dir: str | None = None,
 
 def warehouse_batch_load(spark, source_dir):
     """The fact table after loading the whole feed into an empty warehouse."""
-    return batch_load(spark, source_dir).fact().select(*FACT_COLUMNS)
+    return batch_load(spark, source_dir, FEED_LOAD_ID).fact().select(*FACT_COLUMNS)
 
 
 def warehouse_incremental_load(spark, source_dir):
     """The fact table after loading the feed into the existing warehouse."""
-    wh, _ = incremental_load(spark, source_dir)
+    wh, _ = incremental_load(spark, source_dir, FEED_LOAD_ID)
     return wh.fact().select(*FACT_COLUMNS)
 
 
 def load_fact(spark, source_dir):
     """The facts an incremental load appends: one per new transaction id."""
-    wh, report = incremental_load(spark, source_dir)
+    wh, report = incremental_load(spark, source_dir, FEED_LOAD_ID)
     return wh.facts_of(report.load_id)
 
 
 def load_accounting(spark, source_dir):
     """Every feed row of an incremental load as unmatched, rejected, repeated or loaded."""
-    wh, report = incremental_load(spark, source_dir)
+    wh, report = incremental_load(spark, source_dir, FEED_LOAD_ID)
     return wh.metrics(report.load_id, report.batch_id).select(
         "rows_read", "unmatched", "rejected", "repeated", "loaded", "max_loaded_id"
     )
@@ -270,19 +275,19 @@ def load_accounting(spark, source_dir):
 
 def load_warehouse(spark, source_dir):
     """Rows an incremental load adds to each dimension and to the fact table."""
-    _, report = incremental_load(spark, source_dir)
+    _, report = incremental_load(spark, source_dir, FEED_LOAD_ID)
     rows = sorted(report.rows_added.items())
     return spark.createDataFrame(rows, "table_name string, rows_added long")
 
 
 def feed_top_stores(spark, source_dir):
     """Load the feed into an empty warehouse and report its top three stores."""
-    return RP.top_stores(batch_load(spark, source_dir).star())
+    return RP.top_stores(batch_load(spark, source_dir, FEED_LOAD_ID).star())
 
 
 def refresh_summary_after_load(spark, source_dir):
     """Load the feed into the existing warehouse, then rebuild the stored summary."""
-    wh, _ = incremental_load(spark, source_dir)
+    wh, _ = incremental_load(spark, source_dir, FEED_LOAD_ID)
     return RP.store_product_analysis(wh.star(), wh.path("store_product_analysis"))
 
 
@@ -316,9 +321,23 @@ product_half_year_sales = _report(RP.product_half_year_sales)
 approx_customers_with_sale = _report(RP.approx_customers_with_sale)
 
 
+def summary_path(spark, source_dir) -> str:
+    """Where the stored summary of a source lives: one place per source in the shared folder."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/retailstar/store_product_analysis/{source}"
+
+
 def store_product_analysis(spark, source_dir, path: str | None = None):
-    """Rebuild the stored store-by-product summary of the existing warehouse and read it back."""
-    return RP.store_product_analysis(given_star(spark, source_dir), path or new_work_dir(spark, "store_product_analysis"))
+    """Rebuild the stored store-by-product summary of the existing warehouse and read it back.
+
+    Every run replaces the table, which SQL in this session can read as
+    ``store_product_analysis``.
+    """
+    path = path or summary_path(spark, source_dir)
+    RP.store_product_analysis(given_star(spark, source_dir), path)
+    spark.sql("DROP TABLE IF EXISTS store_product_analysis")  # an external table: its files stay
+    spark.catalog.createTable("store_product_analysis", path, "parquet", RP.SUMMARY_SCHEMA)
+    return spark.table("store_product_analysis")
 
 
 def olap_reports(spark, source_dir):
@@ -334,7 +353,7 @@ def olap_reports(spark, source_dir):
     return out
 
 
-def landing_extract(spark, source_dir, rows_per_poll: int = 5000, landing_dir: str | None = None):
+def landing_extract(spark, source_dir, rows_per_poll: int = 1_000_000, landing_dir: str | None = None):
     """Poll the feed table above the saved mark and land each poll as one file.
 
     The feed table stands in for the source database here; with a database,
@@ -351,12 +370,12 @@ def load_rejects(spark, source_dir):
     """Load the feed into an empty warehouse and return the rows it rejected, with the broken rule."""
     from retailstar.schema import ENRICHED_COLUMNS
 
-    return batch_load(spark, source_dir).rejects().select(*ENRICHED_COLUMNS, "rule_column", "rule")
+    return batch_load(spark, source_dir, FEED_LOAD_ID).rejects().select(*ENRICHED_COLUMNS, "rule_column", "rule")
 
 
 def warehouse_batch_load_strict(spark, source_dir):
     """Load the whole feed into an empty warehouse under the narrow column limits; returns the facts."""
-    return batch_load(spark, source_dir, rules=R.STRICT_RULES).fact().select(*FACT_COLUMNS)
+    return batch_load(spark, source_dir, FEED_LOAD_ID, rules=R.STRICT_RULES).fact().select(*FACT_COLUMNS)
 
 
 def ranked_customer_page(spark, source_dir, offset: int = 10, size: int = 10):
@@ -365,10 +384,10 @@ def ranked_customer_page(spark, source_dir, offset: int = 10, size: int = 10):
 
 
 def customer_name_history(spark, source_dir):
-    """Load the feed into the existing warehouse; return every stored customer name
+    """Load the feed into the existing warehouse; return every name a customer has had
     with the sale that set it (NULL for names held before the load)."""
-    wh, _ = incremental_load(spark, source_dir)
-    return wh.stored("dim_customer").select(
+    wh, _ = incremental_load(spark, source_dir, FEED_LOAD_ID)
+    return L.name_changes(wh.stored("dim_customer")).select(
         "customer_id",
         "customer_name",
         F.col("set_order._k0").alias("set_at"),

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailstar.functions import least
 from retailstar.schema import FACT_COLUMNS, TOTAL
@@ -288,6 +289,11 @@ def store_product_summary(star: Star) -> DataFrame:
     )
 
 
+SUMMARY_SCHEMA = (
+    T.StructType().add("store_id", "string").add("prod_id", "string").add("store_total", T.DecimalType(28, 2))
+)
+
+
 def store_product_analysis(star: Star, path: str) -> DataFrame:
     """Replace the stored summary at ``path`` in full and read it back.
 
@@ -299,7 +305,7 @@ def store_product_analysis(star: Star, path: str) -> DataFrame:
         "store_id", "prod_id"
     )
     summary.write.mode("overwrite").parquet(path)
-    return spark.read.schema("store_id string, prod_id string, store_total decimal(28,2)").parquet(path)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
 
 
 def approx_customers_with_sale(star: Star, rsd: float = 0.01) -> DataFrame:

@@ -11,15 +11,18 @@ Layout (all under ``root``):
   never rewrites what readers are reading, and a replayed older batch cannot
   bring an old name back.
 * ``transaction_fact``: append-only, partitioned by ``sale_year`` so that a
-  report on one year reads one folder; each row also records the load and
-  batch that wrote it, which makes a replayed batch recognise its own rows.
-  Files are sorted by ``transaction_id`` so the id-range filter of the
-  duplicate check skips row groups.
+  report on one year reads one folder, and then by blocks of ids, so that the
+  duplicate check of a load reads only the blocks of its own ids. Each row
+  also records the load and batch that wrote it, which makes a replayed batch
+  recognise its own rows.
 * ``rejects`` and ``load_metrics``: one folder per (load, batch), replaced as a
   whole, so a replayed batch rewrites the same rows instead of adding more.
 * ``store_product_analysis``: the stored summary, replaced in full.
 
-Writes go dimensions first, then the fact, then the metrics row. Each write
+A warehouse can start from existing tables, its *base*. They are read where
+they are and never written: each table reads as its base plus its own rows.
+
+Writes go rejects and dimensions first, then the fact, then the metrics row. Each write
 is an anti-join against its target or the replacement of the batch's own
 folder, so any prefix of a load can be run again and the end state is the
 same as one uninterrupted run. One writer per warehouse is assumed.
@@ -32,7 +35,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.util import inheritable_thread_target
@@ -55,7 +58,11 @@ from retailstar.session import spread
 from retailstar.sources.storage import exists, remove_own_folder
 
 LINEAGE = [T.StructField("load_id", T.StringType()), T.StructField("batch_id", T.LongType())]
-STORED_FACT = T.StructType(FACT.fields + LINEAGE + [T.StructField("sale_year", T.IntegerType())])
+STORED_FACT = T.StructType(
+    FACT.fields + LINEAGE + [T.StructField("sale_year", T.IntegerType()), T.StructField("id_block", T.LongType())]
+)
+# Transaction ids per block: wide, so that the files of a block stay large.
+IDS_PER_BLOCK = 50_000_000
 # The order key of the sale that set a customer name (see functions.ordering).
 SET_ORDER = T.StructType(
     [T.StructField("_k0", T.TimestampType()), T.StructField("_k1", T.LongType())]
@@ -105,7 +112,7 @@ STORED: dict[str, T.StructType] = {
     "rejects": T.StructType(REJECT.fields + PER_BATCH),
     "load_metrics": T.StructType(METRICS.fields + PER_BATCH),
 }
-PARTITIONED = {"transaction_fact": ["sale_year"], "rejects": ["load_id", "batch_id"],
+PARTITIONED = {"transaction_fact": ["sale_year", "id_block"], "rejects": ["load_id", "batch_id"],
                "load_metrics": ["load_id", "batch_id"]}
 
 # Classified rows of a load in progress, one folder per (load, batch).
@@ -121,6 +128,11 @@ NAMED_DIMS = (
 Enricher = Callable[[DataFrame], DataFrame]
 
 
+def id_block(transaction_id: Column) -> Column:
+    """The block of ids that a transaction belongs to."""
+    return F.floor(transaction_id / IDS_PER_BLOCK).cast("long")
+
+
 def clustered_by_id(facts: DataFrame) -> DataFrame:
     """Range-partition facts by (sale_year, transaction_id) and sort each task by id.
 
@@ -144,9 +156,10 @@ class LoadReport:
 class Warehouse:
     """The star schema under ``root``; see the module docstring for the layout."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base or {}
 
     # -- storage -----------------------------------------------------------
 
@@ -154,13 +167,15 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str) -> Warehouse:
+    def create(cls, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None) -> Warehouse:
         """Open the warehouse at ``root``; a table comes into being with its first rows.
 
         Existing tables are kept. A table that has no rows yet reads as empty
-        with its fixed schema, so nothing has to be written up front.
+        with its fixed schema, so nothing has to be written up front. ``base``
+        names an existing star schema to build on (``loaded_facts`` and the
+        five dimensions); it must be given again whenever the warehouse is opened.
         """
-        return cls(spark, root)
+        return cls(spark, root, base)
 
     def describe(self) -> DataFrame:
         """table_name, column_name, data_type of every stored table, in column order."""
@@ -171,12 +186,37 @@ class Warehouse:
         ]
         return self.spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
 
-    def stored(self, table: str) -> DataFrame:
-        """A table exactly as stored, with the fixed schema; empty if nothing was written yet."""
+    def written(self, table: str) -> DataFrame:
+        """The table's own rows, with the fixed schema; empty if nothing was written yet."""
         if not exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], STORED[table])
         return self.spark.read.schema(STORED[table]).parquet(self.path(table))
 
+    def _base_rows(self, table: str) -> DataFrame | None:
+        name = "loaded_facts" if table == "transaction_fact" else table
+        if name not in self.base:
+            return None
+        derived = {
+            "sale_year": lambda: F.year("date_id"),
+            "id_block": lambda: id_block(F.col("transaction_id")),
+        }
+        rows, missing = self.base[name], lambda: F.lit(None)
+        columns = [
+            (F.col(f.name) if f.name in rows.columns else derived.get(f.name, missing)()).cast(f.dataType).alias(f.name)
+            for f in STORED[table].fields
+        ]
+        return rows.select(columns)
+
+    def stored(self, table: str) -> DataFrame:
+        """A table with all stored columns: the rows of the base, then its own."""
+        base = self._base_rows(table)
+        return self.written(table) if base is None else base.unionByName(self.written(table))
+
+    def register_views(self) -> None:
+        """Make the fact table and the dimensions readable in SQL, by name, in this session."""
+        for name, table in self.star().items():
+            table.createOrReplaceTempView("transaction_fact" if name == "loaded_facts" else name)
+
     def dim(self, table: str) -> DataFrame:
         """A dimension as readers see it: one row per key."""
         if table == "dim_customer":
@@ -212,28 +252,6 @@ class Warehouse:
 
     # -- loads -----------------------------------------------------------------
 
-    def adopt(self, tables: dict[str, DataFrame]) -> None:
-        """Bring an existing star schema under this warehouse (e.g. an export).
-
-        Rows are copied as they are, repeated keys and dangling references
-        included; the copied facts carry no load id.
-        """
-        for name, _, _ in NAMED_DIMS:
-            tables[name].write.mode("append").parquet(self.path(name))
-        tables["dim_date"].write.mode("append").parquet(self.path("dim_date"))
-        tables["dim_customer"].select(
-            "customer_id", "customer_name", F.lit(None).cast(SET_ORDER).alias("set_order")
-        ).write.mode("append").parquet(self.path("dim_customer"))
-        facts = tables["loaded_facts"].select(
-            *FACT_COLUMNS,
-            F.lit(None).cast("string").alias("load_id"),
-            F.lit(None).cast("long").alias("batch_id"),
-            F.year("date_id").cast("int").alias("sale_year"),
-        )
-        clustered_by_id(facts).write.mode("append").partitionBy("sale_year").parquet(
-            self.path("transaction_fact")
-        )
-
     def load(
         self,
         feed: DataFrame,
@@ -317,19 +335,22 @@ class LoadBatch:
             self._counts = L.row_counts(self.classified).first().asDict()
         return self._counts
 
-    def _stored_ids(self, own: bool) -> DataFrame:
-        """Fact ids in the batch's id range written by this batch (own) or before it.
+    def stored_ids(self) -> DataFrame:
+        """Stored fact ids that the batch may repeat: transaction_id and _own.
 
-        Ids mostly rise with arrival and fact files are clustered by id, so the
-        range filter skips most files and row groups of an old fact table.
+        ``_own`` says that only this batch has written the id, in an earlier
+        attempt. Only the id blocks of the batch are read, none for a batch
+        without loadable rows, so one old redelivered id costs one more block.
         """
-        c = self.counts()
-        facts = self.wh.stored("transaction_fact")
-        if c["min_transaction_id"] is not None:
-            facts = facts.where(F.col("transaction_id").between(c["min_transaction_id"], c["max_transaction_id"]))
+        blocks = L.loadable(self.classified).select(id_block(F.col("transaction_id")).alias("id_block"))
+        read = [row.id_block for row in blocks.distinct().collect()]  # few: blocks are wide
         mine = (F.col("load_id") == F.lit(self.load_id)) & (F.col("batch_id") == F.lit(self.batch_id))
-        mine = F.coalesce(mine, F.lit(False))
-        return facts.where(mine if own else ~mine).select("transaction_id")
+        return (
+            self.wh.stored("transaction_fact")
+            .where(F.col("id_block").isin(read) if read else F.lit(False))
+            .groupBy("transaction_id")
+            .agg(F.min(F.coalesce(mine, F.lit(False))).alias("_own"))
+        )
 
     def write_all(self) -> LoadReport:
         """Every step: rejects, dimensions and the counts at once, then facts, then metrics."""
@@ -383,13 +404,14 @@ class LoadBatch:
         counts; only the ids not yet written are appended. The counts are
         observed above the range exchange, where each row passes once.
         """
-        own = self._stored_ids(own=True).withColumn("_own", F.lit(True))
         facts = (
-            L.new_facts(self.classified, self._stored_ids(own=False))
-            .join(own, "transaction_id", "left")
+            L.first_loadable(self.classified)
+            .join(self.stored_ids(), "transaction_id", "left")
+            .where("_own is null or _own")
             .withColumn("load_id", F.lit(self.load_id))
             .withColumn("batch_id", F.lit(self.batch_id).cast("long"))
             .withColumn("sale_year", F.year("date_id").cast("int"))
+            .withColumn("id_block", id_block(F.col("transaction_id")))
         )
         new = Observation(f"{self.label}_new_facts")
         facts = clustered_by_id(facts).observe(

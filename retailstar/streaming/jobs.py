@@ -131,8 +131,9 @@ def history_backfill(spark, source_dir, landing_dir, warehouse_dir=None, cutoff=
                      files_per_batch=1) -> DataFrame:
     """Batch-load the feed before ``cutoff``, then stream the rest into the same warehouse.
 
-    The batch reads only rows before the cutoff and the stream only rows from
-    it on, so no row is read by both.
+    ``landing_dir`` holds the feed from the cutoff on. The batch reads only rows
+    before it, so no row is read by both; rows landed from before the cutoff by
+    mistake are left out.
     """
     wh = Warehouse.create(spark, warehouse_dir or new_work_dir(spark, "warehouse"))
     feed = read_table(spark, source_dir, "txn_feed").where(F.col("ingest_ts") < F.lit(cutoff))

@@ -26,7 +26,7 @@ def _dims(wh):
 @pytest.fixture(scope="module")
 def one_load(spark, data_root, tmp_path_factory):
     src = os.path.join(data_root, "odd")
-    return src, J.batch_load(spark, src, str(tmp_path_factory.mktemp("one")))
+    return src, J.batch_load(spark, src, "feed", str(tmp_path_factory.mktemp("one")))
 
 
 def test_three_loads_in_arrival_order_equal_one(spark, one_load, work):
