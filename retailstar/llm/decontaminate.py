@@ -177,9 +177,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any benchmark window, with all their columns."""
     hits = contaminated_documents(docs, benchmark)
-    return (
-        docs.withColumn("text_hash", F.xxhash64("text"))
-        .alias("d")
-        .join(hits.alias("h").hint("shuffle_hash"), _same_document("d", "h"), "left_anti")
-        .select(docs.columns)
+    same = F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (
+        F.xxhash64("d.text") == F.col("h.text_hash")
     )
+    return docs.alias("d").join(hits.alias("h").hint("shuffle_hash"), same, "left_anti")

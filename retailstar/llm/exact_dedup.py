@@ -83,25 +83,21 @@ def drop_exact_copies(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -
     groups = staging.write(
         exact_groups(docs, frequent_share).filter("group_size > 1"), "groups"
     )
-    keys = ["doc_id", "text_sha256"]
-    by_key = groups.groupBy(*keys).agg(
+    by_key = groups.groupBy("doc_id", "text_sha256").agg(
         F.count("*").alias("copies"), F.max("kept").alias("has_winner")
     )
     # Most documents have no copy at all and keep no row here.
     contested = by_key.filter("copies > 1 or not has_winner")
-    marked = docs.withColumn("text_sha256", text_digest(F.col("text"))).alias("d")
-    joined = marked.join(
-        contested.alias("c").hint("shuffle_hash"),
-        F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
-        & (F.col("d.text_sha256") == F.col("c.text_sha256")),
-        "left",
-    ).select("d.*", "has_winner")
-    single = joined.filter("has_winner is null").select(docs.columns)
-    # Rows with the winner's id and text: the longest of them stays.
+    repeated = by_key.filter("copies > 1 and has_winner")  # the row that stays, several times
+    digest = text_digest(F.col("d.text"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")) & (digest == F.col("g.text_sha256"))
+    given = docs.alias("d")
+    single = given.join(contested.alias("g").hint("shuffle_hash"), same, "left_anti")
+    longest = F.max_by(F.struct(*docs.columns), _text_length(F.col("text"))).alias("longest")
     several = (
-        joined.filter("has_winner")
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*docs.columns), _text_length(F.col("text"))).alias("kept"))
-        .select("kept.*")
+        given.join(repeated.alias("g"), same, "left_semi")
+        .groupBy(F.col("doc_id").alias("key"), text_digest(F.col("text")).alias("digest"))
+        .agg(longest)
+        .select("longest.*")
     )
     return single.unionByName(several)

@@ -65,7 +65,10 @@ def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
         start = state["at"] + part["gap"]
         end = start + F.coalesce(part["match"], F.lit(0))  # nothing follows the last gap
         span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind")
+            start.alias("start"),
+            F.lit(rank).alias("rank"),
+            end.alias("end"),
+            F.lit(rule.kind).alias("kind"),
         )
         found = F.when(part["size"] >= rule.shortest, F.array(span)).otherwise(empty)
         return F.struct(end.alias("at"), F.concat(state["spans"], found).alias("spans"))
@@ -115,7 +118,11 @@ class BlobLedger:
         found = (
             texts.alias("t")
             .join(unseen.alias("u").hint("shuffle_hash"), same_row, "left_semi")
-            .select("blob", F.lit(rules_version(rules)).alias("rules"), secret_spans(F.col("text"), rules).alias("spans"))
+            .select(
+                "blob",
+                F.lit(rules_version(rules)).alias("rules"),
+                secret_spans(F.col("text"), rules).alias("spans"),
+            )
             .dropDuplicates(["blob"])
         )
         found.write.mode("append").parquet(self.folder)
