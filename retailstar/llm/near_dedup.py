@@ -44,7 +44,8 @@ BASE, RATE, TOP = 1.02, 20.0, 2**16 - 2
 LIKELY = SIMILAR_PERCENT / 100 - 0.15
 
 _REGISTERS = BANDS * BAND_REGISTERS
-_SEEDS = np.random.default_rng(20240611).integers(0, 2**63, _REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
+# Odd multipliers, one per register.
+_SEEDS = np.random.default_rng(20240611).integers(0, 2**63, _REGISTERS, np.uint64) | np.uint64(1)
 _PROFILE = (
     T.StructType()
     .add("n_shingles", T.LongType())
@@ -140,8 +141,10 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def _candidates(staging: Staging, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts worth comparing, each once, with a < b."""
-    members = texts.select(F.col("text_id").alias("id"), F.explode(_buckets("registers")).alias("bucket"))
-    members = staging.write(members, "members")
+    members = staging.write(
+        texts.select(F.col("text_id").alias("id"), F.explode(_buckets("registers")).alias("bucket")),
+        "members",
+    )
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     shared = staging.write(members.join(sizes, "bucket"), "shared")
     staging.drop("members")
@@ -179,10 +182,15 @@ def _links(staging: Staging, docs: DataFrame, texts: DataFrame) -> DataFrame:
     sketches = texts.select("text_id", "n_shingles", "registers")
     pairs = _of_pair(_of_pair(_candidates(staging, texts), sketches, "a"), sketches, "b")
     likely = staging.write(
-        pairs.filter(_likely("a_registers", "b_registers", "a_n_shingles", "b_n_shingles")).select("a", "b"),
+        pairs.filter(
+            _likely("a_registers", "b_registers", "a_n_shingles", "b_n_shingles")
+        ).select("a", "b"),
         "likely",
     )
-    compared = likely.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    # Written first: Spark then knows how few ids these are, and need not shuffle the texts.
+    compared = staging.write(
+        likely.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "compared"
+    )
     sets = staging.write(
         docs.join(compared, docs["doc_id"] == compared["text_id"], "left_semi")
         .select(F.col("doc_id").alias("text_id"), _shingle_bytes("text").alias("set"))
@@ -203,7 +211,9 @@ def components(staging: Staging, links: DataFrame) -> DataFrame:
     """
     edges = links.union(links.select("b", "a")).toDF("id", "other")
     labels = staging.write(
-        edges.groupBy("id").agg(F.min("other").alias("other")).select("id", F.least("id", "other").alias("component")),
+        edges.groupBy("id").agg(F.min("other").alias("other")).select(
+            "id", F.least("id", "other").alias("component")
+        ),
         "labels-0",
     )
     turn = 0
@@ -236,7 +246,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     share a doc_id should share their text; a null doc_id is never linked.
     """
     staging = Staging(docs.sparkSession, "near-dedup")
-    profiles = staging.write(docs.select("doc_id", _profile("text").alias("p")).select("doc_id", "p.*"), "profiles")
+    profiles = staging.write(
+        docs.select("doc_id", _profile("text").alias("profile")).select("doc_id", "profile.*"), "profiles"
+    )
     filled = profiles.filter("n_shingles > 0 and doc_id is not null")
     firsts = filled.groupBy("shingles_hash").agg(F.min("doc_id").alias("text_id"))
     texts = staging.write(
