@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,8 @@ DROPOUT = 0.1
 SEED = 17
 #: How many segmentations one word can get. The words of a text take turns.
 VARIANTS = 2
+#: A merge is skipped or not depending on its piece and its place modulo this.
+PLACES = 4
 #: Segmentations that a worker remembers per variant, in each of two generations.
 REMEMBERED = 250_000
 #: Up to this many characters, scanning a list is faster than keeping a heap.
@@ -72,14 +76,23 @@ def load_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(ids, scores, byte_ids, contents)
 
 
-def _merge_short(part: str, scores: dict[str, float], limit: int, key: int) -> list[str]:
+def skipped_merges(vocabulary: Vocabulary, dropout: float, key: int) -> list[set[str]]:
+    """Pieces whose merge is skipped, for each place in a part modulo ``PLACES``."""
+    limit = int(dropout * 2**32)
+    return [
+        {piece for piece in vocabulary.scores if xxhash.xxh32_intdigest(piece, key + place) < limit}
+        for place in range(PLACES)
+    ]
+
+
+def _merge_short(part: str, scores: dict[str, float], skipped: list[set[str]]) -> list[str]:
     """Merge a short part: its agenda is a plain list, one place per pair of neighbours."""
     symbols, score = list(part), scores.get
     agenda = [score(pair, _NEVER) for pair in map(str.__add__, symbols, symbols[1:])]
     while agenda and (best := min(agenda)) < _NEVER:
         i = agenda.index(best)
         merged = symbols[i] + symbols[i + 1]
-        if limit and xxhash.xxh32_intdigest(merged, key + i) < limit:
+        if merged in skipped[i % PLACES]:
             agenda[i] = _NEVER
             continue
         symbols[i] = merged
@@ -91,7 +104,7 @@ def _merge_short(part: str, scores: dict[str, float], limit: int, key: int) -> l
     return symbols
 
 
-def _merge_long(part: str, scores: dict[str, float], limit: int, key: int) -> list[str]:
+def _merge_long(part: str, scores: dict[str, float], skipped: list[set[str]]) -> list[str]:
     """Merge a part of any length, with a heap as its agenda."""
     symbols = list(part)
     end = len(symbols)
@@ -104,7 +117,7 @@ def _merge_long(part: str, scores: dict[str, float], limit: int, key: int) -> li
         j = after[i]
         if not symbols[i] or j == end or symbols[i] + symbols[j] != merged:
             continue  # one side has been merged with another neighbour
-        if limit and xxhash.xxh32_intdigest(merged, key + i & 0xFFFFFFFF) < limit:
+        if merged in skipped[i % PLACES]:
             continue
         symbols[i], symbols[j] = merged, ""
         after[i] = j = after[j]
@@ -117,11 +130,11 @@ def _merge_long(part: str, scores: dict[str, float], limit: int, key: int) -> li
     return list(filter(None, symbols))
 
 
-def merge(part: str, vocabulary: Vocabulary, dropout: float, key: int) -> list[int]:
+def merge(part: str, vocabulary: Vocabulary, skipped: list[set[str]]) -> list[int]:
     """Piece ids of one part of a text; characters without a piece become bytes."""
     merged = _merge_short if len(part) <= SHORT_PART else _merge_long
     ids, found = vocabulary.ids, []
-    for symbol in merged(part, vocabulary.scores, int(dropout * 2**32), key):
+    for symbol in merged(part, vocabulary.scores, skipped):
         if symbol in ids:
             found.append(ids[symbol])
         else:
@@ -136,10 +149,10 @@ class _Segmentations(dict):
     are used again come back from there.
     """
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float, key: int):
+    def __init__(self, vocabulary: Vocabulary, skipped: list[set[str]]):
         super().__init__()
         self.older: dict[str, bytes] = {}
-        self.make = lambda part: array("i", merge(part, vocabulary, dropout, key)).tobytes()
+        self.make = lambda part: array("i", merge(part, vocabulary, skipped)).tobytes()
 
     def __missing__(self, part: str) -> bytes:
         made = self.older.get(part) or self.make(part)
@@ -156,7 +169,9 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = SEED):
         keys = [xxhash.xxh32_intdigest(f"{seed} {k}") >> 1 for k in range(VARIANTS if dropout else 1)]
-        self.variants = [_Segmentations(vocabulary, dropout, key) for key in keys]
+        self.variants = [
+            _Segmentations(vocabulary, skipped_merges(vocabulary, dropout, key)) for key in keys
+        ]
 
     def encode(self, text: str | None) -> bytes:
         """Piece ids as 32-bit integers; none for a null or empty text."""
@@ -180,6 +195,17 @@ def _arrow_rows(rows: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
 
 
+_encoders: dict[str, Encoder] = {}
+
+
+def worker_encoder(job: str, vocabulary: Broadcast, dropout: float, seed: int) -> Encoder:
+    """The encoder of a job, kept by a worker from one task to the next with what it remembers."""
+    if job not in _encoders:
+        _encoders.clear()
+        _encoders[job] = Encoder(vocabulary.value, dropout, seed)
+    return _encoders[job]
+
+
 def piece_ids(
     spark: SparkSession, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = SEED
 ) -> Callable[[str], Column]:
@@ -188,14 +214,13 @@ def piece_ids(
     The latter says whether decoding the pieces gave the text back.
     """
     shared = spark.sparkContext.broadcast(vocabulary)
-    encoders: list[Encoder] = []  # one per worker, made there
+    job = uuid.uuid4().hex
 
     @F.arrow_udf(_PIECES)
     def encoded(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(Encoder(shared.value, dropout, seed))
+        encoder = worker_encoder(job, shared, dropout, seed)
         known = texts.to_pylist()
-        rows = [encoders[0].encode(text) for text in known]
+        rows = [encoder.encode(text) for text in known]
         restored = [
             decode(np.frombuffer(row, np.int32).tolist(), shared.value) == (text or "")
             for row, text in zip(rows, known, strict=True)
