@@ -13,7 +13,11 @@ registers. So:
    copies were made from.
 3. The likelihood of the register pairs says which candidates can reach the
    wanted similarity. Those are compared on their full sets.
-4. Links join texts into components, labelled by their smallest doc_id.
+4. Links join texts into components. In a large bucket, a text outside the
+   hub's component may still be similar to other members, so it is compared
+   with all that are in another component than its own.
+5. All links together give the final components, labelled by their smallest
+   doc_id.
 """
 
 from __future__ import annotations
@@ -34,8 +38,11 @@ SIMILAR_PERCENT = 85
 #: A pair of that similarity shares no band with probability 2e-13.
 BANDS = 40
 BAND_REGISTERS = 4
-#: Up to this many texts, all pairs of a bucket are compared.
+#: Up to this many texts, all pairs of a bucket are compared at once. In larger
+#: ones, those that the hub's links leave open are compared afterwards.
 SMALL_BUCKET = 16
+#: Texts on each side of a block, in which a large bucket's texts are compared.
+BLOCK_TEXTS = 1000
 
 #: Base of the registers' scale, their rate and their largest value.
 BASE, RATE, TOP = 1.02, 20.0, 2**16 - 2
@@ -70,23 +77,30 @@ def sketch(found: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
-def reaches(left: np.ndarray, right: np.ndarray, n_left: int, n_right: int, similarity: float) -> bool:
-    """Whether the most likely similarity of two sketched sets is at least the given one.
+def reaches(
+    left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, similarity: float
+) -> np.ndarray:
+    """Whether the most likely similarity of sketched sets is at least the given one.
 
-    The log-likelihood of the registers' order is concave in the similarity,
-    so its slope there decides.
+    Sketches are rows, and each row of one side belongs to the same row of the
+    other, or to a single one. The log-likelihood of the registers' order is
+    concave in the similarity, so its slope there decides.
     """
     u, v = n_left / (n_left + n_right), n_right / (n_left + n_right)
-    if similarity > min(u / v, v / u):
-        return False  # the sizes alone rule it out
-    counts = [np.count_nonzero(left > right), np.count_nonzero(left < right)]
+    possible = similarity <= np.minimum(u / v, v / u)  # else the sizes alone rule it out
+    counts = [np.count_nonzero(left > right, axis=-1), np.count_nonzero(left < right, axis=-1)]
     scale = (BASE - 1) / BASE
     more, less = 1 - (u - v * similarity) * scale, 1 - (v - u * similarity) * scale
     chances = [-np.log(more) / np.log(BASE), -np.log(less) / np.log(BASE)]
     slopes = [-v * scale / more / np.log(BASE), -u * scale / less / np.log(BASE)]
-    slope = -(len(left) - sum(counts)) * sum(slopes) / max(1 - sum(chances), 1e-12)
-    slope += sum(n * s / max(p, 1e-12) for n, s, p in zip(counts, slopes, chances, strict=True))
-    return bool(slope >= 0)
+    slope = -(_REGISTERS - sum(counts)) * sum(slopes) / np.maximum(1 - sum(chances), 1e-12)
+    slope += sum(n * s / np.maximum(p, 1e-12) for n, s, p in zip(counts, slopes, chances, strict=True))
+    return possible & (slope >= 0)
+
+
+def _sketches(registers: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Sketches as the rows of a matrix."""
+    return np.frombuffer(b"".join(registers.to_pylist()), np.uint16).reshape(-1, _REGISTERS)
 
 
 @F.arrow_udf(_PROFILE)
@@ -114,14 +128,25 @@ def _buckets(registers: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.BooleanType())
 def _likely(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
-    rows = zip(*(x.to_pylist() for x in (left, right, n_left, n_right)), strict=True)
-    return pa.array(
-        [
-            reaches(np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16), n, m, LIKELY)
-            for a, b, n, m in rows
-        ],
-        pa.bool_(),
+    sizes = (n.to_numpy(zero_copy_only=False) for n in (n_left, n_right))
+    return pa.array(reaches(_sketches(left), _sketches(right), *sizes, LIKELY), pa.bool_())
+
+
+def _block_pairs(block: pa.Table) -> pa.Table:
+    """Pairs (a, b) of a block's outsiders and members in different components, if likely."""
+    sketches = _sketches(block["registers"])
+    ids, groups, sizes, outside, role = (
+        block[name].to_numpy() for name in ("id", "component", "n_shingles", "outside", "seeks")
     )
+    members = np.flatnonzero(~role)
+    found = [np.zeros((0, 2), np.int64)]
+    for i in np.flatnonzero(role):
+        # Two outsiders meet twice, once in each role.
+        open_ = members[(groups[members] != groups[i]) & (~outside[members] | (ids[members] > ids[i]))]
+        near = open_[reaches(sketches[i], sketches[open_], sizes[i], sizes[open_], LIKELY)]
+        found.append(np.sort(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1), axis=1))
+    pairs = np.concatenate(found)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 @F.arrow_udf(T.BinaryType())
@@ -139,8 +164,8 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _candidates(staging: Staging, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts worth comparing, each once, with a < b."""
+def _shared_buckets(staging: Staging, texts: DataFrame) -> DataFrame:
+    """Buckets of two texts and more: bucket, id of each text, size."""
     members = staging.write(
         texts.select(F.col("text_id").alias("id"), F.explode(_buckets("registers")).alias("bucket")),
         "members",
@@ -148,6 +173,23 @@ def _candidates(staging: Staging, texts: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     shared = staging.write(members.join(sizes, "bucket"), "shared")
     staging.drop("members")
+    return shared
+
+
+def _hubs(shared: DataFrame) -> DataFrame:
+    """The hub of each large bucket."""
+    centrality = shared.groupBy("id").agg(F.sum("size").alias("centrality"))
+    return (
+        shared.filter(F.col("size") > SMALL_BUCKET)
+        .join(centrality, "id")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("centrality", (-F.col("id")).alias("first"))).alias("hub"))
+        .select("bucket", (-F.col("hub.first")).alias("hub"))
+    )
+
+
+def _candidates(shared: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of small buckets, and of large ones' hubs, each once, with a < b."""
     small = shared.filter(F.col("size") <= SMALL_BUCKET).select("bucket", "id")
     pairs = (
         small.withColumnRenamed("id", "a")
@@ -155,55 +197,91 @@ def _candidates(staging: Staging, texts: DataFrame) -> DataFrame:
         .filter("a < b")
         .select("a", "b")
     )
-    centrality = shared.groupBy("id").agg(F.sum("size").alias("centrality"))
-    large = shared.filter(F.col("size") > SMALL_BUCKET).select("bucket", "id")
-    hubs = (
-        large.join(centrality, "id")
-        .groupBy("bucket")
-        .agg(F.max(F.struct("centrality", (-F.col("id")).alias("first"))).alias("hub"))
-        .select("bucket", (-F.col("hub.first")).alias("hub"))
-    )
     stars = (
-        large.join(hubs, "bucket")
+        shared.filter(F.col("size") > SMALL_BUCKET)
+        .join(hubs, "bucket")
         .filter("id != hub")
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
     )
     return pairs.union(stars).distinct()
 
 
+def _open_pairs(
+    staging: Staging, shared: DataFrame, hubs: DataFrame, labels: DataFrame, sketches: DataFrame
+) -> DataFrame:
+    """Likely pairs (a, b) of large buckets that no links connect yet, each once, with a < b.
+
+    One of the two at least is outside the component of the bucket's hub.
+    """
+    homes = hubs.join(labels.withColumnRenamed("id", "hub"), "hub", "left").select(
+        "bucket", F.coalesce("component", "hub").alias("home")
+    )
+    placed = staging.write(
+        shared.filter(F.col("size") > SMALL_BUCKET)
+        .join(labels, "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .join(homes, "bucket")
+        .withColumn("outside", F.col("component") != F.col("home"))
+        .drop("home"),
+        "placed",
+    )
+    outsiders = placed.filter("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
+    rows = placed.join(outsiders, "bucket")
+    # A block is one part of the outsiders and one part of all members.
+    parts = [F.ceil(F.col(n) / BLOCK_TEXTS) for n in ("n_outside", "size")]
+    own = [F.pmod(F.xxhash64("id"), n) for n in parts]
+    every = [F.sequence(F.lit(0).cast("long"), n - 1) for n in parts]
+    seeking = rows.filter("outside").select("*", own[0].alias("x"), F.explode(every[1]).alias("y"))
+    sought = rows.select("*", F.explode(every[0]).alias("x"), own[1].alias("y"))
+    return (
+        seeking.withColumn("seeks", F.lit(True))
+        .union(sought.select(seeking.columns).withColumn("seeks", F.lit(False)))
+        .join(sketches.withColumnRenamed("text_id", "id"), "id")
+        .groupBy("bucket", "x", "y")
+        .applyInArrow(_block_pairs, "a long, b long")
+        .distinct()
+    )
+
+
 def _of_pair(pairs: DataFrame, table: DataFrame, side: str) -> DataFrame:
     """Add the columns of ``table`` (text_id, ...) for one side of each pair."""
     renamed = [F.col(c).alias(side if c == "text_id" else f"{side}_{c}") for c in table.columns]
     return pairs.join(table.select(renamed), side)
 
 
-def _links(staging: Staging, docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts whose full sets are similar enough."""
-    sketches = texts.select("text_id", "n_shingles", "registers")
-    pairs = _of_pair(_of_pair(_candidates(staging, texts), sketches, "a"), sketches, "b")
-    likely = staging.write(
-        pairs.filter(
-            _likely("a_registers", "b_registers", "a_n_shingles", "b_n_shingles")
-        ).select("a", "b"),
-        "likely",
-    )
+def _links(staging: Staging, docs: DataFrame, likely: DataFrame, name: str) -> DataFrame:
+    """Those of the likely pairs (a, b) of texts whose full sets are similar enough."""
+    likely = staging.write(likely, f"{name}-likely")
     # Written first: Spark then knows how few ids these are, and need not shuffle the texts.
     compared = staging.write(
-        likely.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "compared"
+        likely.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), f"{name}-compared"
     )
     sets = staging.write(
         docs.join(compared, docs["doc_id"] == compared["text_id"], "left_semi")
         .select(F.col("doc_id").alias("text_id"), _shingle_bytes("text").alias("set"))
         .dropDuplicates(["text_id"]),
-        "sets",
+        f"{name}-sets",
     )
     links = _of_pair(_of_pair(likely, sets, "a"), sets, "b").filter(_similar("a_set", "b_set"))
-    links = staging.write(links.select("a", "b"), "links")
-    staging.drop("sets")
+    links = staging.write(links.select("a", "b"), f"{name}-links")
+    staging.drop(f"{name}-sets")
     return links
 
 
-def components(staging: Staging, links: DataFrame) -> DataFrame:
+def _text_components(staging: Staging, docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The component of every text that has links: id and component."""
+    sketches = texts.select("text_id", "n_shingles", "registers")
+    shared = _shared_buckets(staging, texts)
+    hubs = staging.write(_hubs(shared), "hubs")
+    pairs = _of_pair(_of_pair(_candidates(shared, hubs), sketches, "a"), sketches, "b")
+    likely = pairs.filter(_likely("a_registers", "b_registers", "a_n_shingles", "b_n_shingles"))
+    links = _links(staging, docs, likely.select("a", "b"), "first")
+    labels = components(staging, links, "first")
+    further = _links(staging, docs, _open_pairs(staging, shared, hubs, labels, sketches), "further")
+    return labels if further.isEmpty() else components(staging, links.union(further), "all")
+
+
+def components(staging: Staging, links: DataFrame, name: str) -> DataFrame:
     """The smallest id that each linked id can reach: id and component.
 
     Every round takes the least label among neighbours, then the label of that
@@ -214,7 +292,7 @@ def components(staging: Staging, links: DataFrame) -> DataFrame:
         edges.groupBy("id").agg(F.min("other").alias("other")).select(
             "id", F.least("id", "other").alias("component")
         ),
-        "labels-0",
+        f"{name}-labels-0",
     )
     turn = 0
     while True:
@@ -230,7 +308,7 @@ def components(staging: Staging, links: DataFrame) -> DataFrame:
         further = labels.select(F.col("id").alias("via"), F.col("component").alias("further"))
         moved = staging.write(
             lower.join(further, "via").select("id", "was", F.least("via", "further").alias("component")),
-            f"labels-{turn}",
+            f"{name}-labels-{turn}",
         )
         labels = moved.select("id", "component")
         if moved.filter("component != was").isEmpty():
@@ -257,7 +335,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["text_id"]),
         "texts",
     )
-    labels = components(staging, _links(staging, docs, texts)).withColumnRenamed("id", "text_id")
+    labels = _text_components(staging, docs, texts).withColumnRenamed("id", "text_id")
     groups = texts.join(labels, "text_id", "left").select(
         "shingles_hash", F.coalesce("component", "text_id").alias("component_id")
     )
