@@ -1,6 +1,8 @@
 """Repeated passages inside documents, found by runs of consecutive sentences.
 
-From every sentence a run goes on until it has two sentences and fifteen words.
+From every sentence a run goes on until it has two sentences and fifteen words,
+and to every sentence one reaches back as far, so that both ends of a passage
+are covered.
 Runs are hashed and compared across all documents. The first document that
 holds a run keeps it; elsewhere, and when it comes again in the same document,
 the sentences that it covers are removed. Sentences of more than 150 characters
@@ -46,19 +48,22 @@ def sentences(text: str) -> list[str]:
 
 
 def sentence_runs(parts: list[str]) -> list[tuple[int, int, int]]:
-    """For each sentence that starts a run: its number, the number after the run, the hash.
+    """The shortest runs from each sentence and up to each sentence, in order.
 
-    Runs don't depend on the white space around sentences.
+    A run has the number of its first sentence, the number after its last and
+    a hash, which doesn't depend on the white space around sentences.
     """
     words = np.cumsum([0, *(len(part.split()) for part in parts)])
     hashes = [xxhash.xxh64_intdigest(part.strip()) for part in parts]
-    ends = np.maximum(
-        np.searchsorted(words, words[:-1] + RUN_WORDS), np.arange(len(parts)) + RUN_SENTENCES
+    places = np.arange(len(parts) + 1)
+    ends = np.maximum(np.searchsorted(words, words + RUN_WORDS), places + RUN_SENTENCES)
+    starts = np.minimum(
+        np.searchsorted(words, words - RUN_WORDS, side="right") - 1, places - RUN_SENTENCES
     )
+    spans = {(start, end) for start, end in enumerate(ends.tolist()) if end <= len(parts)}
+    spans |= {(start, end) for end, start in enumerate(starts.tolist()) if start >= 0}
     runs = []
-    for start, end in enumerate(ends.tolist()):
-        if end > len(parts):
-            break
+    for start, end in sorted(spans):
         joined = b"".join(x.to_bytes(8, "little") for x in hashes[start:end])
         runs.append((start, end, xxhash.xxh64_intdigest(joined) - 2**63))
     return runs
