@@ -6,10 +6,11 @@ are covered.
 Runs are hashed and compared across all documents. The first document that
 holds a run keeps it; elsewhere, and when it comes again in the same document,
 the sentences that it covers are removed. Sentences of more than 150 characters
-count as several, cut after commas.
+count as several, cut after commas. What is still longer is cut after words
+chosen by their hashes, so that a passage is cut alike wherever it stands.
 
-A passage that begins or ends inside a sentence keeps the sentences at its
-edges, because these differ from copy to copy.
+A passage that begins or ends inside a sentence keeps the parts at its edges,
+because these differ from copy to copy.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ from retailstar.llm.staging import Staging
 RUN_SENTENCES = 2
 RUN_WORDS = 15
 LONG_SENTENCE = 150
+#: Of so many words in a row in a long part, the one with the least hash ends a part.
+CUT_WORDS = 12
 
 _SENTENCE = re.compile(r"[^.!?\n]*+[.!?\n]+\s*|[^.!?\n]+")
 _CLAUSE = re.compile(r"[^,]*+,+\s*|[^,]+")
+_WORD = re.compile(r"\s*+\S++\s*+|\s++")
 _CUT = (
     T.StructType()
     .add("text", T.StringType())
@@ -39,11 +43,27 @@ _CUT = (
 )
 
 
+def word_groups(part: str) -> list[str]:
+    """A long part in groups of up to ``CUT_WORDS`` words, whose ends depend on nearby words only."""
+    words = _WORD.findall(part)
+    if len(words) <= CUT_WORDS:
+        return [part]
+    hashes = np.array([xxhash.xxh32_intdigest(word.strip()) for word in words], np.uint32)
+    # The last of equal words counts.
+    least = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WORDS)[:, ::-1].argmin(axis=1)
+    ends = sorted({len(words), *(np.arange(CUT_WORDS, len(words) + 1) - least).tolist()})
+    return ["".join(words[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
+
+
 def sentences(text: str) -> list[str]:
     """The sentences of a text with the white space after them; joined, they are the text."""
     found = []
     for sentence in _SENTENCE.findall(text):
-        found += [sentence] if len(sentence) <= LONG_SENTENCE else _CLAUSE.findall(sentence)
+        if len(sentence) <= LONG_SENTENCE:
+            found.append(sentence)
+            continue
+        for clause in _CLAUSE.findall(sentence):
+            found += [clause] if len(clause) <= LONG_SENTENCE else word_groups(clause)
     return found
 
 
