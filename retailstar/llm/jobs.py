@@ -8,6 +8,7 @@ from retailstar.llm import decontaminate as DC
 from retailstar.llm import exact_dedup as ED
 from retailstar.llm import licence_scan as LS
 from retailstar.llm import near_dedup as ND
+from retailstar.llm import packing as PK
 from retailstar.llm import page_text as PT
 from retailstar.llm import passage_dedup as PD
 from retailstar.llm import quality as QU
@@ -72,3 +73,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share most of their wording and keep one of each group."""
     return ND.near_duplicates(_table(spark, folder, "documents"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every document's tokens into training sequences and say where each piece went."""
+    docs = _table(spark, folder, "documents")
+    return PK.packing_report(PK.pack(docs, PK.load_byte_vocabulary()))
