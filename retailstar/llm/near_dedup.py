@@ -15,7 +15,9 @@ registers. So:
    wanted similarity. Those are compared on their full sets.
 4. Links join texts into components. In a large bucket, a text outside the
    hub's component may still be similar to other members, so it is compared
-   with all that are in another component than its own.
+   with all that are in another component than its own. That is done in blocks
+   of texts, which give out only the links that join two components: fewer than
+   they have texts, however many pairs are similar.
 5. All links together give the final components, labelled by their smallest
    doc_id.
 """
@@ -41,8 +43,9 @@ BAND_REGISTERS = 4
 #: Up to this many texts, all pairs of a bucket are compared at once. In larger
 #: ones, those that the hub's links leave open are compared afterwards.
 SMALL_BUCKET = 16
-#: Texts on each side of a block, in which a large bucket's texts are compared.
+#: Texts and shingles on each side of a block, in which a large bucket's texts are compared.
 BLOCK_TEXTS = 1000
+BLOCK_SHINGLES = 500_000
 
 #: Base of the registers' scale, their rate and their largest value.
 BASE, RATE, TOP = 1.02, 20.0, 2**16 - 2
@@ -53,6 +56,7 @@ LIKELY = SIMILAR_PERCENT / 100 - 0.15
 _REGISTERS = BANDS * BAND_REGISTERS
 # Odd multipliers, one per register.
 _SEEDS = np.random.default_rng(20240611).integers(0, 2**63, _REGISTERS, np.uint64) | np.uint64(1)
+_PLACE = ["bucket", "x", "y", "id", "component", "seeks"]
 _PROFILE = (
     T.StructType()
     .add("n_shingles", T.LongType())
@@ -132,21 +136,53 @@ def _likely(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array
     return pa.array(reaches(_sketches(left), _sketches(right), *sizes, LIKELY), pa.bool_())
 
 
-def _block_pairs(block: pa.Table) -> pa.Table:
-    """Pairs (a, b) of a block's outsiders and members in different components, if likely."""
+def _likely_members(block: pa.Table) -> pa.Table:
+    """The rows of a block with a likely partner in another component.
+
+    Texts that share several buckets are compared in that of their first common band.
+    """
     sketches = _sketches(block["registers"])
-    ids, groups, sizes, outside, role = (
-        block[name].to_numpy() for name in ("id", "component", "n_shingles", "outside", "seeks")
-    )
-    members = np.flatnonzero(~role)
-    found = [np.zeros((0, 2), np.int64)]
+    groups, sizes, role = (block[name].to_numpy() for name in ("component", "n_shingles", "seeks"))
+    earlier = block["band"][0].as_py()
+    members, partnered = np.flatnonzero(~role), np.zeros(len(role), np.bool_)
     for i in np.flatnonzero(role):
-        # Two outsiders meet twice, once in each role.
-        open_ = members[(groups[members] != groups[i]) & (~outside[members] | (ids[members] > ids[i]))]
+        open_ = members[groups[members] != groups[i]]
         near = open_[reaches(sketches[i], sketches[open_], sizes[i], sizes[open_], LIKELY)]
-        found.append(np.sort(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1), axis=1))
-    pairs = np.concatenate(found)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        same = sketches[near, : earlier * BAND_REGISTERS] == sketches[i, : earlier * BAND_REGISTERS]
+        near = near[~same.reshape(len(near), earlier, BAND_REGISTERS).all(axis=2).any(axis=1)]
+        partnered[near] = True
+        partnered[i] = len(near) > 0
+    return block.filter(pa.array(partnered)).select(_PLACE)
+
+
+def joining_links(
+    ids: np.ndarray, groups: np.ndarray, seeks: np.ndarray, sets: list[np.ndarray]
+) -> list[tuple[int, int]]:
+    """Links between similar sets of different groups, as few as join those groups.
+
+    Sets that seek are compared with those that don't.
+    """
+    members, groups, links = np.flatnonzero(~seeks), groups.copy(), []
+    if not len(members):
+        return links
+    sizes = np.array([len(found) for found in sets])
+    known, place = np.unique(np.concatenate([sets[i] for i in members]), return_inverse=True)
+    starts = np.cumsum(sizes[members]) - sizes[members]
+    for i in np.flatnonzero(seeks):
+        sought = np.isin(known, sets[i], assume_unique=True)
+        common = np.add.reduceat(sought[place], starts, dtype=np.int64)
+        similar = 100 * common >= SIMILAR_PERCENT * (sizes[i] + sizes[members] - common)
+        for j in members[similar]:
+            if groups[i] != groups[j]:
+                groups[groups == groups[j]] = groups[i]
+                links.append((int(ids[i]), int(ids[j])))
+    return links
+
+
+def _joining_in_block(block: pa.Table) -> pa.Table:
+    sets = [np.frombuffer(found, np.uint64) for found in block["set"].to_pylist()]
+    links = joining_links(*(block[name].to_numpy() for name in ("id", "component", "seeks")), sets)
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 @F.arrow_udf(T.BinaryType())
@@ -165,9 +201,9 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _shared_buckets(staging: Staging, texts: DataFrame) -> DataFrame:
-    """Buckets of two texts and more: bucket, id of each text, size."""
+    """Buckets of two texts and more: bucket, its band, id of each text, size."""
     members = staging.write(
-        texts.select(F.col("text_id").alias("id"), F.explode(_buckets("registers")).alias("bucket")),
+        texts.select(F.col("text_id").alias("id"), F.posexplode(_buckets("registers")).alias("band", "bucket")),
         "members",
     )
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
@@ -206,40 +242,52 @@ def _candidates(shared: DataFrame, hubs: DataFrame) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
-def _open_pairs(
-    staging: Staging, shared: DataFrame, hubs: DataFrame, labels: DataFrame, sketches: DataFrame
+def _open_links(
+    staging: Staging, docs: DataFrame, shared: DataFrame, hubs: DataFrame, labels: DataFrame, sketches: DataFrame
 ) -> DataFrame:
-    """Likely pairs (a, b) of large buckets that no links connect yet, each once, with a < b.
+    """Links (a, b) that join components of the texts of large buckets.
 
-    One of the two at least is outside the component of the bucket's hub.
+    One of the two texts at least is outside the component of the bucket's hub.
     """
     homes = hubs.join(labels.withColumnRenamed("id", "hub"), "hub", "left").select(
         "bucket", F.coalesce("component", "hub").alias("home")
     )
+    texts = sketches.withColumnRenamed("text_id", "id")
+    standing = texts.select("id", "n_shingles").join(labels, "id", "left")
     placed = staging.write(
         shared.filter(F.col("size") > SMALL_BUCKET)
-        .join(labels, "id", "left")
+        .join(standing, "id")
         .withColumn("component", F.coalesce("component", "id"))
         .join(homes, "bucket")
         .withColumn("outside", F.col("component") != F.col("home"))
         .drop("home"),
         "placed",
     )
-    outsiders = placed.filter("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
-    rows = placed.join(outsiders, "bucket")
     # A block is one part of the outsiders and one part of all members.
-    parts = [F.ceil(F.col(n) / BLOCK_TEXTS) for n in ("n_outside", "size")]
-    own = [F.pmod(F.xxhash64("id"), n) for n in parts]
-    every = [F.sequence(F.lit(0).cast("long"), n - 1) for n in parts]
+    parts = [
+        F.greatest(F.ceil(F.count(n) / BLOCK_TEXTS), F.ceil(F.sum(n) / BLOCK_SHINGLES))
+        for n in (F.when(F.col("outside"), F.col("n_shingles")), F.col("n_shingles"))
+    ]
+    split = placed.groupBy("bucket").agg(parts[0].alias("n_x"), parts[1].alias("n_y")).filter("n_x > 0")
+    rows = placed.join(split, "bucket")
+    own = [F.pmod(F.xxhash64("id"), n) for n in ("n_x", "n_y")]
+    every = [F.sequence(F.lit(0).cast("long"), F.col(n) - 1) for n in ("n_x", "n_y")]
     seeking = rows.filter("outside").select("*", own[0].alias("x"), F.explode(every[1]).alias("y"))
     sought = rows.select("*", F.explode(every[0]).alias("x"), own[1].alias("y"))
-    return (
+    partnered = staging.write(
         seeking.withColumn("seeks", F.lit(True))
         .union(sought.select(seeking.columns).withColumn("seeks", F.lit(False)))
-        .join(sketches.withColumnRenamed("text_id", "id"), "id")
+        .select("band", *_PLACE)
+        .join(texts, "id")
+        .groupBy("bucket", "x", "y")
+        .applyInArrow(_likely_members, "bucket long, x long, y long, id long, component long, seeks boolean"),
+        "partnered",
+    )
+    sets = _sets_of(staging, docs, partnered.select(F.col("id").alias("text_id")), "open")
+    return (
+        partnered.join(sets.withColumnRenamed("text_id", "id"), "id")
         .groupBy("bucket", "x", "y")
-        .applyInArrow(_block_pairs, "a long, b long")
-        .distinct()
+        .applyInArrow(_joining_in_block, "a long, b long")
     )
 
 
@@ -249,22 +297,25 @@ def _of_pair(pairs: DataFrame, table: DataFrame, side: str) -> DataFrame:
     return pairs.join(table.select(renamed), side)
 
 
-def _links(staging: Staging, docs: DataFrame, likely: DataFrame, name: str) -> DataFrame:
-    """Those of the likely pairs (a, b) of texts whose full sets are similar enough."""
-    likely = staging.write(likely, f"{name}-likely")
+def _sets_of(staging: Staging, docs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
+    """The full sets of some texts, which may be listed repeatedly: text_id and set."""
     # Written first: Spark then knows how few ids these are, and need not shuffle the texts.
-    compared = staging.write(
-        likely.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), f"{name}-compared"
-    )
-    sets = staging.write(
+    compared = staging.write(texts.distinct(), f"{name}-compared")
+    return staging.write(
         docs.join(compared, docs["doc_id"] == compared["text_id"], "left_semi")
         .select(F.col("doc_id").alias("text_id"), _shingle_bytes("text").alias("set"))
         .dropDuplicates(["text_id"]),
         f"{name}-sets",
     )
+
+
+def _links(staging: Staging, docs: DataFrame, likely: DataFrame) -> DataFrame:
+    """Those of the likely pairs (a, b) of texts whose full sets are similar enough."""
+    likely = staging.write(likely, "likely")
+    sets = _sets_of(staging, docs, likely.select(F.explode(F.array("a", "b")).alias("text_id")), "likely")
     links = _of_pair(_of_pair(likely, sets, "a"), sets, "b").filter(_similar("a_set", "b_set"))
-    links = staging.write(links.select("a", "b"), f"{name}-links")
-    staging.drop(f"{name}-sets")
+    links = staging.write(links.select("a", "b"), "links")
+    staging.drop("likely-sets")
     return links
 
 
@@ -275,9 +326,10 @@ def _text_components(staging: Staging, docs: DataFrame, texts: DataFrame) -> Dat
     hubs = staging.write(_hubs(shared), "hubs")
     pairs = _of_pair(_of_pair(_candidates(shared, hubs), sketches, "a"), sketches, "b")
     likely = pairs.filter(_likely("a_registers", "b_registers", "a_n_shingles", "b_n_shingles"))
-    links = _links(staging, docs, likely.select("a", "b"), "first")
+    links = _links(staging, docs, likely.select("a", "b"))
     labels = components(staging, links, "first")
-    further = _links(staging, docs, _open_pairs(staging, shared, hubs, labels, sketches), "further")
+    further = staging.write(_open_links(staging, docs, shared, hubs, labels, sketches), "further")
+    staging.drop("open-sets")
     return labels if further.isEmpty() else components(staging, links.union(further), "all")
 
 
