@@ -15,9 +15,10 @@ registers. So:
    wanted similarity. Those are compared on their full sets.
 4. Links join texts into components. In a large bucket, a text outside the
    hub's component may still be similar to other members, so it is compared
-   with all that are in another component than its own. That is done in blocks
-   of texts, which give out only the links that join two components: fewer than
-   they have texts, however many pairs are similar.
+   with all that are in another component than its own. Buckets with the same
+   hub are one family, in which a text is present once. Families are compared in
+   blocks of texts, which give out only the links that join two components:
+   fewer than they have texts, however many pairs are similar.
 5. All links together give the final components, labelled by their smallest
    doc_id.
 """
@@ -43,7 +44,7 @@ BAND_REGISTERS = 4
 #: Up to this many texts, all pairs of a bucket are compared at once. In larger
 #: ones, those that the hub's links leave open are compared afterwards.
 SMALL_BUCKET = 16
-#: Texts and shingles on each side of a block, in which a large bucket's texts are compared.
+#: Texts and shingles on each side of a block, in which a family's texts are compared.
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 500_000
 
@@ -56,7 +57,7 @@ LIKELY = SIMILAR_PERCENT / 100 - 0.15
 _REGISTERS = BANDS * BAND_REGISTERS
 # Odd multipliers, one per register.
 _SEEDS = np.random.default_rng(20240611).integers(0, 2**63, _REGISTERS, np.uint64) | np.uint64(1)
-_PLACE = ["bucket", "x", "y", "id", "component", "seeks"]
+_PLACE = ["hub", "x", "y", "id", "component", "seeks"]
 _PROFILE = (
     T.StructType()
     .add("n_shingles", T.LongType())
@@ -137,19 +138,13 @@ def _likely(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array
 
 
 def _likely_members(block: pa.Table) -> pa.Table:
-    """The rows of a block with a likely partner in another component.
-
-    Texts that share several buckets are compared in that of their first common band.
-    """
+    """The rows of a block with a likely partner in another component."""
     sketches = _sketches(block["registers"])
     groups, sizes, role = (block[name].to_numpy() for name in ("component", "n_shingles", "seeks"))
-    earlier = block["band"][0].as_py()
     members, partnered = np.flatnonzero(~role), np.zeros(len(role), np.bool_)
     for i in np.flatnonzero(role):
         open_ = members[groups[members] != groups[i]]
         near = open_[reaches(sketches[i], sketches[open_], sizes[i], sizes[open_], LIKELY)]
-        same = sketches[near, : earlier * BAND_REGISTERS] == sketches[i, : earlier * BAND_REGISTERS]
-        near = near[~same.reshape(len(near), earlier, BAND_REGISTERS).all(axis=2).any(axis=1)]
         partnered[near] = True
         partnered[i] = len(near) > 0
     return block.filter(pa.array(partnered)).select(_PLACE)
@@ -201,9 +196,9 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _shared_buckets(staging: Staging, texts: DataFrame) -> DataFrame:
-    """Buckets of two texts and more: bucket, its band, id of each text, size."""
+    """Buckets of two texts and more: bucket, id of each text, size."""
     members = staging.write(
-        texts.select(F.col("text_id").alias("id"), F.posexplode(_buckets("registers")).alias("band", "bucket")),
+        texts.select(F.col("text_id").alias("id"), F.explode(_buckets("registers")).alias("bucket")),
         "members",
     )
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
@@ -212,19 +207,20 @@ def _shared_buckets(staging: Staging, texts: DataFrame) -> DataFrame:
     return shared
 
 
-def _hubs(shared: DataFrame) -> DataFrame:
-    """The hub of each large bucket."""
+def _families(shared: DataFrame) -> DataFrame:
+    """The texts that share a large bucket with its hub: hub and id, the hub's own included."""
+    large = shared.filter(F.col("size") > SMALL_BUCKET)
     centrality = shared.groupBy("id").agg(F.sum("size").alias("centrality"))
-    return (
-        shared.filter(F.col("size") > SMALL_BUCKET)
-        .join(centrality, "id")
+    hubs = (
+        large.join(centrality, "id")
         .groupBy("bucket")
         .agg(F.max(F.struct("centrality", (-F.col("id")).alias("first"))).alias("hub"))
         .select("bucket", (-F.col("hub.first")).alias("hub"))
     )
+    return large.join(hubs, "bucket").select("hub", "id").distinct()
 
 
-def _candidates(shared: DataFrame, hubs: DataFrame) -> DataFrame:
+def _candidates(shared: DataFrame, families: DataFrame) -> DataFrame:
     """Pairs (a, b) of small buckets, and of large ones' hubs, each once, with a < b."""
     small = shared.filter(F.col("size") <= SMALL_BUCKET).select("bucket", "id")
     pairs = (
@@ -233,33 +229,25 @@ def _candidates(shared: DataFrame, hubs: DataFrame) -> DataFrame:
         .filter("a < b")
         .select("a", "b")
     )
-    stars = (
-        shared.filter(F.col("size") > SMALL_BUCKET)
-        .join(hubs, "bucket")
-        .filter("id != hub")
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    )
+    stars = families.filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
     return pairs.union(stars).distinct()
 
 
 def _open_links(
-    staging: Staging, docs: DataFrame, shared: DataFrame, hubs: DataFrame, labels: DataFrame, sketches: DataFrame
+    staging: Staging, docs: DataFrame, families: DataFrame, labels: DataFrame, sketches: DataFrame
 ) -> DataFrame:
-    """Links (a, b) that join components of the texts of large buckets.
+    """Links (a, b) that join components of the texts of a family.
 
-    One of the two texts at least is outside the component of the bucket's hub.
+    One of the two texts at least is outside the component of the family's hub.
     """
-    homes = hubs.join(labels.withColumnRenamed("id", "hub"), "hub", "left").select(
-        "bucket", F.coalesce("component", "hub").alias("home")
-    )
+    homes = labels.select(F.col("id").alias("hub"), F.col("component").alias("home"))
     texts = sketches.withColumnRenamed("text_id", "id")
     standing = texts.select("id", "n_shingles").join(labels, "id", "left")
     placed = staging.write(
-        shared.filter(F.col("size") > SMALL_BUCKET)
-        .join(standing, "id")
+        families.join(standing, "id")
         .withColumn("component", F.coalesce("component", "id"))
-        .join(homes, "bucket")
-        .withColumn("outside", F.col("component") != F.col("home"))
+        .join(homes, "hub", "left")
+        .withColumn("outside", F.col("component") != F.coalesce("home", "hub"))
         .drop("home"),
         "placed",
     )
@@ -268,8 +256,8 @@ def _open_links(
         F.greatest(F.ceil(F.count(n) / BLOCK_TEXTS), F.ceil(F.sum(n) / BLOCK_SHINGLES))
         for n in (F.when(F.col("outside"), F.col("n_shingles")), F.col("n_shingles"))
     ]
-    split = placed.groupBy("bucket").agg(parts[0].alias("n_x"), parts[1].alias("n_y")).filter("n_x > 0")
-    rows = placed.join(split, "bucket")
+    split = placed.groupBy("hub").agg(parts[0].alias("n_x"), parts[1].alias("n_y")).filter("n_x > 0")
+    rows = placed.join(split, "hub")
     own = [F.pmod(F.xxhash64("id"), n) for n in ("n_x", "n_y")]
     every = [F.sequence(F.lit(0).cast("long"), F.col(n) - 1) for n in ("n_x", "n_y")]
     seeking = rows.filter("outside").select("*", own[0].alias("x"), F.explode(every[1]).alias("y"))
@@ -277,16 +265,16 @@ def _open_links(
     partnered = staging.write(
         seeking.withColumn("seeks", F.lit(True))
         .union(sought.select(seeking.columns).withColumn("seeks", F.lit(False)))
-        .select("band", *_PLACE)
+        .select(_PLACE)
         .join(texts, "id")
-        .groupBy("bucket", "x", "y")
-        .applyInArrow(_likely_members, "bucket long, x long, y long, id long, component long, seeks boolean"),
+        .groupBy("hub", "x", "y")
+        .applyInArrow(_likely_members, "hub long, x long, y long, id long, component long, seeks boolean"),
         "partnered",
     )
     sets = _sets_of(staging, docs, partnered.select(F.col("id").alias("text_id")), "open")
     return (
         partnered.join(sets.withColumnRenamed("text_id", "id"), "id")
-        .groupBy("bucket", "x", "y")
+        .groupBy("hub", "x", "y")
         .applyInArrow(_joining_in_block, "a long, b long")
     )
 
@@ -323,12 +311,12 @@ def _text_components(staging: Staging, docs: DataFrame, texts: DataFrame) -> Dat
     """The component of every text that has links: id and component."""
     sketches = texts.select("text_id", "n_shingles", "registers")
     shared = _shared_buckets(staging, texts)
-    hubs = staging.write(_hubs(shared), "hubs")
-    pairs = _of_pair(_of_pair(_candidates(shared, hubs), sketches, "a"), sketches, "b")
+    families = staging.write(_families(shared), "families")
+    pairs = _of_pair(_of_pair(_candidates(shared, families), sketches, "a"), sketches, "b")
     likely = pairs.filter(_likely("a_registers", "b_registers", "a_n_shingles", "b_n_shingles"))
     links = _links(staging, docs, likely.select("a", "b"))
     labels = components(staging, links, "first")
-    further = staging.write(_open_links(staging, docs, shared, hubs, labels, sketches), "further")
+    further = staging.write(_open_links(staging, docs, families, labels, sketches), "further")
     staging.drop("open-sets")
     return labels if further.isEmpty() else components(staging, links.union(further), "all")
 
