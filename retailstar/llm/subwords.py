@@ -35,7 +35,7 @@ VARIANTS = 2
 #: A merge is skipped or not depending on its piece and its place modulo this.
 PLACES = 4
 #: Segmentations that a worker remembers per variant, in each of two generations.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 #: Up to this many characters, scanning a list is faster than keeping a heap.
 SHORT_PART = 48
 
