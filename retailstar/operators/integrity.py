@@ -12,6 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.functions import least_row
+from retailstar.schema import FACT_COLUMNS
+
 # The fact table's foreign keys: constraint name, fact column, dimension, dimension key.
 FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("customer", "customer_id", "dim_customer", "customer_id"),
@@ -102,3 +105,42 @@ def warehouse_integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
         if t != "loaded_facts"
     ]
     return reduce(DataFrame.unionByName, dims, found)
+
+
+def facts_by_key_check(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every fact with the declared key that it breaks, ``constraint``, or NULL if it can stay.
+
+    A fact without one of its dimension rows breaks the first such foreign key.
+    Of the others that share an id, the least row stays and the rest break
+    'primary_key', further copies of the row that stays included. Broken values
+    and repeated ids are few, so the facts are joined with small tables, and
+    only facts of repeated ids are grouped.
+    """
+    dangling = check_foreign_keys(fact, dims)
+    found = fact.select(*FACT_COLUMNS)
+    for name, column, _, _ in FOREIGN_KEYS:
+        values = dangling.where(F.col("constraint") == name).select(
+            F.col("value").alias(f"_{name}_value"), F.lit(name).alias(f"_{name}")
+        )
+        found = found.join(values, F.col(column).cast("string").eqNullSafe(F.col(f"_{name}_value")), "left")
+    found = found.select(*FACT_COLUMNS, F.coalesce(*[f"_{name}" for name, *_ in FOREIGN_KEYS]).alias("constraint"))
+    sound = found.where(F.col("constraint").isNull())
+    repeated = repeated_keys(sound, "transaction_id").select("transaction_id")
+    contested = sound.join(repeated, "transaction_id", "left_semi")
+    copies = contested.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    least = contested.groupBy("transaction_id").agg(least_row(FACT_COLUMNS).alias("_least"))
+    stays = F.struct(*FACT_COLUMNS).eqNullSafe(F.col("_least"))
+    verdicts = copies.join(least, "transaction_id").select(
+        *FACT_COLUMNS,
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1).cast("long"), F.col("_copies")),
+                lambda copy: F.when(~(stays & (copy == 1)), F.lit("primary_key")),
+            )
+        ).alias("constraint"),
+    )
+    return (
+        found.where(F.col("constraint").isNotNull())
+        .unionByName(sound.join(repeated, "transaction_id", "left_anti"))
+        .unionByName(verdicts)
+    )

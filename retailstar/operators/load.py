@@ -23,13 +23,14 @@ holding a third of the feed is likewise pre-aggregated per task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions import arrival_key, date_attributes
 from retailstar.operators.rules import DEFAULT_RULES, Rule, broken_rule
-from retailstar.schema import FACT_COLUMNS
+from retailstar.schema import FACT_COLUMNS, TOTAL
 
 STATUSES = ("unmatched", "rejected", "repeated", "loaded")
 
@@ -90,15 +91,15 @@ def customer_changes(rows: DataFrame, existing_log: DataFrame) -> DataFrame:
     An absent customer is inserted even with the name ''; a non-empty name then
     overwrites, and the latest non-empty name in arrival order wins; '' never
     overwrites. Every stored name keeps ``set_order``, the arrival key of the
-    latest sale that had it (NULL for names loaded before any sale), and a row is
+    latest sale that had it (NULL for '' and for names loaded before any sale, so
+    that a name on any sale replaces them), and a row is
     written only if it is newer than the stored one: replaying an older batch
     after a newer one changes nothing. A newer sale that confirms the stored
     name is written too, or a sale between the two, loaded late, would win.
     """
     nonempty = F.col("customer_name") != F.lit("")
     incoming = rows.groupBy("customer_id").agg(
-        F.max(F.when(nonempty, F.struct(F.col("_order").alias("o"), F.col("customer_name").alias("v")))).alias("_m"),
-        F.min("_order").alias("_first"),
+        F.max(F.when(nonempty, F.struct(F.col("_order").alias("o"), F.col("customer_name").alias("v")))).alias("_m")
     )
     # Only the log rows of customers in this load are aggregated.
     touched = existing_log.join(incoming.select("customer_id"), "customer_id", "left_semi")
@@ -115,7 +116,7 @@ def customer_changes(rows: DataFrame, existing_log: DataFrame) -> DataFrame:
         .select(
             "customer_id",
             F.coalesce(latest, F.lit("")).alias("customer_name"),
-            F.coalesce(latest_order, F.col("_first")).alias("set_order"),
+            latest_order.alias("set_order"),
             is_new.alias("is_new"),
         )
     )
@@ -156,6 +157,47 @@ def first_loadable(classified: DataFrame) -> DataFrame:
     )
 
 
+_COMPARED = {"product_id": "product_id", "customer_id": "customer_id", "store_id": "store_id", "t_date": "date_id",
+             "quantity": "quantity"}
+
+
+def ignored_corrections(classified: DataFrame, facts: DataFrame) -> DataFrame:
+    """Latest deliveries that a stored fact of the same id contradicts.
+
+    Returns the delivery as a fact, its ingest_ts and stored_total, the sum over
+    the id's stored facts. Supplier and total come from the master and are not
+    compared. Each id is one row before the facts are joined.
+    """
+    last = F.max(F.struct(F.col("_order"), *[F.col(c) for c in _FACT_VALUES], F.col("ingest_ts"))).alias("_m")
+    latest = loadable(classified).groupBy("transaction_id").agg(last)
+    differs = reduce(
+        Column.__or__, [~F.col(f"_m.{given}").eqNullSafe(F.col(stored)) for given, stored in _COMPARED.items()]
+    )
+    return (
+        facts.join(latest, "transaction_id")
+        .withColumn("_differs", differs)
+        .groupBy("transaction_id")
+        .agg(
+            F.max("_differs").alias("_differs"),
+            F.max("_m").alias("_m"),  # the same on all rows of an id
+            F.sum("total_sale").cast(TOTAL).alias("stored_total"),
+        )
+        .where("_differs")
+        .select(
+            "transaction_id",
+            "_m.product_id",
+            "_m.customer_id",
+            "_m.store_id",
+            F.col("_m.t_date").alias("date_id"),
+            "_m.supplier_id",
+            "_m.quantity",
+            "_m.total_sale",
+            "_m.ingest_ts",
+            "stored_total",
+        )
+    )
+
+
 def row_counts(classified: DataFrame) -> DataFrame:
     """One row: rows_read, unmatched, rejected, loadable and the id range read."""
     st = F.col("status")

@@ -43,6 +43,17 @@ def _intervals(versions: DataFrame, key: str) -> DataFrame:
     return versions.withColumn("valid_to", F.lead("valid_from").over(w))
 
 
+def corrected_products(products: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The product master after all revisions: the latest one of each product replaces its row.
+
+    Of revisions at the same instant the least row wins. Revised products that
+    the master lacks are added.
+    """
+    latest = revisions.groupBy("product_id").agg(F.max("revised_at").alias("revised_at"))
+    revised = dedup_product_master(revisions.join(latest, ["product_id", "revised_at"]))
+    return dedup_product_master(products).join(revised, "product_id", "left_anti").unionByName(revised)
+
+
 def product_versions(products: DataFrame, revisions: DataFrame) -> DataFrame:
     """Versions of each product: the master row from the beginning, then each revision.
 

@@ -10,6 +10,7 @@ they are given one.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,12 @@ from retailstar.operators import load as L
 from retailstar.operators import masters as M
 from retailstar.operators import rules as R
 from retailstar.plans import reports as RP
+from retailstar.plans.catalog import STAR_SCHEMA, create_star_schema, describe_star_schema
 from retailstar.plans.warehouse import Warehouse
 from retailstar.schema import FACT_COLUMNS
 from retailstar.session import new_work_dir, shared_dir
 from retailstar.sources import extract as X
-from retailstar.sources.tables import read_table
+from retailstar.sources.tables import read_table, table_path
 
 STAR_TABLES = ("loaded_facts", "dim_product", "dim_customer", "dim_store", "dim_supplier", "dim_date")
 FEED_LOAD_ID = "feed"
@@ -286,9 +288,78 @@ def feed_top_stores(spark, source_dir):
 
 
 def refresh_summary_after_load(spark, source_dir):
-    """Load the feed into the existing warehouse, then rebuild the stored summary."""
+    """Load the feed into the existing warehouse, then rebuild the stored summary.
+
+    The summary is the one that :func:`store_product_analysis` stores, under the same name.
+    """
+    wh, _ = incremental_load(spark, source_dir, FEED_LOAD_ID)
+    return _stored_summary(spark, wh.star(), summary_path(spark, source_dir))
+
+
+def retry_lost_sales(spark, source_dir):
+    """Load the feed, correct the product master, and load the sales that were lost before.
+
+    Returns the facts that the retry adds.
+    """
+    wh = batch_load(spark, source_dir, FEED_LOAD_ID)
+    t = partial(_t, spark, source_dir)
+
+    def enrich(feed: DataFrame) -> DataFrame:
+        return E.enrich_all(feed, M.corrected_products(t("products"), t("product_revisions")), t("customers"))
+
+    return wh.facts_of(wh.retry_lost_sales(enrich, f"{FEED_LOAD_ID}-retry").load_id)
+
+
+def ignored_corrections(spark, source_dir):
+    """Load the feed into the existing warehouse; list the sales whose latest delivery it ignored."""
     wh, _ = incremental_load(spark, source_dir, FEED_LOAD_ID)
-    return RP.store_product_analysis(wh.star(), wh.path("store_product_analysis"))
+    feed = _t(spark, source_dir, "txn_feed")
+    return L.ignored_corrections(L.classify(masters_enricher(spark, source_dir)(feed)), wh.fact())
+
+
+def restated_months(spark, source_dir):
+    """Load the feed into the existing warehouse; show which past months that changed."""
+    wh, report = incremental_load(spark, source_dir, FEED_LOAD_ID)
+    return RP.restated_months(wh.stored("transaction_fact"), report.load_id)
+
+
+def customer_year_sales(spark, source_dir):
+    """Name the existing warehouse's tables, load the feed, and ask those names for yearly sales."""
+    wh = seeded_warehouse(spark, source_dir)
+    wh.register_views()
+    wh.load(_t(spark, source_dir, "txn_feed"), masters_enricher(spark, source_dir), FEED_LOAD_ID)
+    return spark.sql(RP.CUSTOMER_YEAR_SALES)
+
+
+def repair_keys(star: dict[str, DataFrame], path: str) -> tuple[DataFrame, DataFrame]:
+    """Split the facts into a table whose declared keys hold and a quarantine of the rest.
+
+    Both are written at once, to folders below ``path`` that are tables of their
+    own; the given facts are only read. Returns the repaired facts, which can
+    replace ``loaded_facts`` in the star, and the quarantine with the constraint
+    that each row breaks.
+    """
+    spark = star["loaded_facts"].sparkSession
+    checked = I.facts_by_key_check(star["loaded_facts"], star)
+    checked.withColumn("kept", F.col("constraint").isNull()).write.partitionBy("kept").parquet(path)
+    stored = spark.read.schema(checked.schema.add("kept", "boolean")).parquet(path)
+    return stored.where("kept").select(*FACT_COLUMNS), stored.where("not kept").drop("kept")
+
+
+def warehouse_key_repair(spark, source_dir):
+    """Repair the existing fact table's keys; returns the quarantined facts."""
+    _, quarantine = repair_keys(given_star(spark, source_dir), new_work_dir(spark, "key-repair"))
+    return quarantine
+
+
+def star_schema_create(spark, source_dir):
+    """Complete a star schema that has only its store and date dimensions, and describe it."""
+    database = f"retail_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    for table in ("dim_store", "dim_date"):
+        spark.catalog.createTable(f"{database}.{table}", table_path(source_dir, table), "parquet", STAR_SCHEMA[table])
+    create_star_schema(spark, database, new_work_dir(spark, "star-schema"))
+    return describe_star_schema(spark, database)
 
 
 # -- reports over the given warehouse ------------------------------------------------
@@ -327,17 +398,20 @@ def summary_path(spark, source_dir) -> str:
     return f"{shared_dir(spark)}/retailstar/store_product_analysis/{source}"
 
 
+def _stored_summary(spark, star, path: str) -> DataFrame:
+    RP.store_product_analysis(star, path)
+    spark.sql("DROP TABLE IF EXISTS store_product_analysis")  # an external table: its files stay
+    spark.catalog.createTable("store_product_analysis", path, "parquet", RP.SUMMARY_SCHEMA)
+    return spark.table("store_product_analysis")
+
+
 def store_product_analysis(spark, source_dir, path: str | None = None):
     """Rebuild the stored store-by-product summary of the existing warehouse and read it back.
 
     Every run replaces the table, which SQL in this session can read as
     ``store_product_analysis``.
     """
-    path = path or summary_path(spark, source_dir)
-    RP.store_product_analysis(given_star(spark, source_dir), path)
-    spark.sql("DROP TABLE IF EXISTS store_product_analysis")  # an external table: its files stay
-    spark.catalog.createTable("store_product_analysis", path, "parquet", RP.SUMMARY_SCHEMA)
-    return spark.table("store_product_analysis")
+    return _stored_summary(spark, given_star(spark, source_dir), path or summary_path(spark, source_dir))
 
 
 def olap_reports(spark, source_dir):

@@ -318,15 +318,13 @@ WITH {LOADABLE_CTE},
 latest AS (SELECT customer_id, customer_name, ingest_ts, transaction_id FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_ARRIVAL_DESC}) AS rn
   FROM ok WHERE customer_name <> '') WHERE rn = 1),
-first AS (SELECT customer_id, ingest_ts, transaction_id FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {ARRIVAL_ORDER}) AS rn FROM ok) WHERE rn = 1)
+buyers AS (SELECT DISTINCT customer_id FROM ok)
 SELECT customer_id, customer_name, CAST(NULL AS TIMESTAMPTZ) AS set_at, CAST(NULL AS BIGINT) AS set_by
 FROM dim_customer
 UNION ALL
-SELECT f.customer_id, coalesce(l.customer_name, ''), coalesce(l.ingest_ts, f.ingest_ts),
-       coalesce(l.transaction_id, f.transaction_id)
-FROM first f LEFT JOIN latest l ON l.customer_id = f.customer_id
-WHERE f.customer_id NOT IN (SELECT customer_id FROM dim_customer)
+SELECT b.customer_id, coalesce(l.customer_name, ''), l.ingest_ts, l.transaction_id
+FROM buyers b LEFT JOIN latest l ON l.customer_id = b.customer_id
+WHERE b.customer_id NOT IN (SELECT customer_id FROM dim_customer)
 UNION ALL
 SELECT l.customer_id, l.customer_name, l.ingest_ts, l.transaction_id
 FROM latest l JOIN dim_customer d ON d.customer_id = l.customer_id

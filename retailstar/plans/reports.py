@@ -11,8 +11,8 @@ least transaction_id (ties by the least value), one of the values the group
 holds, so the result is deterministic.
 
 ``star`` is a dict of DataFrames: ``loaded_facts`` and the five ``dim_`` tables.
-A fact table read from the warehouse also carries ``sale_year``; a year filter
-then prunes partitions.
+Year reports read only the dates of their year. A fact table read from the
+warehouse also carries ``sale_year``, which prunes partitions.
 """
 
 from __future__ import annotations
@@ -37,10 +37,14 @@ def _dim_date(star: Star) -> DataFrame:
 
 def _facts(star: Star, year: int | None = None) -> DataFrame:
     f = star["loaded_facts"]
-    if year is not None and "sale_year" in f.columns:
-        # sale_year = year(date_id), and dim_date.year is derived from the date
-        # the same way, so this prunes partitions without changing the result.
-        f = f.where(F.col("sale_year") == year)
+    if year is not None:
+        # Every fact that joins a date of the year lies between its first and last
+        # date, so the bounds reach the scan without changing the result.
+        dates = _in_year(star, year).agg(F.min("date_id").alias("first"), F.max("date_id").alias("last")).first()
+        f = f.where(F.col("date_id").between(F.lit(dates["first"]).cast("date"), F.lit(dates["last"]).cast("date")))
+        if "sale_year" in f.columns:
+            # Partitions are pruned too: sale_year is year(date_id), as dim_date.year is.
+            f = f.where(F.col("sale_year") == year)
     return f.select(*FACT_COLUMNS)
 
 
@@ -321,6 +325,39 @@ def approx_customers_with_sale(star: Star, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def restated_months(stored_facts: DataFrame, load_id: str) -> DataFrame:
+    """Months that held facts before a load and gained some by it, with their totals before and after.
+
+    ``stored_facts`` name the load that wrote them (NULL for those of the base),
+    so the state before the load is read from the same scan.
+    """
+    added = F.coalesce(F.col("load_id") == load_id, F.lit(False))
+    return (
+        stored_facts.groupBy(F.year("date_id").alias("year"), F.month("date_id").alias("month"))
+        .agg(
+            F.count_if(added).alias("sales_added"),
+            F.count_if(~added).alias("_before"),
+            F.sum(F.when(~added, F.col("total_sale"))).cast(TOTAL).alias("total_before"),
+            F.sum("total_sale").cast(TOTAL).alias("total_after"),
+        )
+        .where("sales_added > 0 and _before > 0")
+        .drop("_before")
+    )
+
+
+#: Revenue per customer and year, over the names that ``Warehouse.register_views`` sets.
+#: Facts are summed by customer and date before the dimensions are joined.
+CUSTOMER_YEAR_SALES = """
+SELECT c.customer_id, c.customer_name, d.year,
+       sum(f.sales) AS sales, sum(f.units) AS units, CAST(sum(f.total) AS DECIMAL(28, 2)) AS total
+FROM (SELECT customer_id, date_id, count(*) AS sales, sum(quantity) AS units, sum(total_sale) AS total
+      FROM transaction_fact GROUP BY customer_id, date_id) f
+JOIN dim_customer c ON c.customer_id = f.customer_id
+JOIN dim_date d ON d.date = f.date_id
+GROUP BY c.customer_id, c.customer_name, d.year
+"""
+
+
 def olap_reports(star: Star, summary_path: str, year: int = 2017) -> dict[str, DataFrame]:
     """The whole report script: nine reports, the last one stored as a summary table."""
     return {

@@ -14,8 +14,11 @@ Layout (all under ``root``):
   report on one year reads one folder, and then by blocks of ids, so that the
   duplicate check of a load reads only the blocks of its own ids. Each row
   also records the load and batch that wrote it, which makes a replayed batch
-  recognise its own rows.
-* ``rejects`` and ``load_metrics``: one folder per (load, batch), replaced as a
+  recognise its own rows. Small files can be merged
+  (:mod:`retailstar.plans.fact_files`).
+* ``lost_sales``: the raw feed rows that a load could not take, to be tried
+  again once the masters are mended.
+* ``rejects``, ``lost_sales`` and ``load_metrics``: one folder per (load, batch), replaced as a
   whole, so a replayed batch rewrites the same rows instead of adding more.
 * ``store_product_analysis``: the stored summary, replaced in full.
 
@@ -33,7 +36,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +46,7 @@ from pyspark.util import inheritable_thread_target
 from retailstar.functions import arrival_key
 from retailstar.operators import load as L
 from retailstar.operators.rules import DEFAULT_RULES, Rule
+from retailstar.plans.fact_files import FactFiles
 from retailstar.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -53,6 +57,7 @@ from retailstar.schema import (
     FACT,
     FACT_COLUMNS,
     FEED,
+    FEED_COLUMNS,
 )
 from retailstar.session import spread
 from retailstar.sources.storage import exists, remove_own_folder
@@ -110,10 +115,11 @@ STORED: dict[str, T.StructType] = {
     "dim_customer": CUSTOMER_LOG,
     "transaction_fact": STORED_FACT,
     "rejects": T.StructType(REJECT.fields + PER_BATCH),
+    "lost_sales": T.StructType(FEED.fields + PER_BATCH),
     "load_metrics": T.StructType(METRICS.fields + PER_BATCH),
 }
 PARTITIONED = {"transaction_fact": ["sale_year", "id_block"], "rejects": ["load_id", "batch_id"],
-               "load_metrics": ["load_id", "batch_id"]}
+               "lost_sales": ["load_id", "batch_id"], "load_metrics": ["load_id", "batch_id"]}
 
 # Classified rows of a load in progress, one folder per (load, batch).
 STAGING = "_staging"
@@ -160,6 +166,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base or {}
+        self.fact_files = FactFiles(spark, self.root, STORED_FACT, IDS_PER_BLOCK)
+        self._named = False
 
     # -- storage -----------------------------------------------------------
 
@@ -188,6 +196,8 @@ class Warehouse:
 
     def written(self, table: str) -> DataFrame:
         """The table's own rows, with the fixed schema; empty if nothing was written yet."""
+        if table == "transaction_fact":
+            return self.fact_files.rows()
         if not exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], STORED[table])
         return self.spark.read.schema(STORED[table]).parquet(self.path(table))
@@ -213,7 +223,12 @@ class Warehouse:
         return self.written(table) if base is None else base.unionByName(self.written(table))
 
     def register_views(self) -> None:
-        """Make the fact table and the dimensions readable in SQL, by name, in this session."""
+        """Make the fact table and the dimensions readable in SQL, by name, in this session.
+
+        Every load through this object renews the names, so they always show
+        what the last finished load left.
+        """
+        self._named = True
         for name, table in self.star().items():
             table.createOrReplaceTempView("transaction_fact" if name == "loaded_facts" else name)
 
@@ -240,7 +255,7 @@ class Warehouse:
         writer = out.write.mode("append")
         if table in PARTITIONED:
             writer = writer.partitionBy(*PARTITIONED[table])
-        writer.parquet(self.path(table))
+        writer.parquet(self.fact_files.append_path() if table == "transaction_fact" else self.path(table))
         return int(obs.get["rows"])
 
     def _replace_batch(self, table: str, df: DataFrame, load_id: str, batch_id: int) -> None:
@@ -303,6 +318,23 @@ class Warehouse:
     def rejects(self) -> DataFrame:
         return self.stored("rejects")
 
+    def lost_sales(self) -> DataFrame:
+        """Feed rows that no load could take so far, of ids that have no fact."""
+        lost = self.stored("lost_sales").select(*FEED_COLUMNS)
+        return lost.join(self.stored("transaction_fact").select("transaction_id"), "transaction_id", "left_anti").select(
+            *FEED_COLUMNS
+        )
+
+    def retry_lost_sales(self, enrich: Enricher, load_id: str, rules: tuple[Rule, ...] = DEFAULT_RULES) -> LoadReport:
+        """Load the lost sales again, enriched with masters that have changed since.
+
+        Rows that still fail stay where they are for the next retry, and rows
+        that load now are no longer lost. ``load_id`` names this retry.
+        """
+        batch = self.begin(self.lost_sales(), enrich, load_id, 0, rules)
+        batch.keeps_lost = False  # they are kept already
+        return batch.write_all()
+
     def facts_of(self, load_id: str) -> DataFrame:
         """The facts one load appended."""
         return self.stored("transaction_fact").where(F.col("load_id") == load_id).select(*FACT_COLUMNS)
@@ -327,6 +359,7 @@ class LoadBatch:
         self.load_id = load_id
         self.batch_id = batch_id
         self.label = f"{load_id}_{batch_id}"
+        self.keeps_lost = True
         self.added: dict[str, int] = {}
 
     def counts(self) -> dict:
@@ -339,22 +372,24 @@ class LoadBatch:
         """Stored fact ids that the batch may repeat: transaction_id and _own.
 
         ``_own`` says that only this batch has written the id, in an earlier
-        attempt. Only the id blocks of the batch are read, none for a batch
-        without loadable rows, so one old redelivered id costs one more block.
+        attempt. Only the id blocks of the batch are read, and in them only row
+        groups between the batch's own ids; none for a batch without loadable
+        rows. There are few blocks, as they are wide.
         """
-        blocks = L.loadable(self.classified).select(id_block(F.col("transaction_id")).alias("id_block"))
-        read = [row.id_block for row in blocks.distinct().collect()]  # few: blocks are wide
+        ids = L.loadable(self.classified).groupBy(id_block(F.col("transaction_id")).alias("id_block"))
+        read = ids.agg(F.min("transaction_id").alias("low"), F.max("transaction_id").alias("high")).collect()
         mine = (F.col("load_id") == F.lit(self.load_id)) & (F.col("batch_id") == F.lit(self.batch_id))
         return (
             self.wh.stored("transaction_fact")
-            .where(F.col("id_block").isin(read) if read else F.lit(False))
+            .where(F.col("id_block").isin([row.id_block for row in read]))
+            .where(reduce(Column.__or__, [F.col("transaction_id").between(r.low, r.high) for r in read], F.lit(False)))
             .groupBy("transaction_id")
             .agg(F.min(F.coalesce(mine, F.lit(False))).alias("_own"))
         )
 
     def write_all(self) -> LoadReport:
         """Every step: rejects, dimensions and the counts at once, then facts, then metrics."""
-        self._concurrently([self.write_rejects, self.write_dimensions, self.counts])
+        self._concurrently([self.write_rejects, self.write_lost, self.write_dimensions, self.counts])
         self.write_facts()
         return self.write_metrics()
 
@@ -370,6 +405,13 @@ class LoadBatch:
         )
         self.wh._replace_batch("rejects", rejects, self.load_id, self.batch_id)
 
+    def write_lost(self) -> None:
+        """Keep the raw feed rows that are unmatched or rejected, to try them again later."""
+        if self.keeps_lost:
+            raw = [F.col(f"_order._r_{c}").alias(c) for c in FEED_COLUMNS]
+            lost = self.classified.where(F.col("status") != "loadable").select(raw)
+            self.wh._replace_batch("lost_sales", lost, self.load_id, self.batch_id)
+
     def write_dimensions(self) -> None:
         """Insert new keys into the five dimensions; the five writes run as concurrent jobs.
 
@@ -430,4 +472,6 @@ class LoadBatch:
         self.wh._replace_batch("load_metrics", metrics.coalesce(1), self.load_id, self.batch_id)
         if self.staging is not None:
             remove_own_folder(self.wh.spark, self.staging)
+        if self.wh._named:
+            self.wh.register_views()
         return LoadReport(self.load_id, self.batch_id, self.added, row)
