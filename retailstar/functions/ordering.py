@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 from retailstar.schema import FEED_COLUMNS
 
 
-def _feed_col(c: str, within: str | None) -> Column:
-    return F.col(f"{within}.{c}" if within else c)
+def _feed_col(c: str, within: str | None, prefix: str = "") -> Column:
+    return F.col(f"{within}.{prefix}{c}" if within else c)
 
 
-def arrival_key(within: str | None = None) -> Column:
+def arrival_key(within: str | None = None, prefix: str = "") -> Column:
     """Arrival order of feed rows: ingest_ts, then transaction_id, then the least row.
 
-    ``within`` names a struct column holding the raw feed values, if any.
+    ``within`` names a struct column holding the raw feed values, if any, under
+    names with a prefix. Another order key is such a struct too.
     """
     return F.struct(
-        _feed_col("ingest_ts", within).alias("_k0"),
-        _feed_col("transaction_id", within).alias("_k1"),
-        *[_feed_col(c, within).alias(f"_r_{c}") for c in FEED_COLUMNS],
+        _feed_col("ingest_ts", within, prefix).alias("_k0"),
+        _feed_col("transaction_id", within, prefix).alias("_k1"),
+        *[_feed_col(c, within, prefix).alias(f"_r_{c}") for c in FEED_COLUMNS],
     )
 
 

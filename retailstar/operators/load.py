@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions import arrival_key, date_attributes
 from retailstar.operators.rules import DEFAULT_RULES, Rule, broken_rule
-from retailstar.schema import FACT_COLUMNS, TOTAL
+from retailstar.schema import FACT_COLUMNS, FEED_COLUMNS, TOTAL
 
 STATUSES = ("unmatched", "rejected", "repeated", "loaded")
 
@@ -63,6 +63,11 @@ def loadable(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "loadable")
 
 
+def raw_feed(classified: DataFrame) -> DataFrame:
+    """Classified rows as they were fed, from their order key."""
+    return classified.select([F.col(f"_order._r_{c}").alias(c) for c in FEED_COLUMNS])
+
+
 def first_names(rows: DataFrame, key: str, name: str) -> DataFrame:
     """One row per key with the name of its earliest row in arrival order."""
     return (

@@ -28,10 +28,12 @@ SELECT customer_id, customer_name FROM (
 
 PRICE_EXPR = "coalesce(CAST(CAST(price AS VARCHAR) AS DECIMAL(12,2)), CAST(0 AS DECIMAL(12,2)))"
 
-# Every feed row enriched where its product matches; the base of the loads.
-ENRICHED_CTE = f"""
+
+def enriched_cte(feed: str = "txn_feed", products: str = DEDUP_PRODUCT_MASTER_SQL) -> str:
+    """Every row of a feed enriched where its product matches; the base of the loads."""
+    return f"""
 p AS (SELECT product_id AS pid, product_name, supplier_id, supplier_name, {PRICE_EXPR} AS price
-      FROM ({DEDUP_PRODUCT_MASTER_SQL})),
+      FROM ({products})),
 c AS (SELECT customer_id AS cid, customer_name AS cname FROM ({DEDUP_CUSTOMER_MASTER_SQL})),
 e AS (
   SELECT f.transaction_id, f.ingest_ts, f.product_id, f.customer_id, f.store_id, f.store_name,
@@ -39,11 +41,14 @@ e AS (
          p.supplier_name, p.price, coalesce(c.cname, '') AS customer_name,
          TRY_CAST(CAST(coalesce(f.quantity, 0) AS DECIMAL(10,0)) * p.price AS DECIMAL(18,2)) AS total_sale,
          f.time_id, f.quantity AS quantity_raw, p.pid IS NOT NULL AS matched
-  FROM txn_feed f
+  FROM {feed} f
   LEFT JOIN p ON f.product_id = p.pid
   LEFT JOIN c ON f.customer_id = c.cid)
 """
 
+
+ENRICHED_CTE = enriched_cte()
+
 # As ENRICHED_CTE, with the master versions in force at each sale's arrival:
 # the latest revision with revised_at <= ingest_ts (least row on ties), else
 # the deduplicated master row.

@@ -7,9 +7,11 @@ under their table names. The tests run it next to the Spark job and compare.
 from retailstar.operators.reference_sql import (
     ARRIVAL_ORDER,
     ASOF_ENRICHED_CTE,
+    DEDUP_PRODUCT_MASTER_SQL,
     DEFAULT_RULE_CASE,
     ENRICHED_CTE,
     STRICT_RULE_PAIRS,
+    enriched_cte,
 )
 
 
@@ -330,3 +332,91 @@ SELECT l.customer_id, l.customer_name, l.ingest_ts, l.transaction_id
 FROM latest l JOIN dim_customer d ON d.customer_id = l.customer_id
 WHERE l.customer_name <> d.customer_name
 """
+
+# -- repairs and reports across loads --------------------------------------------
+
+_LOST_CTE = f"""
+lost AS (WITH {ENRICHED_CTE}
+  SELECT transaction_id, product_id, customer_id, store_id, store_name, time_id, t_date,
+         quantity_raw AS quantity, ingest_ts
+  FROM e WHERE NOT matched OR ({DEFAULT_RULE_CASE}) IS NOT NULL)
+"""
+
+_CORRECTED_PRODUCTS_SQL = f"""
+WITH newest AS (SELECT product_id, product_name, supplier_id, supplier_name, price FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY revised_at DESC,
+    product_name NULLS FIRST, supplier_id NULLS FIRST, supplier_name NULLS FIRST, price NULLS FIRST) AS rn
+  FROM product_revisions) WHERE rn = 1)
+SELECT * FROM newest
+UNION ALL
+SELECT * FROM ({DEDUP_PRODUCT_MASTER_SQL}) WHERE product_id NOT IN (SELECT product_id FROM newest)
+"""
+
+RETRY_LOST_SALES_SQL = f"""
+WITH {_LOST_CTE}, {_loadable(enriched_cte("lost", _CORRECTED_PRODUCTS_SQL))}
+SELECT {FACT_PROJECTION} FROM firsts
+WHERE transaction_id NOT IN (SELECT transaction_id FROM ({WAREHOUSE_BATCH_LOAD_SQL}))
+"""
+
+WAREHOUSE_KEY_REPAIR_SQL = """
+WITH f AS (SELECT *, CASE
+    WHEN customer_id NOT IN (SELECT customer_id FROM dim_customer) THEN 'customer'
+    WHEN date_id NOT IN (SELECT date FROM dim_date) THEN 'date'
+    WHEN product_id NOT IN (SELECT product_id FROM dim_product) THEN 'product'
+    WHEN store_id NOT IN (SELECT store_id FROM dim_store) THEN 'store'
+    WHEN supplier_id NOT IN (SELECT supplier_id FROM dim_supplier) THEN 'supplier' END AS broken
+  FROM loaded_facts)
+SELECT transaction_id, product_id, customer_id, store_id, date_id, supplier_id, quantity, total_sale,
+       coalesce(broken, 'primary_key') AS "constraint"
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, broken IS NULL
+        ORDER BY product_id, customer_id, store_id, date_id, supplier_id, quantity, total_sale) AS rn FROM f)
+WHERE broken IS NOT NULL OR rn > 1
+"""
+
+IGNORED_CORRECTIONS_SQL = f"""
+WITH {LOADABLE_CTE},
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_ARRIVAL_DESC}) AS rn_last FROM ok)
+  WHERE rn_last = 1),
+stored AS ({WAREHOUSE_INCREMENTAL_LOAD_SQL})
+SELECT l.transaction_id, l.product_id, l.customer_id, l.store_id, l.t_date AS date_id, l.supplier_id,
+       l.quantity, l.total_sale, l.ingest_ts, CAST(sum(s.total_sale) AS DECIMAL(28,2)) AS stored_total
+FROM latest l JOIN stored s ON s.transaction_id = l.transaction_id
+GROUP BY ALL
+HAVING bool_or((s.product_id, s.customer_id, s.store_id, s.date_id, s.quantity)
+  IS DISTINCT FROM (l.product_id, l.customer_id, l.store_id, l.t_date, l.quantity))
+"""
+
+RESTATED_MONTHS_SQL = f"""
+WITH changes AS (
+  SELECT date_id, total_sale, 0 AS added FROM loaded_facts
+  UNION ALL SELECT date_id, total_sale, 1 FROM ({LOAD_FACT_SQL}))
+SELECT CAST(year(date_id) AS INTEGER) AS year, CAST(month(date_id) AS INTEGER) AS month,
+       CAST(sum(added) AS BIGINT) AS sales_added,
+       CAST(sum(total_sale) FILTER (added = 0) AS DECIMAL(28,2)) AS total_before,
+       CAST(sum(total_sale) AS DECIMAL(28,2)) AS total_after
+FROM changes GROUP BY 1, 2 HAVING min(added) = 0 AND max(added) = 1
+"""
+
+CUSTOMER_YEAR_SALES_SQL = f"""
+SELECT c.customer_id, c.customer_name, d.year, CAST(count(*) AS BIGINT) AS sales,
+       CAST(sum(f.quantity) AS BIGINT) AS units, CAST(sum(f.total_sale) AS DECIMAL(28,2)) AS total
+FROM ({WAREHOUSE_INCREMENTAL_LOAD_SQL}) f
+JOIN ({UPSERT_DIM_CUSTOMER_SQL}) c ON c.customer_id = f.customer_id
+JOIN ({LOAD_DIM_DATE_SQL}) d ON d.date = f.date_id
+GROUP BY c.customer_id, c.customer_name, d.year
+"""
+
+_ID_ORDER = ARRIVAL_ORDER.replace("ingest_ts, transaction_id", "transaction_id, ingest_ts")
+
+POLLED_STREAM_LOAD_SQL = f"""
+WITH {LOADABLE_CTE},
+named AS (
+  SELECT 'dim_product' AS dimension, product_id AS member_id, product_name AS member_name, ok.* FROM ok
+  UNION ALL SELECT 'dim_store', store_id, store_name, ok.* FROM ok
+  UNION ALL SELECT 'dim_supplier', supplier_id, supplier_name, ok.* FROM ok
+  UNION ALL SELECT 'dim_customer', customer_id, customer_name, ok.* FROM ok)
+SELECT dimension, member_id, member_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY dimension, member_id ORDER BY {_ID_ORDER}) AS rn FROM named)
+WHERE rn = 1
+"""

@@ -162,8 +162,10 @@ class LoadReport:
 class Warehouse:
     """The star schema under ``root``; see the module docstring for the layout."""
 
-    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None,
+                 order: Callable[[str | None], Column] = arrival_key):
         self.spark = spark
+        self.order = order
         self.root = root.rstrip("/")
         self.base = base or {}
         self.fact_files = FactFiles(spark, self.root, STORED_FACT, IDS_PER_BLOCK)
@@ -175,15 +177,18 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None) -> Warehouse:
+    def create(cls, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None,
+               order: Callable[[str | None], Column] = arrival_key) -> Warehouse:
         """Open the warehouse at ``root``; a table comes into being with its first rows.
 
         Existing tables are kept. A table that has no rows yet reads as empty
         with its fixed schema, so nothing has to be written up front. ``base``
         names an existing star schema to build on (``loaded_facts`` and the
         five dimensions); it must be given again whenever the warehouse is opened.
+        ``order`` decides which sale counts as the first of an id, product or
+        store; give ``id_order_key`` when the feed comes in the order of its ids.
         """
-        return cls(spark, root, base)
+        return cls(spark, root, base, order)
 
     def describe(self) -> DataFrame:
         """table_name, column_name, data_type of every stored table, in column order."""
@@ -301,7 +306,7 @@ class Warehouse:
         table when that table is written.
         """
         staging = f"{self.path(STAGING)}/load_id={load_id}/batch_id={batch_id}"
-        L.classify(enrich(spread(feed)), rules, arrival_key).write.mode("overwrite").parquet(staging)
+        L.classify(enrich(spread(feed)), rules, self.order).write.mode("overwrite").parquet(staging)
         classified = self.spark.read.parquet(staging)
         return LoadBatch(self, classified, load_id, batch_id, staging)
 
@@ -389,7 +394,7 @@ class LoadBatch:
 
     def write_all(self) -> LoadReport:
         """Every step: rejects, dimensions and the counts at once, then facts, then metrics."""
-        self._concurrently([self.write_rejects, self.write_lost, self.write_dimensions, self.counts])
+        self._concurrently([self.write_rejects, self.write_dimensions, self.counts])
         self.write_facts()
         return self.write_metrics()
 
@@ -400,16 +405,13 @@ class LoadBatch:
             return [f.result() for f in futures]
 
     def write_rejects(self) -> None:
+        """Write the rejected rows, and every row that can't load as it came, to be tried again."""
         rejects = self.classified.where(F.col("status") == "rejected").select(
             *ENRICHED_COLUMNS, "rule_column", "rule"
         )
         self.wh._replace_batch("rejects", rejects, self.load_id, self.batch_id)
-
-    def write_lost(self) -> None:
-        """Keep the raw feed rows that are unmatched or rejected, to try them again later."""
         if self.keeps_lost:
-            raw = [F.col(f"_order._r_{c}").alias(c) for c in FEED_COLUMNS]
-            lost = self.classified.where(F.col("status") != "loadable").select(raw)
+            lost = L.raw_feed(self.classified.where(F.col("status") != "loadable"))
             self.wh._replace_batch("lost_sales", lost, self.load_id, self.batch_id)
 
     def write_dimensions(self) -> None:
@@ -427,7 +429,9 @@ class LoadBatch:
             return "dim_date", wh._append("dim_date", L.new_dates(rows, wh.stored("dim_date")), self.label)
 
         def customers() -> tuple[str, int]:
-            changes = L.customer_changes(rows, wh.stored("dim_customer"))
+            # Names always follow arrival, whatever order the warehouse loads in.
+            arrived = rows.withColumn("_order", arrival_key("_order", "_r_"))
+            changes = L.customer_changes(arrived, wh.stored("dim_customer"))
             obs = Observation(f"{self.label}_new_customers")
             changes = changes.observe(obs, F.count_if(F.col("is_new")).alias("rows"))
             changes.select("customer_id", "customer_name", "set_order").write.mode("append").parquet(

@@ -6,19 +6,23 @@ returns its result as a DataFrame read back from what the stream wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailstar.functions import id_order_key
 from retailstar.operators import enrich as E
 from retailstar.plans import jobs as J
 from retailstar.plans import reports as RP
-from retailstar.plans.warehouse import Warehouse
-from retailstar.schema import ENRICHED_COLUMNS, FACT_COLUMNS, FEED
+from retailstar.plans.warehouse import NAMED_DIMS, Enricher, LoadBatch, Warehouse
+from retailstar.schema import ENRICHED_COLUMNS, FACT_COLUMNS, FEED, TOTAL
 from retailstar.session import new_work_dir
+from retailstar.sources.landing import landing_extract
 from retailstar.sources.tables import read_table
-from retailstar.streaming.load import feed_stream, query_id, start_warehouse_load
+from retailstar.streaming.load import feed_stream, query_id, run_batch, start_warehouse_load
 
 BACKFILL_CUTOFF = datetime(2018, 4, 1, tzinfo=timezone.utc)
 
@@ -182,9 +186,72 @@ def live_top_stores(spark, source_dir, landing_dir, warehouse_dir=None, files_pe
     return spark.read.schema("store_id string, store_name string, total decimal(28,2)").parquet(path)
 
 
+def compact_fact_table(spark, source_dir, landing_dir, warehouse_dir=None, files_per_batch=1) -> DataFrame:
+    """Stream into an empty warehouse, then merge the fact table's small files.
+
+    Returns each sale year's facts and total after the merge, and its number of
+    files before and after.
+    """
+    wh = Warehouse.create(spark, warehouse_dir or new_work_dir(spark, "warehouse"))
+    _stream_load(spark, source_dir, landing_dir, wh, files_per_batch=files_per_batch)
+
+    def files_per_year(name: str) -> DataFrame:
+        counts = wh.fact_files.files().groupBy("sale_year").agg(F.count(F.lit(1)).alias(name)).collect()
+        return spark.createDataFrame(counts, f"sale_year int, {name} long")  # a row per year
+
+    before = files_per_year("files_before")
+    wh.fact_files.merge()
+    totals = wh.fact().groupBy("sale_year").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_sale").cast(TOTAL).alias("total")
+    )
+    return totals.join(before, "sale_year").join(files_per_year("files_after"), "sale_year")
+
+
+def polled_load(
+    spark: SparkSession,
+    read_source: Callable[[], DataFrame],
+    enrich: Enricher,
+    work_dir: str,
+    rows_per_poll: int = 250_000,
+    max_polls: int | None = None,
+    steps: Callable[[LoadBatch], None] = run_batch,
+) -> Warehouse:
+    """Poll a source in id order into landing files, and stream those into a warehouse.
+
+    Landing files, checkpoint and warehouse live in ``work_dir``. Calling this
+    again goes on where polling and streaming stopped, whichever stopped first:
+    the poll from its saved mark, the stream from its checkpoint. A file landed
+    twice, or a batch run twice, adds nothing.
+    """
+    wh = Warehouse.create(spark, f"{work_dir}/warehouse", order=id_order_key)
+    landing = f"{work_dir}/landing"
+    landing_extract(spark, read_source, landing, rows_per_poll, max_polls)
+    _await(start_warehouse_load(feed_stream(spark, landing), wh, enrich, f"{work_dir}/checkpoint", steps=steps))
+    return wh
+
+
+def polled_stream_load(spark, source_dir, work_dir=None, rows_per_poll: int = 250_000) -> DataFrame:
+    """Poll the feed table and stream it into an empty warehouse; returns its named members."""
+    wh = polled_load(
+        spark,
+        lambda: read_table(spark, source_dir, "txn_feed"),
+        J.masters_enricher(spark, source_dir),
+        work_dir or new_work_dir(spark, "polled-load"),
+        rows_per_poll,
+    )
+    members = [
+        wh.dim(table).select(F.lit(table).alias("dimension"), F.col(key).alias("member_id"), F.col(name).alias("member_name"))
+        for table, key, name in (*NAMED_DIMS, ("dim_customer", "customer_id", "customer_name"))
+    ]
+    return reduce(DataFrame.unionByName, members)
+
+
 __all__ = [
+    "compact_fact_table",
     "history_backfill",
     "live_top_stores",
+    "polled_load",
+    "polled_stream_load",
     "query_id",
     "stream_customer_upsert",
     "stream_enrich",

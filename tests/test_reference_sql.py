@@ -7,6 +7,7 @@ import pytest
 from retailstar.operators import reference_sql as OS
 from retailstar.plans import jobs as J
 from retailstar.plans import reference_sql as PS
+from retailstar.streaming import jobs as S
 from tests.compare import assert_same
 
 CASES = {
@@ -46,6 +47,12 @@ CASES = {
     "warehouse_batch_load_strict": (J.warehouse_batch_load_strict, PS.WAREHOUSE_BATCH_LOAD_STRICT_SQL),
     "ranked_customer_page": (J.ranked_customer_page, PS.RANKED_CUSTOMER_PAGE_SQL),
     "customer_name_history": (J.customer_name_history, PS.CUSTOMER_NAME_HISTORY_SQL),
+    "retry_lost_sales": (J.retry_lost_sales, PS.RETRY_LOST_SALES_SQL),
+    "warehouse_key_repair": (J.warehouse_key_repair, PS.WAREHOUSE_KEY_REPAIR_SQL),
+    "ignored_corrections": (J.ignored_corrections, PS.IGNORED_CORRECTIONS_SQL),
+    "restated_months": (J.restated_months, PS.RESTATED_MONTHS_SQL),
+    "customer_year_sales": (J.customer_year_sales, PS.CUSTOMER_YEAR_SALES_SQL),
+    "polled_stream_load": (S.polled_stream_load, PS.POLLED_STREAM_LOAD_SQL),
     "star_join": (J.star_join, PS.STAR_JOIN_SQL),
     "year_total_sales": (J.year_total_sales, PS.YEAR_TOTAL_SALES_SQL),
     "lowest_stores_in_year": (J.lowest_stores_in_year, PS.LOWEST_STORES_IN_YEAR_SQL),
