@@ -3,9 +3,11 @@
 A merge model builds pieces from characters by merging the best pair of
 neighbours again and again. With dropout, some candidate merges are skipped,
 which gives a language model several segmentations of the same words to learn
-from. Whether a merge is skipped depends on a keyed hash of the seed, the
-candidate and its place, never on a random generator, so a task that runs again
-gives the same pieces.
+from. Every occurrence of a word has a mask of its own, with a bit for each
+candidate merge that says whether to skip it. A hash of the seed, the text and
+the word's place in it picks the mask, so a task that runs again gives the same
+pieces. Most masks skip nothing that a short word would merge, so workers
+remember segmentations by word and mask.
 """
 
 from __future__ import annotations
@@ -27,20 +29,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailstar.llm.word_hash import mix
+
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
-#: How many segmentations one word can get. The words of a text take turns.
-VARIANTS = 2
-#: A merge is skipped or not depending on its piece and its place modulo this.
-PLACES = 4
-#: Segmentations that a worker remembers per variant, in each of two generations.
+#: Masks to pick from, and their bits; words with more candidate merges start again.
+MASKS = 2**16
+MASK_BITS = 64
+#: Segmentations that a worker remembers, without and with skips, in each of two generations.
 REMEMBERED = 120_000
 #: Up to this many characters, scanning a list is faster than keeping a heap.
 SHORT_PART = 48
 
 _PIECES = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("restored", T.BooleanType())
 _NEVER = float("inf")
+_LOW_BITS = np.array([2**k - 1 for k in range(MASK_BITS + 1)], np.uint64)
 _SPACE = "▁"  # stands for a space inside pieces
 #: Parts that no piece crosses: a word with the spaces before it, or a line end.
 _PART = re.compile(" *[^ \n]+|\n| +")
@@ -76,25 +80,24 @@ def load_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(ids, scores, byte_ids, contents)
 
 
-def skipped_merges(vocabulary: Vocabulary, dropout: float, key: int) -> list[set[str]]:
-    """Pieces whose merge is skipped, for each place in a part modulo ``PLACES``."""
-    limit = int(dropout * 2**32)
-    return [
-        {piece for piece in vocabulary.scores if xxhash.xxh32_intdigest(piece, key + place) < limit}
-        for place in range(PLACES)
-    ]
+def skip_masks(dropout: float, seed: int) -> np.ndarray:
+    """The masks of a seed; each bit is set with the probability of ``dropout``."""
+    drawn = np.random.default_rng(seed).random((MASKS, MASK_BITS), np.float32) < dropout
+    return np.packbits(drawn, axis=1, bitorder="little").view("<u8").ravel()
 
 
-def _merge_short(part: str, scores: dict[str, float], skipped: list[set[str]]) -> list[str]:
+def _merge_short(part: str, scores: dict[str, float], mask: int, bits: int) -> list[str]:
     """Merge a short part: its agenda is a plain list, one place per pair of neighbours."""
     symbols, score = list(part), scores.get
     agenda = [score(pair, _NEVER) for pair in map(str.__add__, symbols, symbols[1:])]
+    candidate = -1
     while agenda and (best := min(agenda)) < _NEVER:
         i = agenda.index(best)
-        merged = symbols[i] + symbols[i + 1]
-        if merged in skipped[i % PLACES]:
+        candidate += 1
+        if mask >> candidate % bits & 1:
             agenda[i] = _NEVER
             continue
+        merged = symbols[i] + symbols[i + 1]
         symbols[i] = merged
         del symbols[i + 1], agenda[i]
         if i < len(agenda):
@@ -104,7 +107,7 @@ def _merge_short(part: str, scores: dict[str, float], skipped: list[set[str]]) -
     return symbols
 
 
-def _merge_long(part: str, scores: dict[str, float], skipped: list[set[str]]) -> list[str]:
+def _merge_long(part: str, scores: dict[str, float], mask: int, bits: int) -> list[str]:
     """Merge a part of any length, with a heap as its agenda."""
     symbols = list(part)
     end = len(symbols)
@@ -112,12 +115,14 @@ def _merge_long(part: str, scores: dict[str, float], skipped: list[set[str]]) ->
     pairs = map(str.__add__, symbols, symbols[1:])
     agenda = [(scores[pair], i, pair) for i, pair in enumerate(pairs) if pair in scores]
     heapify(agenda)
+    candidate = -1
     while agenda:
         _, i, merged = heappop(agenda)
         j = after[i]
         if not symbols[i] or j == end or symbols[i] + symbols[j] != merged:
             continue  # one side has been merged with another neighbour
-        if merged in skipped[i % PLACES]:
+        candidate += 1
+        if mask >> candidate % bits & 1:
             continue
         symbols[i], symbols[j] = merged, ""
         after[i] = j = after[j]
@@ -130,37 +135,42 @@ def _merge_long(part: str, scores: dict[str, float], skipped: list[set[str]]) ->
     return list(filter(None, symbols))
 
 
-def merge(part: str, vocabulary: Vocabulary, skipped: list[set[str]]) -> list[int]:
-    """Piece ids of one part of a text; characters without a piece become bytes."""
+def merge(part: str, vocabulary: Vocabulary, mask: int = 0, bits: int = MASK_BITS) -> tuple[bytes, int]:
+    """Piece ids of one part of a text, as 32-bit integers, and how many merges gave them.
+
+    The k-th candidate merge is skipped if the mask has bit k, counted modulo
+    ``bits``. Characters without a piece become bytes.
+    """
     merged = _merge_short if len(part) <= SHORT_PART else _merge_long
-    ids, found = vocabulary.ids, []
-    for symbol in merged(part, vocabulary.scores, skipped):
+    symbols = merged(part, vocabulary.scores, mask, bits)
+    ids, found = vocabulary.ids, array("i")
+    for symbol in symbols:
         if symbol in ids:
             found.append(ids[symbol])
         else:
-            found += [vocabulary.byte_ids[byte] for byte in symbol.encode()]
-    return found
+            found.extend(vocabulary.byte_ids[byte] for byte in symbol.encode())
+    return found.tobytes(), len(part) - len(symbols)
 
 
-class _Segmentations(dict):
-    """Pieces of the parts seen lately, as bytes of 32-bit ids, in one variant.
+class _Remembered(dict):
+    """Values made for the keys seen lately.
 
     When it is full, its entries become the older generation, and those that
     are used again come back from there.
     """
 
-    def __init__(self, vocabulary: Vocabulary, skipped: list[set[str]]):
+    def __init__(self, make: Callable):
         super().__init__()
-        self.older: dict[str, bytes] = {}
-        self.make = lambda part: array("i", merge(part, vocabulary, skipped)).tobytes()
+        self.older: dict = {}
+        self.make = make
 
-    def __missing__(self, part: str) -> bytes:
-        made = self.older.get(part) or self.make(part)
-        if len(part) <= SHORT_PART:  # longer ones hardly come again
+    def __missing__(self, key):
+        made = self.older.get(key) or self.make(key)
+        if len(made[0]) <= 4 * SHORT_PART:  # longer ones hardly come again
             if len(self) >= REMEMBERED:
                 self.older = dict(self)
                 self.clear()
-            self[part] = made
+            self[key] = made
         return made
 
 
@@ -168,20 +178,30 @@ class Encoder:
     """Encodes texts with one vocabulary, dropout rate and seed."""
 
     def __init__(self, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = SEED):
-        keys = [xxhash.xxh32_intdigest(f"{seed} {k}") >> 1 for k in range(VARIANTS if dropout else 1)]
-        self.variants = [
-            _Segmentations(vocabulary, skipped_merges(vocabulary, dropout, key)) for key in keys
-        ]
+        self.seed = seed
+        self.masks = skip_masks(dropout, seed) if dropout else None
+        self.plain = _Remembered(lambda part: merge(part, vocabulary))
+        self.skipping = _Remembered(lambda key: merge(key[0], vocabulary, *key[1:]))
+
+    def picked(self, text: str, n_parts: int) -> np.ndarray:
+        """The mask of each part of a text."""
+        key = np.uint64(xxhash.xxh64_intdigest(text.encode(), self.seed))
+        return self.masks[mix(key + np.arange(n_parts, dtype=np.uint64)) % np.uint64(MASKS)]
 
     def encode(self, text: str | None) -> bytes:
         """Piece ids as 32-bit integers; none for a null or empty text."""
         if not text:
             return b""
         parts = _PART.findall(" " + text)
-        turns = len(self.variants)
-        found = [b""] * len(parts)
-        for turn, known in enumerate(self.variants):
-            found[turn::turns] = map(known.__getitem__, parts[turn::turns])
+        found, merges = map(list, zip(*map(self.plain.__getitem__, parts), strict=True))
+        if self.masks is not None:
+            # A mask has a bit for each merge of the plain word. Where skips bring
+            # further candidates, it starts again.
+            bits = np.minimum(merges, MASK_BITS)
+            masks = self.picked(text, len(parts)) & _LOW_BITS[bits]
+            skipping = np.flatnonzero(masks)
+            for i, mask, n in zip(*(x.tolist() for x in (skipping, masks[skipping], bits[skipping])), strict=True):
+                found[i] = self.skipping[parts[i], mask, n][0]
         return b"".join(found)
 
 
