@@ -57,12 +57,15 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<supplier_id:string,total_sale:decimal(18,2)>" in text
 
 
-def test_year_reports_prune_fact_partitions(spark, data_root, work):
+def test_year_reports_read_only_their_year(spark, data_root, work):
     src = os.path.join(data_root, "sf0.001")
     wh = J.seeded_warehouse(spark, src, f"{work}/wh")
     text = plan(RP.year_total_sales(wh.star(), 2017))
-    assert "PartitionFilters: [isnotnull(sale_year" in text and "(sale_year#" in text
+    assert "GreaterThanOrEqual(date_id,2017-01-01), LessThanOrEqual(date_id,2017-12-31)" in text
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2017)" in text
+    wh.load(J._t(spark, src, "txn_feed"), J.masters_enricher(spark, src), "feed")
+    text = plan(RP.year_total_sales(wh.star(), 2017))
+    assert "PartitionFilters: [isnotnull(sale_year" in text and "(sale_year#" in text
 
 
 def test_weekend_filter_reaches_the_date_scan(spark, data_root):
