@@ -6,8 +6,8 @@ which gives a language model several segmentations of the same words to learn
 from. Every occurrence of a word has a mask of its own, with a bit for each
 candidate merge that says whether to skip it. A hash of the seed, the text and
 the word's place in it picks the mask, so a task that runs again gives the same
-pieces. Most masks skip nothing that a short word would merge, so workers
-remember segmentations by word and mask.
+pieces. Most masks skip nothing that a short word would merge, so many
+texts are encoded together, and each word is merged once for each of its masks.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ import os
 import re
 import uuid
 from array import array
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import chain, count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +40,9 @@ SEED = 17
 #: Masks to pick from, and their bits; words with more candidate merges start again.
 MASKS = 2**16
 MASK_BITS = 64
-#: Segmentations that a worker remembers, without and with skips, in each of two generations.
-REMEMBERED = 120_000
-#: Up to this many characters, scanning a list is faster than keeping a heap.
+#: Characters of the texts that are encoded together.
+TOGETHER = 2_000_000
+#: Words of up to this many characters are merged together, longer ones by themselves.
 SHORT_PART = 48
 
 _PIECES = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("restored", T.BooleanType())
@@ -86,29 +89,8 @@ def skip_masks(dropout: float, seed: int) -> np.ndarray:
     return np.packbits(drawn, axis=1, bitorder="little").view("<u8").ravel()
 
 
-def _merge_short(part: str, scores: dict[str, float], mask: int, bits: int) -> list[str]:
-    """Merge a short part: its agenda is a plain list, one place per pair of neighbours."""
-    symbols, score = list(part), scores.get
-    agenda = [score(pair, _NEVER) for pair in map(str.__add__, symbols, symbols[1:])]
-    candidate = -1
-    while agenda and (best := min(agenda)) < _NEVER:
-        i = agenda.index(best)
-        candidate += 1
-        if mask >> candidate % bits & 1:
-            agenda[i] = _NEVER
-            continue
-        merged = symbols[i] + symbols[i + 1]
-        symbols[i] = merged
-        del symbols[i + 1], agenda[i]
-        if i < len(agenda):
-            agenda[i] = score(merged + symbols[i + 1], _NEVER)
-        if i:
-            agenda[i - 1] = score(symbols[i - 1] + merged, _NEVER)
-    return symbols
-
-
-def _merge_long(part: str, scores: dict[str, float], mask: int, bits: int) -> list[str]:
-    """Merge a part of any length, with a heap as its agenda."""
+def _symbols(part: str, scores: dict[str, float], mask: int, bits: int) -> list[str]:
+    """The pieces of a part of any length, from a heap of candidate merges."""
     symbols = list(part)
     end = len(symbols)
     after, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -141,8 +123,7 @@ def merge(part: str, vocabulary: Vocabulary, mask: int = 0, bits: int = MASK_BIT
     The k-th candidate merge is skipped if the mask has bit k, counted modulo
     ``bits``. Characters without a piece become bytes.
     """
-    merged = _merge_short if len(part) <= SHORT_PART else _merge_long
-    symbols = merged(part, vocabulary.scores, mask, bits)
+    symbols = _symbols(part, vocabulary.scores, mask, bits)
     ids, found = vocabulary.ids, array("i")
     for symbol in symbols:
         if symbol in ids:
@@ -152,57 +133,164 @@ def merge(part: str, vocabulary: Vocabulary, mask: int = 0, bits: int = MASK_BIT
     return found.tobytes(), len(part) - len(symbols)
 
 
-class _Remembered(dict):
-    """Values made for the keys seen lately.
-
-    When it is full, its entries become the older generation, and those that
-    are used again come back from there.
-    """
-
-    def __init__(self, make: Callable):
-        super().__init__()
-        self.older: dict = {}
-        self.make = make
-
-    def __missing__(self, key):
-        made = self.older.get(key) or self.make(key)
-        if len(made[0]) <= 4 * SHORT_PART:  # longer ones hardly come again
-            if len(self) >= REMEMBERED:
-                self.older = dict(self)
-                self.clear()
-            self[key] = made
-        return made
+class PairTable:
+    """Which neighbours may merge, as arrays, to merge many words of one length together."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        ids = vocabulary.ids
+        self.edge = len(vocabulary.contents)  # an id that merges with none
+        self.char_ids = np.full(max(map(ord, filter(lambda x: len(x) == 1, ids))) + 2, self.edge, np.int32)
+        pairs = []
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.char_ids[ord(piece)] = i
+            for cut in range(1, len(piece)):
+                left, right = ids.get(piece[:cut]), ids.get(piece[cut:])
+                if left is not None and right is not None:
+                    pairs.append((left * (self.edge + 1) + right, i, vocabulary.scores[piece]))
+        pairs.append((np.iinfo(np.int64).max, self.edge, _NEVER))
+        keys, merged, scores = zip(*sorted(pairs), strict=True)
+        self.keys = np.array(keys, np.int64)
+        self.merged = np.array(merged, np.int32)
+        self.scores = np.array(scores, np.float32)
+
+    def candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score and piece of the merge of each pair; the score is infinite where there is none."""
+        keys = left.astype(np.int64) * (self.edge + 1) + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.scores[at], np.float32(_NEVER)), self.merged[at]
+
+    def merge(self, characters: np.ndarray, masks: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """Merge every row as ``merge`` does one word. Returns its pieces, with -1 in the gaps."""
+        n_words, length = characters.shape
+        width = length + 2
+        symbols = np.full((n_words, width), self.edge, np.int32)
+        symbols[:, 1:-1] = characters
+        scores, merged = self.candidates(symbols[:, :-1], symbols[:, 1:])
+        symbols, merged = symbols.ravel(), np.pad(merged, ((0, 0), (0, 1))).ravel()
+        agenda = np.pad(scores, ((0, 0), (0, 1)), constant_values=_NEVER)
+        flat = agenda.ravel()  # the same memory
+        places = np.arange(n_words * width)
+        after, before = places + 1, places - 1
+        rows, candidate = np.arange(n_words), 0
+        while len(rows):
+            best = rows * width + agenda[rows].argmin(axis=1)
+            going = flat[best] < _NEVER
+            rows, best = rows[going], best[going]
+            skip = masks[rows] >> (np.uint64(candidate) % bits[rows]) & np.uint64(1) == 1
+            candidate += 1  # each word still in work has had as many candidates
+            flat[best[skip]] = _NEVER
+            i = best[~skip]
+            gone = after[i]
+            j, h = after[gone], before[i]
+            symbols[i], symbols[gone], flat[gone] = merged[i], -1, _NEVER
+            after[i], before[j] = j, i
+            flat[i], merged[i] = self.candidates(symbols[i], symbols[j])
+            flat[h], merged[h] = self.candidates(symbols[h], symbols[i])
+        return symbols.reshape(n_words, width)[:, 1:-1]
+
+
+class _Words:
+    """Distinct parts of texts, with the piece of each of their characters."""
+
+    def __init__(self, parts: list[str], pairs: PairTable):
+        self.parts = parts
+        self.lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        codes = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+        self.characters = pairs.char_ids[np.minimum(codes, len(pairs.char_ids) - 1)]
+        strange = np.add.reduceat(self.characters == pairs.edge, self.starts) > 0
+        #: Parts to merge by themselves: long ones, and those with characters that become bytes.
+        self.alone = strange | (self.lengths > SHORT_PART)
+
+
+class _Merged(NamedTuple):
+    """Piece ids of several parts, one after the other, and how many merges gave them."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    merges: np.ndarray
 
 
 class Encoder:
     """Encodes texts with one vocabulary, dropout rate and seed."""
 
     def __init__(self, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = SEED):
+        self.vocabulary = vocabulary
+        self.pairs = PairTable(vocabulary)
         self.seed = seed
         self.masks = skip_masks(dropout, seed) if dropout else None
-        self.plain = _Remembered(lambda part: merge(part, vocabulary))
-        self.skipping = _Remembered(lambda key: merge(key[0], vocabulary, *key[1:]))
 
     def picked(self, text: str, n_parts: int) -> np.ndarray:
         """The mask of each part of a text."""
         key = np.uint64(xxhash.xxh64_intdigest(text.encode(), self.seed))
         return self.masks[mix(key + np.arange(n_parts, dtype=np.uint64)) % np.uint64(MASKS)]
 
-    def encode(self, text: str | None) -> bytes:
-        """Piece ids as 32-bit integers; none for a null or empty text."""
-        if not text:
-            return b""
-        parts = _PART.findall(" " + text)
-        found, merges = map(list, zip(*map(self.plain.__getitem__, parts), strict=True))
+    def _merge_all(self, words: _Words, chosen: np.ndarray, masks: np.ndarray, bits: np.ndarray) -> _Merged:
+        """What ``merge`` gives for each chosen word with its mask."""
+        starts, sizes, merges = np.zeros((3, len(chosen)), np.int64)
+        found, end = [], 0
+        lengths = np.where(words.alone[chosen], 0, words.lengths[chosen])
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            rows = np.flatnonzero(lengths == length)
+            characters = words.characters[words.starts[chosen[rows], None] + np.arange(length)]
+            pieces = self.pairs.merge(characters, masks[rows], bits[rows])
+            kept = pieces >= 0
+            sizes[rows] = size = kept.sum(axis=1)
+            starts[rows] = end + np.cumsum(size) - size
+            merges[rows] = length - size
+            found.append(pieces[kept])
+            end += len(found[-1])
+        for row in np.flatnonzero(lengths == 0).tolist():
+            ids, merges[row] = merge(words.parts[chosen[row]], self.vocabulary, int(masks[row]), int(bits[row]))
+            found.append(np.frombuffer(ids, np.int32))
+            starts[row], sizes[row] = end, len(found[-1])
+            end += len(found[-1])
+        return _Merged(np.concatenate(found), starts, sizes, merges)
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Piece ids of each text as 32-bit integers; none for a null or empty text."""
+        parts_of = [_PART.findall(" " + text) if text else [] for text in texts]
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        which = np.fromiter(map(numbers.__getitem__, chain.from_iterable(parts_of)), np.int64)
+        if not len(which):
+            return [b""] * len(texts)
+        words = _Words(list(numbers), self.pairs)
+        n_words = len(words.parts)
+        merged = self._merge_all(
+            words, np.arange(n_words), np.zeros(n_words, np.uint64), np.ones(n_words, np.uint64)
+        )
         if self.masks is not None:
             # A mask has a bit for each merge of the plain word. Where skips bring
             # further candidates, it starts again.
-            bits = np.minimum(merges, MASK_BITS)
-            masks = self.picked(text, len(parts)) & _LOW_BITS[bits]
+            bits = np.minimum(merged.merges, MASK_BITS)
+            picked = [self.picked(text, len(own)) for text, own in zip(texts, parts_of, strict=True) if own]
+            masks = np.concatenate(picked) & _LOW_BITS[bits[which]]
             skipping = np.flatnonzero(masks)
-            for i, mask, n in zip(*(x.tolist() for x in (skipping, masks[skipping], bits[skipping])), strict=True):
-                found[i] = self.skipping[parts[i], mask, n][0]
-        return b"".join(found)
+            skipping = skipping[np.lexsort((masks[skipping], which[skipping]))]
+            word, mask = which[skipping], masks[skipping]
+            new = np.ones(len(skipping), bool)  # the first occurrence of each word and mask
+            new[1:] = (word[1:] != word[:-1]) | (mask[1:] != mask[:-1])
+            if len(skipping):
+                varied = self._merge_all(words, word[new], mask[new], bits[word[new]].astype(np.uint64))
+                which[skipping] = n_words + np.cumsum(new) - 1
+                merged = _Merged(
+                    np.concatenate([merged.ids, varied.ids]),
+                    np.concatenate([merged.starts, len(merged.ids) + varied.starts]),
+                    np.concatenate([merged.sizes, varied.sizes]),
+                    np.concatenate([merged.merges, varied.merges]),
+                )
+        sizes = merged.sizes[which]
+        ends = np.cumsum(sizes)
+        places = np.arange(ends[-1]) + np.repeat(merged.starts[which] - ends + sizes, sizes)
+        ids = merged.ids[places]
+        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, parts_of)])].tolist()
+        return [ids[start:end].tobytes() for start, end in pairwise(bounds)]
+
+    def encode(self, text: str | None) -> bytes:
+        """Piece ids of one text."""
+        return self.encode_all([text])[0]
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -215,11 +303,24 @@ def _arrow_rows(rows: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
 
 
+def _groups(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Runs of texts to encode together; a longer text than that is a run of its own."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text or "") > TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text or "")
+    if group:
+        yield group
+
+
 _encoders: dict[str, Encoder] = {}
 
 
 def worker_encoder(job: str, vocabulary: Broadcast, dropout: float, seed: int) -> Encoder:
-    """The encoder of a job, kept by a worker from one task to the next with what it remembers."""
+    """The encoder of a job, kept by a worker from one task to the next."""
     if job not in _encoders:
         _encoders.clear()
         _encoders[job] = Encoder(vocabulary.value, dropout, seed)
@@ -240,7 +341,7 @@ def piece_ids(
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = worker_encoder(job, shared, dropout, seed)
         known = texts.to_pylist()
-        rows = [encoder.encode(text) for text in known]
+        rows = [row for group in _groups(known) for row in encoder.encode_all(group)]
         restored = [
             decode(np.frombuffer(row, np.int32).tolist(), shared.value) == (text or "")
             for row, text in zip(rows, known, strict=True)
