@@ -42,6 +42,9 @@ RULES = (
     Rule("hex", "[0-9a-f]{16,}", 0, 16),
 )
 
+#: Matches of one text whose places are added up together.
+BLOCK = 200
+
 _SPAN = "struct<start:int, rank:int, end:int, kind:string>"
 _LEDGER = f"blob string, rules string, spans array<{_SPAN}>"
 
@@ -73,8 +76,19 @@ def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
         found = F.when(part["size"] >= rule.shortest, F.array(span)).otherwise(empty)
         return F.struct(end.alias("at"), F.concat(state["spans"], found).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    spans = F.aggregate(parts, start, add, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), empty.alias("spans"))
+        added = F.array(F.aggregate(block, begin, add))  # an array, so that it is computed once
+        return F.transform(
+            added,
+            lambda x: F.struct(x["at"], F.concat(state["spans"], F.array(x["spans"])).alias("spans")),
+        )[0]
+
+    # Adding to an array copies it, so findings are gathered in blocks first.
+    firsts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK))
+    blocks = F.transform(firsts, lambda i: F.slice(parts, i, BLOCK))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("spans"))
+    spans = F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["spans"]))
     return F.when(text.rlike(rule.pattern), spans).otherwise(empty)
 
 
