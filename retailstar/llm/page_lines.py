@@ -26,11 +26,12 @@ BLOCK_TAGS = frozenset(
 _TEXT_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# What is not closed runs to the end of the page, and nothing is read twice.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?][^>]*>",
+    r"|<(script|style|textarea|title)\b[^>]*+(?:>|\Z).*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*+)((?:=\s*+\"[^\"]*+(?:\"|\Z)|=\s*+'[^']*+(?:'|\Z)|[^>])*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -72,11 +73,31 @@ def _ends(tags: list[_Tag]) -> dict[int, int]:
     return ends
 
 
+def _articles(tags: list[_Tag], ends: dict[int, int]) -> list[tuple[int, int]]:
+    """First and last tag of each outermost ``article``, or else ``main``, that is no noise."""
+    for name in ("article", "main"):
+        found, i = [], 0
+        while i < len(tags):
+            if i in ends and (tags[i].name == name or _is_noise(tags[i], False)):
+                if not _is_noise(tags[i], False):
+                    found.append((i, ends[i]))
+                i = ends[i]
+            i += 1
+        if found:
+            return found
+        # All of them lie inside elements that look like noise: trust the longest.
+        spans = [(i, j) for i, j in ends.items() if tags[i].name == name and not _is_noise(tags[i], False)]
+        if spans:
+            return [max(spans, key=lambda span: (tags[span[1]].start - tags[span[0]].end, -span[0]))]
+    return []
+
+
 def page_lines(page: str | None) -> list[Line]:
     """Lines of a page outside menus, adverts and the like, in page order.
 
-    If the page marks an article (the longest ``article`` or else ``main``
-    element), only its lines count. White space within a line becomes one space.
+    If the page marks articles (outermost ``article`` elements or else
+    ``main``), only their lines count. White space within a line becomes one
+    space. A tag, quote or comment that is not closed runs to the end.
     """
     page = page or ""
     tags, pieces, at = [], [], 0  # pieces[i] is the text before tag i
@@ -87,43 +108,32 @@ def page_lines(page: str | None) -> list[Line]:
         at = found.end()
     pieces.append(page[at:])
     ends = _ends(tags)
-    first, last = 0, len(tags)
-    for name in ("article", "main"):
-        spans = [
-            (tags[j].start - tags[i].end, i, j)
-            for i, j in ends.items()
-            if tags[i].name == name and not _is_noise(tags[i], False)
-        ]
-        if spans:
-            _, first, last = max(spans, key=lambda span: (span[0], -span[1]))
-            break
-    in_article = last < len(tags)
+    articles = _articles(tags, ends)
     lines: list[Line] = []
     words: list[str] = []
     settled = False
 
     def finish_line() -> None:
         if text := " ".join(html.unescape("".join(words)).split()):
-            lines.append(Line(text, in_article and settled))
+            lines.append(Line(text, bool(articles) and settled))
         words.clear()
 
-    i = first + 1 if in_article else 0
-    if not in_article:
-        words.append(pieces[0])
-    else:
-        words.append(pieces[i])
-    while i < last:
-        tag = tags[i]
-        if not tag.closes and i in ends and _is_noise(tag, in_article):
-            finish_line()
-            i = ends[i]
-        elif tag.name in BLOCK_TAGS:
-            finish_line()
-            if tag.name in _TEXT_TAGS:
-                settled = not tag.closes
-        i += 1
+    for first, last in articles or [(-1, len(tags))]:
+        settled = False
+        i = first + 1
         words.append(pieces[i])
-    finish_line()
+        while i < last:
+            tag = tags[i]
+            if not tag.closes and i in ends and _is_noise(tag, bool(articles)):
+                finish_line()
+                i = ends[i]
+            elif tag.name in BLOCK_TAGS:
+                finish_line()
+                if tag.name in _TEXT_TAGS:
+                    settled = not tag.closes
+            i += 1
+            words.append(pieces[i])
+        finish_line()
     return lines
 
 
