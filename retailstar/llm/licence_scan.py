@@ -4,13 +4,16 @@ A text is brought to one form (case, punctuation, copyright lines, spellings),
 hashed whole, and joined to the digests of known licence texts. Documents often
 carry a licence as one line of their own, so each line is looked up as a text
 too. A licence quoted in the middle of a line, or broken over several lines of
-a longer document, is not reported.
+a longer document, is not reported. Nor is a licence broken into other lines if
+one of them then starts with a copyright notice that it quotes as an example.
 
 Everything runs as built-in SQL functions.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +65,10 @@ NOTICES = (
     "Distributed under {}.",
     "This work is licensed under {}.",
     "This project is licensed under {}.",
+    'Licensed under {} (the "License");',
 )
 
-#: Full texts of short licences, by SPDX identifier.
+#: Full texts of short licences, by SPDX identifier; longer ones are files of the folder ``licences``.
 LICENCE_TEXTS = (
     (
         "MIT",
@@ -107,13 +111,20 @@ PERFORMANCE OF THIS SOFTWARE.""",
 )
 
 
+#: A line that states a copyright, with its year or sign. Other lines may start with the
+#: word, or with a "(c)" that numbers a clause, wherever a text is broken into lines.
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n©(]*(?:copyright\b(?=[^\p{L}\n]*(?:\d{4}|\(c\)|©)|[^\n]*\d{4}\W*$)|©|\(c\)(?=[^\n]*\d{4}))[^\n]*$"
+)
+
+
 def canonical_lines(text: Column) -> Column:
     """The text in canonical wording, one line for each line of the text.
 
     Lines that only state a copyright become empty.
     """
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\n©(]*(?:copyright\b|©|\(c\))[^\n]*$", "")
+    text = F.regexp_replace(text, _COPYRIGHT_LINE, "")
     for found, becomes in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(found), F.lit(becomes))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
@@ -123,6 +134,9 @@ def canonical_digests(text: Column) -> Column:
     """Digests of the canonical text as a whole and of each of its lines."""
     lines = F.split(canonical_lines(text), "\n")
     whole = F.regexp_replace(F.array_join(lines, " "), " +", " ")
+    for found, becomes in EQUIVALENT_SPELLINGS:
+        if " " in found:  # it may have been broken over two lines
+            whole = F.replace(whole, F.lit(found), F.lit(becomes))
     texts = F.array_distinct(F.transform(F.concat(F.array(whole), lines), lambda x: F.trim(x)))
     return F.transform(F.filter(texts, lambda x: x != ""), lambda x: F.sha2(x, 256))
 
@@ -130,7 +144,9 @@ def canonical_digests(text: Column) -> Column:
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licence texts and notices: licence and text."""
     notices = [(key, form.format(name)) for key, name in LICENCE_NAMES for form in NOTICES]
-    return spark.createDataFrame([*LICENCE_TEXTS, *notices], "licence string, text string")
+    files = sorted((resources.files(__package__) / "licences").iterdir(), key=lambda x: x.name)
+    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]
+    return spark.createDataFrame([*LICENCE_TEXTS, *texts, *notices], "licence string, text string")
 
 
 def licences_of(docs: DataFrame, known: DataFrame) -> DataFrame:
