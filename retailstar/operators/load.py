@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions import arrival_key, date_attributes
 from retailstar.operators.rules import DEFAULT_RULES, Rule, broken_rule
-from retailstar.schema import FACT_COLUMNS, FEED_COLUMNS, TOTAL
+from retailstar.schema import ENRICHED_COLUMNS, FACT_COLUMNS, FEED_COLUMNS, TOTAL
 
 STATUSES = ("unmatched", "rejected", "repeated", "loaded")
 
@@ -59,6 +59,36 @@ def classify(
     )
 
 
+def to_staged(classified: DataFrame) -> DataFrame:
+    """Classified rows with every value once, to be stored; the order key repeats most of them."""
+    return classified.select(
+        *ENRICHED_COLUMNS,
+        "rule_column",
+        "rule",
+        "status",
+        F.col("_order._r_time_id").alias("time_id"),
+        F.col("_order._r_quantity").alias("_fed_quantity"),
+    )
+
+
+def from_staged(staged: DataFrame, order: Callable[[str | None], Column] = arrival_key) -> DataFrame:
+    """Stored rows as they were classified, with their order key."""
+    fed = [F.col("_fed_quantity" if c == "quantity" else c).alias(c) for c in FEED_COLUMNS]
+    rows = staged.withColumn("_raw", F.struct(*fed)).withColumn("_order", order("_raw"))
+    return rows.drop("_raw", "time_id", "_fed_quantity")
+
+
+def _brief_order(*same: str) -> Column:
+    """The order key for rows that agree in the columns ``same``, each value once.
+
+    It orders such rows as ``_order`` does, in half the bytes: aggregates sort
+    and shuffle it with every row.
+    """
+    left_out = {"transaction_id", "ingest_ts", *same}  # the first two lead the key already
+    rest = [F.col(f"_order._r_{c}") for c in FEED_COLUMNS if c not in left_out]
+    return F.struct(F.col("_order._k0"), F.col("_order._k1"), *rest)
+
+
 def loadable(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "loadable")
 
@@ -72,7 +102,7 @@ def first_names(rows: DataFrame, key: str, name: str) -> DataFrame:
     """One row per key with the name of its earliest row in arrival order."""
     return (
         rows.groupBy(key)
-        .agg(F.min(F.struct(F.col("_order"), F.col(name).alias("_v"))).alias("_m"))
+        .agg(F.min(F.struct(_brief_order(key).alias("_o"), F.col(name).alias("_v"))).alias("_m"))
         .select(key, F.col("_m._v").alias(name))
     )
 
@@ -104,7 +134,9 @@ def customer_changes(rows: DataFrame, existing_log: DataFrame) -> DataFrame:
     """
     nonempty = F.col("customer_name") != F.lit("")
     incoming = rows.groupBy("customer_id").agg(
-        F.max(F.when(nonempty, F.struct(F.col("_order").alias("o"), F.col("customer_name").alias("v")))).alias("_m")
+        F.max(
+            F.when(nonempty, F.struct(_brief_order("customer_id").alias("o"), F.col("customer_name").alias("v")))
+        ).alias("_m")
     )
     # Only the log rows of customers in this load are aggregated.
     touched = existing_log.join(incoming.select("customer_id"), "customer_id", "left_semi")
@@ -112,7 +144,11 @@ def customer_changes(rows: DataFrame, existing_log: DataFrame) -> DataFrame:
         "customer_id", F.col("customer_name").alias("_old"), F.col("set_order").alias("_old_order"),
         F.lit(True).alias("_known"),
     )
-    latest, latest_order = F.col("_m.v"), F.col("_m.o")
+    latest = F.col("_m.v")
+    # The whole arrival key again, as the log stores it.
+    known = {"ingest_ts": F.col("_m.o._k0"), "transaction_id": F.col("_m.o._k1"), "customer_id": F.col("customer_id")}
+    row = [known.get(c, F.col(f"_m.o._r_{c}")).alias(f"_r_{c}") for c in FEED_COLUMNS]
+    latest_order = F.when(latest.isNotNull(), F.struct("_m.o._k0", "_m.o._k1", *row))
     is_new = F.col("_known").isNull()
     newer = latest.isNotNull() & (F.col("_old_order").isNull() | (latest_order > F.col("_old_order")))
     return (
@@ -144,26 +180,30 @@ def name_changes(log: DataFrame) -> DataFrame:
     return log.withColumn("_changed", changed).where("_changed").drop("_changed")
 
 
-_FACT_VALUES = ["product_id", "customer_id", "store_id", "t_date", "supplier_id", "quantity", "total_sale"]
+# The values of a fact that the order key of its sale lacks.
+_PRICED = ["supplier_id", "quantity", "total_sale"]
 
 
-def first_loadable(classified: DataFrame) -> DataFrame:
-    """One fact per transaction id of loadable rows: its earliest loadable row."""
-    first = F.min(F.struct(F.col("_order"), *[F.col(c) for c in _FACT_VALUES])).alias("_m")
-    return loadable(classified).groupBy("transaction_id").agg(first).select(
+def _picked(aggregate: Callable[[Column], Column], classified: DataFrame, *more: str) -> DataFrame:
+    """One fact per transaction id of loadable rows, from its first (``F.min``) or latest (``F.max``) row."""
+    values = [*_PRICED, *more]
+    row = aggregate(F.struct(_brief_order("transaction_id").alias("o"), *values)).alias("_m")
+    return loadable(classified).groupBy("transaction_id").agg(row).select(
         "transaction_id",
-        "_m.product_id",
-        "_m.customer_id",
-        "_m.store_id",
-        F.col("_m.t_date").alias("date_id"),
-        "_m.supplier_id",
-        "_m.quantity",
-        "_m.total_sale",
+        F.col("_m.o._r_product_id").alias("product_id"),
+        F.col("_m.o._r_customer_id").alias("customer_id"),
+        F.col("_m.o._r_store_id").alias("store_id"),
+        F.col("_m.o._r_t_date").alias("date_id"),
+        *[f"_m.{c}" for c in values],
     )
 
 
-_COMPARED = {"product_id": "product_id", "customer_id": "customer_id", "store_id": "store_id", "t_date": "date_id",
-             "quantity": "quantity"}
+def first_loadable(classified: DataFrame) -> DataFrame:
+    """One fact per transaction id of loadable rows: its earliest loadable row."""
+    return _picked(F.min, classified)
+
+
+_COMPARED = ("product_id", "customer_id", "store_id", "date_id", "quantity")
 
 
 def ignored_corrections(classified: DataFrame, facts: DataFrame) -> DataFrame:
@@ -173,11 +213,9 @@ def ignored_corrections(classified: DataFrame, facts: DataFrame) -> DataFrame:
     the id's stored facts. Supplier and total come from the master and are not
     compared. Each id is one row before the facts are joined.
     """
-    last = F.max(F.struct(F.col("_order"), *[F.col(c) for c in _FACT_VALUES], F.col("ingest_ts"))).alias("_m")
-    latest = loadable(classified).groupBy("transaction_id").agg(last)
-    differs = reduce(
-        Column.__or__, [~F.col(f"_m.{given}").eqNullSafe(F.col(stored)) for given, stored in _COMPARED.items()]
-    )
+    latest = _picked(F.max, classified, "ingest_ts")
+    latest = latest.select("transaction_id", F.struct(*latest.columns[1:]).alias("_m"))
+    differs = reduce(Column.__or__, [~F.col(f"_m.{c}").eqNullSafe(F.col(c)) for c in _COMPARED])
     return (
         facts.join(latest, "transaction_id")
         .withColumn("_differs", differs)
@@ -188,18 +226,7 @@ def ignored_corrections(classified: DataFrame, facts: DataFrame) -> DataFrame:
             F.sum("total_sale").cast(TOTAL).alias("stored_total"),
         )
         .where("_differs")
-        .select(
-            "transaction_id",
-            "_m.product_id",
-            "_m.customer_id",
-            "_m.store_id",
-            F.col("_m.t_date").alias("date_id"),
-            "_m.supplier_id",
-            "_m.quantity",
-            "_m.total_sale",
-            "_m.ingest_ts",
-            "stored_total",
-        )
+        .select("transaction_id", "_m.*", "stored_total")
     )
 
 

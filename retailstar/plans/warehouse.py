@@ -306,8 +306,8 @@ class Warehouse:
         table when that table is written.
         """
         staging = f"{self.path(STAGING)}/load_id={load_id}/batch_id={batch_id}"
-        L.classify(enrich(spread(feed)), rules, self.order).write.mode("overwrite").parquet(staging)
-        classified = self.spark.read.parquet(staging)
+        L.to_staged(L.classify(enrich(spread(feed)), rules, self.order)).write.mode("overwrite").parquet(staging)
+        classified = L.from_staged(self.spark.read.parquet(staging), self.order)
         return LoadBatch(self, classified, load_id, batch_id, staging)
 
     # -- reads of the load's own tables -----------------------------------------
