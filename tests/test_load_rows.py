@@ -42,3 +42,15 @@ def test_facts_come_from_the_least_row_of_an_instant(sales):
     classified = L.classify(enrich(feed))
     fact = L.first_loadable(classified).where(F.col("transaction_id") == 90).first()
     assert (fact.product_id, fact.store_id, fact.quantity) == ("P-2", "S-1", 0)
+
+
+def test_joins_with_large_masters_shuffle_each_sale_once(spark, sales):
+    feed, enrich = sales
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = enrich(feed)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    below = plan[plan.index("Join LeftOuter"):]
+    assert "_raw" not in below
