@@ -1,15 +1,14 @@
 """Master data: one row per key, and the version of a master row in force at a time.
 
 A repeated master key would emit a sale twice through the join, so every
-master is reduced to one row per key first. Revisions of the masters are
-turned into validity intervals ``[valid_from, valid_to)`` per key, so that a
-sale finds the version in force at its arrival with an equi-join on the key
-and a range condition: each sale matches at most one interval.
+master is reduced to one row per key first. With revisions, that row holds all
+versions of the key in order, so that a sale finds the version in force at its
+arrival with an equi-join on the key and a search in its own row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRODUCT_ATTRS = ["product_name", "supplier_id", "supplier_name", "price"]
@@ -33,14 +32,33 @@ def dedup_customer_master(customers: DataFrame) -> DataFrame:
     )
 
 
-def _intervals(versions: DataFrame, key: str) -> DataFrame:
-    """Add ``valid_to`` = the next version's ``valid_from`` of the same key.
+def histories(versions: DataFrame, key: str) -> DataFrame:
+    """One row per key with its ``versions``, oldest first, and the ``steps`` to search them by.
 
-    The window partitions the (small) version table by its key; no sale passes
-    through it, so a product sold on a third of the feed costs nothing here.
+    ``steps`` are the powers of two up to the number of versions, largest first.
     """
-    w = Window.partitionBy(key).orderBy(F.col("valid_from").asc_nulls_first())
-    return versions.withColumn("valid_to", F.lead("valid_from").over(w))
+    version = F.struct("valid_from", *[c for c in versions.columns if c not in (key, "valid_from")])
+    powers = F.sequence(F.floor(F.log2(F.size("versions"))).cast("int"), F.lit(0), F.lit(-1))
+    return (
+        versions.groupBy(key)
+        .agg(F.sort_array(F.collect_list(version)).alias("versions"))
+        .withColumn("steps", F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int")))
+    )
+
+
+def in_force(ts: str = "ingest_ts") -> Column:
+    """The version in force at a row's ``ts``, from the row's history; NULL if there was none yet.
+
+    That is the last version valid from ``ts`` or before. It is found by
+    halving: a product with a thousand versions costs its sales ten steps.
+    """
+
+    def further(reached: Column, step: Column) -> Column:
+        valid_from = F.get("versions", reached + step - 1)["valid_from"]
+        begun = (reached + step <= F.size("versions")) & (valid_from.isNull() | (valid_from <= F.col(ts)))
+        return F.when(begun, reached + step).otherwise(reached)
+
+    return F.get("versions", F.aggregate("steps", F.lit(0), further) - 1)
 
 
 def corrected_products(products: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -73,7 +91,7 @@ def product_versions(products: DataFrame, revisions: DataFrame) -> DataFrame:
             "valid_from",
         )
     )
-    return _intervals(base.unionByName(revised), "product_id")
+    return base.unionByName(revised)
 
 
 def customer_versions(customers: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -90,15 +108,4 @@ def customer_versions(customers: DataFrame, revisions: DataFrame) -> DataFrame:
             "valid_from",
         )
     )
-    return _intervals(base.unionByName(revised), "customer_id")
-
-
-def in_force(ts: str = "ingest_ts"):
-    """Join condition: the version is valid at the sale's ``ts``."""
-
-    def cond(sale: DataFrame, version: DataFrame):
-        return (version["valid_from"].isNull() | (version["valid_from"] <= sale[ts])) & (
-            version["valid_to"].isNull() | (sale[ts] < version["valid_to"])
-        )
-
-    return cond
+    return base.unionByName(revised)

@@ -10,7 +10,7 @@ from retailstar.functions import arrival_key, id_order_key
 from retailstar.operators import enrich as E
 from retailstar.operators import load as L
 from retailstar.plans.warehouse import Warehouse
-from retailstar.schema import CUSTOMERS, FEED, PRODUCTS
+from retailstar.schema import CUSTOMER_REVISIONS, CUSTOMERS, FEED, PRODUCT_REVISIONS, PRODUCTS
 from tests.fixture_data import CUSTOMERS as CUST_ROWS
 from tests.fixture_data import PRODUCTS as PROD_ROWS
 from tests.fixture_data import feed_rows
@@ -54,3 +54,29 @@ def test_joins_with_large_masters_shuffle_each_sale_once(spark, sales):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     below = plan[plan.index("Join LeftOuter"):]
     assert "_raw" not in below
+
+
+def test_a_product_revised_often_is_joined_as_one_row(spark):
+    start, hour = dt.datetime(2018, 1, 1), dt.timedelta(hours=1)
+    item = ("P-1", "Apples", "SP-1", "Acme")
+    products = spark.createDataFrame([(*item, 0.5)], PRODUCTS)
+    revisions = spark.createDataFrame([(*item, float(n), start + n * hour) for n in range(1, 101)], PRODUCT_REVISIONS)
+    customers = spark.createDataFrame([("C-1", "Ada")], CUSTOMERS)
+    names = spark.createDataFrame([("C-1", f"Ada {n}", start + n * hour) for n in (10, 20)], CUSTOMER_REVISIONS)
+    sold = [start + n * hour / 2 for n in range(210)]
+    feed = spark.createDataFrame(
+        [(n, "P-1", "C-1", "S-1", "North", None, dt.date(2018, 1, 1), 1, at) for n, at in enumerate(sold)], FEED
+    )
+    enriched = E.enrich_all_as_of(feed, products, customers, revisions, names)
+    got = {r.transaction_id: (float(r.price), r.customer_name) for r in enriched.collect()}
+    name = {0: "Ada", 1: "Ada 10"}
+    assert got == {n: (min(n // 2, 100) or 0.5, name.get(n // 20, "Ada 20")) for n in range(210)}
+    joins = [line for line in enriched._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("valid_from" in line for line in joins)
+
+
+def test_large_masters_widen_sales_only_after_the_customer_join(spark, sales):
+    feed, enrich = sales
+    plan = enrich(feed)._jdf.queryExecution().optimizedPlan().toString()
+    last, first = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "customer_id" in first and "product_id" in last
