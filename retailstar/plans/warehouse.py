@@ -365,6 +365,7 @@ class LoadBatch:
         self.batch_id = batch_id
         self.label = f"{load_id}_{batch_id}"
         self.keeps_lost = True
+        self.keeps_rows = False
         self.added: dict[str, int] = {}
 
     def counts(self) -> dict:
@@ -454,27 +455,33 @@ class LoadBatch:
             L.first_loadable(self.classified)
             .join(self.stored_ids(), "transaction_id", "left")
             .where("_own is null or _own")
-            .withColumn("load_id", F.lit(self.load_id))
-            .withColumn("batch_id", F.lit(self.batch_id).cast("long"))
             .withColumn("sale_year", F.year("date_id").cast("int"))
-            .withColumn("id_block", id_block(F.col("transaction_id")))
         )
         new = Observation(f"{self.label}_new_facts")
         facts = clustered_by_id(facts).observe(
             new, F.count(F.lit(1)).alias("rows"), F.max("transaction_id").alias("max_id")
         )
-        appended = facts.where(F.col("_own").isNull()).drop("_own")
+        appended = (
+            facts.where(F.col("_own").isNull())
+            .withColumn("load_id", F.lit(self.load_id))
+            .withColumn("batch_id", F.lit(self.batch_id).cast("long"))
+            .withColumn("id_block", id_block(F.col("transaction_id")))
+            .drop("_own")
+        )
         self.added["transaction_fact"] = self.wh._append("transaction_fact", appended, self.label)
         self.loaded = (int(new.get["rows"]), new.get["max_id"])
 
     def write_metrics(self) -> LoadReport:
-        """Write the batch's metrics row, the mark of a completed batch, and drop the staging rows."""
+        """Write the batch's metrics row, the mark of a completed batch, and drop the staging rows.
+
+        With ``keeps_rows`` they stay, and ``classified`` can be read after the load.
+        """
         if self.loaded is None:
             raise RuntimeError("write_facts must run before write_metrics")
         row = L.accounting(self.counts(), *self.loaded)
         metrics = self.wh.spark.createDataFrame([row], METRICS)
         self.wh._replace_batch("load_metrics", metrics.coalesce(1), self.load_id, self.batch_id)
-        if self.staging is not None:
+        if self.staging is not None and not self.keeps_rows:
             remove_own_folder(self.wh.spark, self.staging)
         if self.wh._named:
             self.wh.register_views()

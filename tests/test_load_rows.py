@@ -80,3 +80,11 @@ def test_large_masters_widen_sales_only_after_the_customer_join(spark, sales):
     plan = enrich(feed)._jdf.queryExecution().optimizedPlan().toString()
     last, first = [line for line in plan.splitlines() if "Join LeftOuter" in line]
     assert "customer_id" in first and "product_id" in last
+
+
+def test_a_loads_rows_can_be_kept(spark, sales, work):
+    feed, enrich = sales
+    batch = Warehouse.create(spark, work).begin(feed, enrich, "a")
+    batch.keeps_rows = True
+    batch.write_all()
+    assert batch.classified.count() == feed.count()
