@@ -86,7 +86,9 @@ def _brief_order(*same: str) -> Column:
     """
     left_out = {"transaction_id", "ingest_ts", *same}  # the first two lead the key already
     rest = [F.col(f"_order._r_{c}") for c in FEED_COLUMNS if c not in left_out]
-    return F.struct(F.col("_order._k0"), F.col("_order._k1"), *rest)
+    # Deliveries of one sale differ in their time alone, whichever of the two leads.
+    lead = ["_r_ingest_ts"] if "transaction_id" in same else ["_k0", "_k1"]
+    return F.struct(*[F.col(f"_order.{c}") for c in lead], *rest)
 
 
 def loadable(classified: DataFrame) -> DataFrame:
@@ -181,26 +183,31 @@ def name_changes(log: DataFrame) -> DataFrame:
 
 
 # The values of a fact that the order key of its sale lacks.
-_PRICED = ["supplier_id", "quantity", "total_sale"]
+_PRICED = ["supplier_id", "total_sale"]
 
 
-def _picked(aggregate: Callable[[Column], Column], classified: DataFrame, *more: str) -> DataFrame:
-    """One fact per transaction id of loadable rows, from its first (``F.min``) or latest (``F.max``) row."""
-    values = [*_PRICED, *more]
-    row = aggregate(F.struct(_brief_order("transaction_id").alias("o"), *values)).alias("_m")
+def _picked(aggregate: Callable[[Column], Column], classified: DataFrame) -> DataFrame:
+    """One fact per transaction id of loadable rows, from its first (``F.min``) or latest (``F.max``) row.
+
+    With the ingest_ts of that row. A value that its order key holds is not shuffled twice.
+    """
+    row = aggregate(F.struct(_brief_order("transaction_id").alias("o"), *_PRICED)).alias("_m")
     return loadable(classified).groupBy("transaction_id").agg(row).select(
         "transaction_id",
         F.col("_m.o._r_product_id").alias("product_id"),
         F.col("_m.o._r_customer_id").alias("customer_id"),
         F.col("_m.o._r_store_id").alias("store_id"),
         F.col("_m.o._r_t_date").alias("date_id"),
-        *[f"_m.{c}" for c in values],
+        "_m.supplier_id",
+        F.coalesce("_m.o._r_quantity", F.lit(0)).alias("quantity"),
+        "_m.total_sale",
+        F.col("_m.o._r_ingest_ts").alias("ingest_ts"),
     )
 
 
 def first_loadable(classified: DataFrame) -> DataFrame:
     """One fact per transaction id of loadable rows: its earliest loadable row."""
-    return _picked(F.min, classified)
+    return _picked(F.min, classified).drop("ingest_ts")
 
 
 _COMPARED = ("product_id", "customer_id", "store_id", "date_id", "quantity")
@@ -213,7 +220,7 @@ def ignored_corrections(classified: DataFrame, facts: DataFrame) -> DataFrame:
     the id's stored facts. Supplier and total come from the master and are not
     compared. Each id is one row before the facts are joined.
     """
-    latest = _picked(F.max, classified, "ingest_ts")
+    latest = _picked(F.max, classified)
     latest = latest.select("transaction_id", F.struct(*latest.columns[1:]).alias("_m"))
     differs = reduce(Column.__or__, [~F.col(f"_m.{c}").eqNullSafe(F.col(c)) for c in _COMPARED])
     return (
