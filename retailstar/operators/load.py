@@ -109,9 +109,31 @@ def first_names(rows: DataFrame, key: str, name: str) -> DataFrame:
     )
 
 
-def new_members(rows: DataFrame, existing: DataFrame, key: str, name: str) -> DataFrame:
+def first_stored_names(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """As :func:`first_names`, for rows that are cheap to read twice.
+
+    The earliest instant of each name is found by hashing, without sorting the
+    rows. Only where a key has several names at its first instant do the rows of
+    that instant decide, and they are read again only if there are such keys:
+    stores or suppliers, few by nature, so they are broadcast.
+    """
+    seen = rows.groupBy(key, name).agg(F.min("_order._k0").alias("_at"))
+    first = seen.withColumn("_first", F.min("_at").over(Window.partitionBy(key))).where("_at <=> _first")
+    first = first.groupBy(key).agg(F.min("_at").alias("_at"), F.count(F.lit(1)).alias("_names"), F.min(name).alias(name))
+    tied = F.broadcast(first.where("_names > 1").select(F.col(key).alias("_key"), "_at"))
+    at_first = rows.join(tied, (F.col(key) == F.col("_key")) & (F.col("_order._k0") == F.col("_at")), "left_semi")
+    return first.where("_names = 1").select(key, name).unionByName(first_names(at_first, key, name))
+
+
+def new_members(
+    rows: DataFrame,
+    existing: DataFrame,
+    key: str,
+    name: str,
+    names: Callable[[DataFrame, str, str], DataFrame] = first_names,
+) -> DataFrame:
     """Dimension rows to insert: keys of ``rows`` absent from ``existing``, first name wins."""
-    return first_names(rows, key, name).join(existing.select(key), key, "left_anti")
+    return names(rows, key, name).join(existing.select(key), key, "left_anti")
 
 
 def new_dates(rows: DataFrame, existing: DataFrame) -> DataFrame:

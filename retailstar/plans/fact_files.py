@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar.sources.storage import exists
+from retailstar.sources.tables import empty_table
 
 PARTITION = ["sale_year", "id_block"]
 #: Files of a partition are merged up to about this size.
@@ -72,7 +73,7 @@ class FactFiles:
         """All facts, with the table's schema."""
         schema = T.StructType([*self.schema.fields, T.StructField("generation", T.IntegerType())])
         found = self._live(lambda path: self.spark.read.schema(self.schema if path == self.first else schema).parquet(path))
-        return self.spark.createDataFrame([], self.schema) if found is None else found.drop("generation")
+        return empty_table(self.spark, self.schema) if found is None else found.drop("generation")
 
     def files(self) -> DataFrame:
         """Every file that readers use: sale_year, id_block and length in bytes."""

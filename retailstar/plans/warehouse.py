@@ -61,6 +61,7 @@ from retailstar.schema import (
 )
 from retailstar.session import spread
 from retailstar.sources.storage import exists, remove_own_folder
+from retailstar.sources.tables import empty_table, one_row
 
 LINEAGE = [T.StructField("load_id", T.StringType()), T.StructField("batch_id", T.LongType())]
 STORED_FACT = T.StructType(
@@ -140,13 +141,13 @@ def id_block(transaction_id: Column) -> Column:
 
 
 def clustered_by_id(facts: DataFrame) -> DataFrame:
-    """Range-partition facts by (sale_year, transaction_id) and sort each task by id.
+    """Range-partition facts by (sale_year, transaction_id); the write sorts each task by id.
 
     Every task writes files of one id range within one year, so the id-range
     filter of the duplicate check skips whole files and row groups, and a
     large load spreads over many tasks instead of one task per year.
     """
-    return facts.repartitionByRange("sale_year", "transaction_id").sortWithinPartitions("transaction_id")
+    return facts.repartitionByRange("sale_year", "transaction_id")
 
 
 @dataclass
@@ -204,7 +205,7 @@ class Warehouse:
         if table == "transaction_fact":
             return self.fact_files.rows()
         if not exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], STORED[table])
+            return empty_table(self.spark, STORED[table])
         return self.spark.read.schema(STORED[table]).parquet(self.path(table))
 
     def _base_rows(self, table: str) -> DataFrame | None:
@@ -257,6 +258,9 @@ class Warehouse:
     def _append(self, table: str, df: DataFrame, label: str) -> int:
         obs = Observation(f"{label}_{table}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if table == "transaction_fact":
+            # By folder first, as the partitioned write asks, which would sort again otherwise.
+            out = out.sortWithinPartitions(*PARTITIONED[table], "transaction_id")
         writer = out.write.mode("append")
         if table in PARTITIONED:
             writer = writer.partitionBy(*PARTITIONED[table])
@@ -424,7 +428,8 @@ class LoadBatch:
         wh, rows = self.wh, L.loadable(self.classified)
 
         def named(table: str, key: str, name: str) -> tuple[str, int]:
-            return table, wh._append(table, L.new_members(rows, wh.stored(table), key, name), self.label)
+            new = L.new_members(rows, wh.stored(table), key, name, L.first_stored_names)
+            return table, wh._append(table, new, self.label)
 
         def dates() -> tuple[str, int]:
             return "dim_date", wh._append("dim_date", L.new_dates(rows, wh.stored("dim_date")), self.label)
@@ -479,8 +484,8 @@ class LoadBatch:
         if self.loaded is None:
             raise RuntimeError("write_facts must run before write_metrics")
         row = L.accounting(self.counts(), *self.loaded)
-        metrics = self.wh.spark.createDataFrame([row], METRICS)
-        self.wh._replace_batch("load_metrics", metrics.coalesce(1), self.load_id, self.batch_id)
+        metrics = one_row(self.wh.spark, METRICS, row).coalesce(1)
+        self.wh._replace_batch("load_metrics", metrics, self.load_id, self.batch_id)
         if self.staging is not None and not self.keeps_rows:
             remove_own_folder(self.wh.spark, self.staging)
         if self.wh._named:

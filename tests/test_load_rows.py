@@ -11,6 +11,8 @@ from retailstar.operators import enrich as E
 from retailstar.operators import load as L
 from retailstar.plans.warehouse import Warehouse
 from retailstar.schema import CUSTOMER_REVISIONS, CUSTOMERS, FEED, PRODUCT_REVISIONS, PRODUCTS
+from retailstar.session import spread
+from retailstar.sources.tables import empty_table, one_row
 from tests.fixture_data import CUSTOMERS as CUST_ROWS
 from tests.fixture_data import PRODUCTS as PROD_ROWS
 from tests.fixture_data import feed_rows
@@ -88,3 +90,41 @@ def test_a_loads_rows_can_be_kept(spark, sales, work):
     batch.keeps_rows = True
     batch.write_all()
     assert batch.classified.count() == feed.count()
+
+
+def test_a_sale_is_shuffled_without_repeating_its_id_or_quantity(sales):
+    feed, enrich = sales
+    plan = L.first_loadable(L.classify(enrich(feed)))._jdf.queryExecution().optimizedPlan().toString()
+    least = plan[plan.index("min(struct("):].splitlines()[0]
+    assert "_k1" not in least and least.count("quantity, ") == 1
+
+
+@pytest.mark.parametrize("order", [arrival_key, id_order_key])
+def test_first_names_of_stored_rows(spark, sales, order):
+    """Also for stores with several names at their first instant, in either order of loading."""
+    feed, enrich = sales
+    rows = L.loadable(L.classify(enrich(feed), order=order))
+    at = dt.datetime(2017, 1, 1)
+    tied = [(n, "P-2", "C-2", "S-9", name, None, dt.date(2018, 1, 1), 1, at) for n, name in ((7, "A"), (6, "B"), (6, "C"), (8, "D"))]
+    more = L.loadable(L.classify(enrich(spark.createDataFrame(tied, FEED)), order=order))
+    for key, name in (("store_id", "store_name"), ("supplier_id", "supplier_name"), ("product_id", "product_name")):
+        both = rows.unionByName(more)
+        got, expected = L.first_stored_names(both, key, name), L.first_names(both, key, name)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert ("S-9", "B") in set(map(tuple, L.first_stored_names(more, "store_id", "store_name").collect()))
+
+
+def test_joins_with_an_empty_table_are_left_out(spark, sales):
+    feed, _ = sales
+    nothing = empty_table(spark, PRODUCTS)
+    assert nothing.schema == PRODUCTS and nothing.count() == 0
+    plan = feed.join(nothing, "product_id", "left_anti")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    assert one_row(spark, CUSTOMERS, {"customer_id": "C-1"}).collect() == [("C-1", None)]
+
+
+def test_only_an_input_on_few_cores_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    most, few = (spark.range(0, 100, numPartitions=n) for n in (cores - 1, 1))
+    assert spread(most) is most
+    assert spread(few).rdd.getNumPartitions() == cores
