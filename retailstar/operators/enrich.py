@@ -2,10 +2,11 @@
 
 The product join is inner (an unknown product drops the sale), the customer
 join is a lookup (an unknown customer gets the name ''). Both match keys
-exactly: case and blanks count. Spark decides per join whether a master is
-small enough to broadcast (its size estimate is checked against
-``spark.sql.autoBroadcastJoinThreshold``, and again at run time by AQE);
-otherwise it shuffles both sides and AQE splits the partition of a hot product.
+exactly: case and blanks count. A master of up to ``MOST_BROADCAST`` products
+is broadcast, so that no sale is shuffled for it and a hot product costs nothing.
+For a larger one, and for customers, Spark decides by size whether to broadcast
+(``spark.sql.autoBroadcastJoinThreshold``, checked again at run time by AQE);
+otherwise it shuffles both sides and AQE splits the partition of a hot key.
 """
 
 from __future__ import annotations
@@ -26,6 +27,13 @@ from retailstar.operators.masters import (
 from retailstar.schema import ENRICHED_COLUMNS, FEED_COLUMNS
 
 _PRODUCT_OUT = ["product_name", "supplier_id", "supplier_name", "price"]
+# Products and revisions that every executor can hold: about 200 bytes each.
+MOST_BROADCAST = 2_000_000
+
+
+def _at_hand(master: DataFrame, *tables: DataFrame) -> DataFrame:
+    """``master``, broadcast if the ``tables`` that it is made of have few enough rows."""
+    return F.broadcast(master) if sum(table.count() for table in tables) <= MOST_BROADCAST else master
 
 
 def _product_side(products: DataFrame) -> DataFrame:
@@ -41,7 +49,8 @@ def _product_side(products: DataFrame) -> DataFrame:
 
 def enrich_product(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Feed rows with product name, supplier and price; unknown products drop out."""
-    return feed.join(_product_side(products).drop("_matched"), "product_id", "inner").select(
+    master = _at_hand(_product_side(products).drop("_matched"), products)
+    return feed.join(master, "product_id", "inner").select(
         "transaction_id", "ingest_ts", "product_id", *_PRODUCT_OUT
     )
 
@@ -84,8 +93,10 @@ def _with_master(feed: DataFrame, master: DataFrame, key: str) -> DataFrame:
 
 
 def _as_loaded(df: DataFrame) -> DataFrame:
-    df = df.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
-    return _finish(df.withColumn("_raw", F.struct(*FEED_COLUMNS))).select(*ENRICHED_COLUMNS, "_matched", "_raw")
+    # The raw row is put together last: a reader of single values of it then makes no struct per sale.
+    df = df.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False))).withColumn("_fed", F.col("quantity"))
+    raw = F.struct(*[F.col("_fed" if c == "quantity" else c).alias(c) for c in FEED_COLUMNS])
+    return _finish(df).select(*ENRICHED_COLUMNS, "_matched", raw.alias("_raw"))
 
 
 def enrich_all(feed: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -98,7 +109,7 @@ def enrich_all(feed: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     rows too.
     """
     df = _with_master(feed, dedup_customer_master(customers), "customer_id")
-    return _as_loaded(_with_master(df, _product_side(products), "product_id"))
+    return _as_loaded(_with_master(df, _at_hand(_product_side(products), products), "product_id"))
 
 
 def enrich_all_as_of(
@@ -117,7 +128,8 @@ def enrich_all_as_of(
     priced = product_versions(products, product_revisions).withColumn("price", price_in_cents(F.col("price")))
     df = _with_master(feed, named, "customer_id").withColumn("_version", in_force())
     df = df.select(*FEED_COLUMNS, "_version.customer_name")
-    df = _with_master(df, histories(priced, "product_id"), "product_id").withColumn("_version", in_force())
+    priced = _at_hand(histories(priced, "product_id"), products, product_revisions)
+    df = _with_master(df, priced, "product_id").withColumn("_version", in_force())
     df = df.select(*FEED_COLUMNS, "customer_name", *[f"_version.{c}" for c in _PRODUCT_OUT],
                    F.col("_version").isNotNull().alias("_matched"))
     return _as_loaded(df)
@@ -145,7 +157,7 @@ def enrich_transactions_as_of(
 
 def total_sale(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Each matched sale priced: transaction_id, ingest_ts, quantity, total_sale."""
-    priced = feed.join(_product_side(products), "product_id", "inner")
+    priced = feed.join(_at_hand(_product_side(products), products), "product_id", "inner")
     q = F.coalesce(F.col("quantity"), F.lit(0))
     return priced.select(
         "transaction_id",

@@ -128,3 +128,23 @@ def test_only_an_input_on_few_cores_is_spread(spark):
     most, few = (spark.range(0, 100, numPartitions=n) for n in (cores - 1, 1))
     assert spread(most) is most
     assert spread(few).rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize("as_of", [False, True])
+def test_no_sale_is_shuffled_for_a_product_master_that_fits_in_memory(spark, monkeypatch, as_of):
+    day, at = dt.date(2018, 1, 1), dt.datetime(2018, 1, 1)
+    feed = spark.createDataFrame([(n, f"P-{n % 3}", "C-1", "S-1", "North", None, day, n, at) for n in range(9)], FEED)
+    products = spark.createDataFrame([(f"P-{n}", "Apples", "SP-1", "Acme", 0.5) for n in range(2)], PRODUCTS)
+    customers = spark.createDataFrame([("C-1", "Ada")], CUSTOMERS)
+    monkeypatch.setattr(E, "MOST_BROADCAST", 2)
+
+    def enriched(products):
+        if not as_of:
+            return E.enrich_all(feed, products, customers)
+        revisions = [spark.createDataFrame([], schema) for schema in (PRODUCT_REVISIONS, CUSTOMER_REVISIONS)]
+        return E.enrich_all_as_of(feed, products, customers, *revisions)
+
+    few, many = enriched(products), enriched(products.union(products))
+    hints = [df._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") for df in (few, many)]
+    assert hints == [1, 0]
+    assert sorted(few.collect()) == sorted(many.collect())
