@@ -35,6 +35,18 @@ from retailstar.schema import ENRICHED_COLUMNS, FACT_COLUMNS, FEED_COLUMNS, TOTA
 STATUSES = ("unmatched", "rejected", "repeated", "loaded")
 
 
+def _checked(enriched_all: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    column, name = broken_rule(rules)
+    status = (
+        F.when(~F.col("_matched"), "unmatched").when(F.col("rule_column").isNotNull(), "rejected").otherwise("loadable")
+    )
+    return (
+        enriched_all.withColumn("rule_column", F.when(F.col("_matched"), column))
+        .withColumn("rule", F.when(F.col("_matched"), name))
+        .withColumn("status", status)
+    )
+
+
 def classify(
     enriched_all: DataFrame,
     rules: tuple[Rule, ...] = DEFAULT_RULES,
@@ -46,29 +58,13 @@ def classify(
     feed values, from which the arrival order is taken). ``status`` is
     'unmatched', 'rejected' or 'loadable'; ``_raw`` is dropped.
     """
-    column, name = broken_rule(rules)
-    status = (
-        F.when(~F.col("_matched"), "unmatched").when(F.col("rule_column").isNotNull(), "rejected").otherwise("loadable")
-    )
-    return (
-        enriched_all.withColumn("rule_column", F.when(F.col("_matched"), column))
-        .withColumn("rule", F.when(F.col("_matched"), name))
-        .withColumn("_order", order("_raw"))
-        .withColumn("status", status)
-        .drop("_raw")
-    )
+    return _checked(enriched_all.withColumn("_order", order("_raw")).drop("_raw"), rules)
 
 
-def to_staged(classified: DataFrame) -> DataFrame:
-    """Classified rows with every value once, to be stored; the order key repeats most of them."""
-    return classified.select(
-        *ENRICHED_COLUMNS,
-        "rule_column",
-        "rule",
-        "status",
-        F.col("_order._r_time_id").alias("time_id"),
-        F.col("_order._r_quantity").alias("_fed_quantity"),
-    )
+def to_staged(enriched_all: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
+    """Classified rows with every value once, to be stored; the order key would repeat most of them."""
+    fed = [F.col("_raw.time_id").alias("time_id"), F.col("_raw.quantity").alias("_fed_quantity")]
+    return _checked(enriched_all.select(*ENRICHED_COLUMNS, "_matched", *fed), rules).drop("_matched")
 
 
 def from_staged(staged: DataFrame, order: Callable[[str | None], Column] = arrival_key) -> DataFrame:

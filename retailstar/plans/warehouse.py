@@ -261,7 +261,7 @@ class Warehouse:
         if table == "transaction_fact":
             # By folder first, as the partitioned write asks, which would sort again otherwise.
             out = out.sortWithinPartitions(*PARTITIONED[table], "transaction_id")
-        writer = out.write.mode("append")
+        writer = out.write.mode("append").option("compression", "zstd")
         if table in PARTITIONED:
             writer = writer.partitionBy(*PARTITIONED[table])
         writer.parquet(self.fact_files.append_path() if table == "transaction_fact" else self.path(table))
@@ -310,7 +310,7 @@ class Warehouse:
         table when that table is written.
         """
         staging = f"{self.path(STAGING)}/load_id={load_id}/batch_id={batch_id}"
-        L.to_staged(L.classify(enrich(spread(feed)), rules, self.order)).write.mode("overwrite").parquet(staging)
+        L.to_staged(enrich(spread(feed)), rules).write.mode("overwrite").option("compression", "zstd").parquet(staging)
         classified = L.from_staged(self.spark.read.parquet(staging), self.order)
         return LoadBatch(self, classified, load_id, batch_id, staging)
 

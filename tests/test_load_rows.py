@@ -148,3 +148,8 @@ def test_no_sale_is_shuffled_for_a_product_master_that_fits_in_memory(spark, mon
     hints = [df._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") for df in (few, many)]
     assert hints == [1, 0]
     assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_no_order_key_is_made_for_rows_that_a_load_stores(sales):
+    feed, enrich = sales
+    assert "_raw" not in L.to_staged(enrich(feed))._jdf.queryExecution().optimizedPlan().toString()
